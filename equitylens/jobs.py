@@ -23,9 +23,10 @@ from equitylens.plans.backfill import (
     stock_rating_history,
 )
 from equitylens.plans.refresh import daily_refresh as run_refresh
-from equitylens.settings import BUSINESS_DATE
+from equitylens.settings import BUSINESS_DATE, scratch_path
 from equitylens.sources import conform as cf
 from equitylens.sources.tables import Inputs
+from equitylens.streaming import deliveries as streams
 
 BACKFILL_START = dt.date(2024, 12, 2)
 
@@ -346,3 +347,32 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
     folder below the cluster's shared checkpoint folder) and return, per
     result, the number of rows read back from what was written."""
     return run_refresh(_inputs(spark, root), as_of, out)
+
+
+# --- streams ----------------------------------------------------------------
+
+def price_bars_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the price deliveries of ``root`` into a bars table below the
+    shared checkpoint folder and return the table's usable bars."""
+    out = scratch_path(spark, "bars-stream")
+    streams.price_bars_upsert_stream(spark, root, f"{out}/bars", f"{out}/checkpoint",
+                                     glob="stock_prices.parquet")
+    return streams.read_bars(spark, f"{out}/bars")
+
+
+def stock_indicator_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the price deliveries of ``root`` into an indicator table and
+    return it."""
+    out = scratch_path(spark, "indicator-stream")
+    streams.stock_indicator_stream(spark, root, f"{out}/bars", f"{out}/indicators",
+                                   f"{out}/checkpoint", glob="stock_prices.parquet")
+    return streams.read_indicators(spark, f"{out}/indicators")
+
+
+def quote_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the three exchange feeds of ``root`` into the consolidated quote
+    table and return it."""
+    out = scratch_path(spark, "quote-stream")
+    sources = {ex: (root, f"{t}.parquet") for ex, t in cf.FEED_TABLES.items()}
+    streams.quote_feed_stream(spark, sources, f"{out}/quotes", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/quotes").select(*streams.QUOTE_COLUMNS)

@@ -65,3 +65,15 @@ def assert_same(spark_df, root: str, sql: str, rel: float = 1e-9) -> None:
     diff = [(x, y) for x, y in zip(a, e)
             if len(x) != len(y) or not all(_close(u, v, rel) for u, v in zip(x, y))]
     assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+
+
+def assert_frames_close(actual, expected, rel: float = 1e-9) -> None:
+    """Two Spark frames hold the same rows (order-insensitive, floats within
+    ``rel``)."""
+    a_pd, e_pd = actual.toPandas(), expected.toPandas()
+    assert list(a_pd.columns) == list(e_pd.columns)
+    a, e = _records(a_pd), _records(e_pd)
+    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
+    diff = [(x, y) for x, y in zip(a, e)
+            if not all(_close(u, v, rel) for u, v in zip(x, y))]
+    assert not diff, f"{len(diff)} rows differ, first: {diff[:2]}"
