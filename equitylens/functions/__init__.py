@@ -3,7 +3,9 @@
 from equitylens.functions.columns import (
     band_points,
     clipped_growth,
+    clipped_growth_sql,
     growth_points,
+    growth_points_sql,
     letter_grade,
     momentum_grade,
     normalize_ticker,
@@ -15,7 +17,9 @@ from equitylens.functions.columns import (
 __all__ = [
     "band_points",
     "clipped_growth",
+    "clipped_growth_sql",
     "growth_points",
+    "growth_points_sql",
     "letter_grade",
     "momentum_grade",
     "normalize_ticker",

@@ -42,65 +42,58 @@ def path_part(path: Column | str, n: int) -> Column:
     return F.split_part(_c(path), F.lit("/"), F.lit(n))
 
 
-def clipped_growth(current: Column | str, prior: Column | str) -> Column:
-    """Growth for scoring: 0 on a decline, else ``|current / prior - 1|``.
+def _sql_number(x: float) -> str:
+    return f"{x!r}D"
 
-    NULL when either value is NULL or the prior value is 0.
-    """
-    cur, pri = _c(current), _c(prior)
-    return (
-        F.when(cur.isNull() | pri.isNull() | (pri == 0), F.lit(None).cast("double"))
-        .when(cur < pri, F.lit(0.0))
-        .otherwise(F.abs(safe_div(cur, pri) - 1.0))
-    )
 
+def clipped_growth_sql(current: str, prior: str) -> str:
+    """SQL for growth as scored: 0 on a decline, else ``|current / prior - 1|``;
+    NULL when either value is NULL or the prior value is 0."""
+    return (f"CASE WHEN {current} IS NULL OR {prior} IS NULL OR {prior} = 0 THEN NULL "
+            f"WHEN {current} < {prior} THEN 0.0D "
+            f"ELSE abs(try_divide({current}, {prior}) - 1.0D) END")
 
-def growth_points(g: Column | str) -> Column:
-    """Points 4/3/2 at growth >= 0.30/0.15/0.075, 1 above 0, else 0; NULL stays NULL."""
-    g = _c(g)
-    expr = F.when(g.isNull(), F.lit(None).cast("int"))
-    for threshold, points in GROWTH_THRESHOLDS:
-        expr = expr.when(g >= threshold, F.lit(points))
-    return expr.when(g > 0, F.lit(1)).otherwise(F.lit(0))
 
+def growth_points_sql(g: str) -> str:
+    """SQL for growth points: 4/3/2 at growth >= 0.30/0.15/0.075, 1 above 0,
+    else 0; NULL stays NULL."""
+    steps = " ".join(f"WHEN {g} >= {_sql_number(t)} THEN {p}" for t, p in GROWTH_THRESHOLDS)
+    return f"CASE WHEN {g} IS NULL THEN NULL {steps} WHEN {g} > 0 THEN 1 ELSE 0 END"
 
-def band_points(x: Column | str, mean: Column | str, sd: Column | str) -> Column:
+
+def clipped_growth(current: str, prior: str) -> Column:
+    """Growth for scoring of two columns (see ``clipped_growth_sql``)."""
+    return F.expr(clipped_growth_sql(current, prior))
+
+
+def growth_points(g: str) -> Column:
+    """Growth points of a SQL expression (see ``growth_points_sql``)."""
+    return F.expr(growth_points_sql(g))
+
+
+def band_points(x: str, mean: str, sd: str) -> Column:
     """Where ``x`` sits in a distribution: 4 at or below mean - 2 sd, 3 at or
     below mean - sd, 2 at or below the mean, 1 at or below mean + sd, else 0.
-    A NULL value or deviation scores 0."""
-    x, mu, s = _c(x), _c(mean), _c(sd)
-    return (
-        F.when(x.isNull() | s.isNull(), F.lit(0))
-        .when(x <= mu - 2 * s, F.lit(4))
-        .when(x <= mu - s, F.lit(3))
-        .when(x <= mu, F.lit(2))
-        .when(x <= mu + s, F.lit(1))
-        .otherwise(F.lit(0))
-    )
-
-
-def letter_grade(score: Column | str) -> Column:
+    A NULL value or deviation scores 0.  Arguments are SQL expressions."""
+    return F.expr(
+        f"CASE WHEN {x} IS NULL OR {sd} IS NULL THEN 0 "
+        f"WHEN {x} <= {mean} - 2 * {sd} THEN 4 WHEN {x} <= {mean} - {sd} THEN 3 "
+        f"WHEN {x} <= {mean} THEN 2 WHEN {x} <= {mean} + {sd} THEN 1 ELSE 0 END")
+
+
+def letter_grade(score: str) -> Column:
     """A above 3.5, B above 2.5, C above 1.5, else D; NULL stays NULL."""
-    s = _c(score)
-    expr = F.when(s.isNull(), F.lit(None).cast("string"))
-    for bound, grade in SCORE_GRADES:
-        expr = expr.when(s > bound, F.lit(grade))
-    return expr.otherwise(F.lit("D"))
+    steps = " ".join(f"WHEN {score} > {_sql_number(b)} THEN '{g}'" for b, g in SCORE_GRADES)
+    return F.expr(f"CASE WHEN {score} IS NULL THEN NULL {steps} ELSE 'D' END")
 
 
-def momentum_grade(score: Column | str) -> Column:
+def momentum_grade(score: str) -> Column:
     """A for [9, 10], B for [8, 9), C for [7, 8), D below 7; 'N/A' when NULL or above 10."""
-    s = _c(score)
-    expr = F.when(s.isNull() | (s > 10), F.lit("N/A"))
-    for bound, grade in MOMENTUM_GRADES:
-        expr = expr.when(s >= bound, F.lit(grade))
-    return expr.otherwise(F.lit("D"))
+    steps = " ".join(f"WHEN {score} >= {_sql_number(b)} THEN '{g}'" for b, g in MOMENTUM_GRADES)
+    return F.expr(f"CASE WHEN {score} IS NULL OR {score} > 10 THEN 'N/A' {steps} ELSE 'D' END")
 
 
-def rating_grade(score: Column | str) -> Column:
+def rating_grade(score: str) -> Column:
     """A at 8 or more, B from 6.5, C from 5, D from 0; 'N/A' when NULL."""
-    s = _c(score)
-    expr = F.when(s.isNull(), F.lit("N/A"))
-    for bound, grade in RATING_GRADES:
-        expr = expr.when(s >= bound, F.lit(grade))
-    return expr
+    steps = " ".join(f"WHEN {score} >= {_sql_number(b)} THEN '{g}'" for b, g in RATING_GRADES)
+    return F.expr(f"CASE WHEN {score} IS NULL THEN 'N/A' {steps} END")

@@ -273,10 +273,12 @@ def momentum_score(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DAT
 def _composite(inp: Inputs, as_of: dt.date, point_in_time: bool,
                today: dt.date | None) -> DataFrame:
     cut = as_of if point_in_time else None
-    growth = fundamentals.growth_score(inp.income_statements, inp.balance_sheets, cut)
-    value = valuation.value_score(inp.daily_ratios, cut)
-    return rating.composite_rating(growth, value, _momentum(inp, as_of),
-                                   rating.quoted_universe(_feeds(inp), as_of), as_of, today)
+    feeds = _feeds(inp)
+    return rating.rating_from_snapshot(
+        _snapshot(inp, as_of), rating.chaikin_money_flow(feeds, as_of),
+        fundamentals.growth_score(inp.income_statements, inp.balance_sheets, cut),
+        valuation.value_score(inp.daily_ratios, cut),
+        rating.quoted_universe(feeds, as_of), as_of, today)
 
 
 def composite_rating(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,

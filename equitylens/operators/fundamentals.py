@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.functions.columns import (
-    clipped_growth,
+    clipped_growth_sql,
     growth_points,
     letter_grade,
     safe_div,
@@ -164,10 +164,10 @@ def growth_score(income: DataFrame, balance: DataFrame,
     bal = latest_quarter(with_prior_year(one_version_per_quarter(by_ticker(balance)),
                                          BALANCE_ITEMS))
     inc_pts = inc.select("ticker", "comtypecode", *[
-        growth_points(clipped_growth(F.col(c), F.col(f"prior_{c}"))).alias(f"p_{c}")
+        growth_points(f"({clipped_growth_sql(c, f'prior_{c}')})").alias(f"p_{c}")
         for c in INCOME_ITEMS])
     bal_pts = bal.select("ticker", *[
-        growth_points(clipped_growth(F.col(c), F.col(f"prior_{c}"))).alias(f"p_{c}")
+        growth_points(f"({clipped_growth_sql(c, f'prior_{c}')})").alias(f"p_{c}")
         for c in BALANCE_ITEMS])
     t = F.col("comtypecode")
     p1 = (F.when(t == "NH", F.col("p_isb38")).when(t == "BH", F.col("p_isi64"))

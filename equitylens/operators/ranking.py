@@ -75,18 +75,51 @@ def _unstack(long: DataFrame, ids: Sequence[str], groups: Sequence[str],
     )
 
 
+# Largest group ranked by a plain window in one task; larger groups take the
+# distributed path.  A task sorts a million (value, row) pairs in about a second.
+SINGLE_TASK_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
+    """Rows in the largest group of ``df`` (one small aggregate)."""
+    if not groups:
+        return df.count()
+    top = df.groupBy(*groups).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def window_ranks(df: DataFrame, values: Sequence[str], groups: Sequence[str] = (),
+                 suffix: str = "_rank", size_col: str = "group_size") -> DataFrame:
+    """The same ranks with one window per value: each group is sorted by one
+    task, so use only on groups of checked, bounded size."""
+    part = Window.partitionBy(*groups)
+    return df.select(
+        "*",
+        *[F.rank().over(part.orderBy(F.col(v).asc_nulls_first())).cast("long")
+          .alias(f"{v}{suffix}") for v in values],
+        F.count(F.lit(1)).over(part).alias(size_col),
+    )
+
+
 def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
                     groups: Sequence[str] = (), buckets: int = 256,
-                    suffix: str = "_rank", size_col: str = "group_size") -> DataFrame:
+                    suffix: str = "_rank", size_col: str = "group_size",
+                    single_task_rows: int = SINGLE_TASK_ROWS,
+                    materialize: bool = True) -> DataFrame:
     """Exact ascending ranks of ``values`` within ``groups``.
 
     Returns ``df``'s columns plus one ``<value><suffix>`` column per value
     (LONG) and ``size_col``, the number of rows of the row's group.
     ``ids + groups`` must identify the rows of ``df``.  The input is
-    materialised once (``checkpointed``) because it is read twice: once to
-    count values and once to look up each row's rank.
+    materialised once (``checkpointed``) because it is read more than once.
+    When no group exceeds ``single_task_rows`` rows (checked on the
+    materialised input) the ranks come from plain windows; otherwise from the
+    distributed bucketed plan described in the module docstring.
+    ``materialize=False`` is for inputs the caller has already materialised.
     """
-    base = checkpointed(df)
+    base = checkpointed(df) if materialize else df
+    if largest_group(base, groups) <= single_task_rows:
+        return window_ranks(base, values, groups, suffix, size_col)
     gkeys = [*groups, _METRIC]
     long = _stack(base, ids, groups, values)
     counts = long.groupBy(*gkeys, _VALUE).agg(F.count(F.lit(1)).alias("_n"))

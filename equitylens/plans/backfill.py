@@ -301,11 +301,11 @@ def stock_rating_history(inputs: Inputs, start: dt.date, end: dt.date) -> DataFr
     quoted = F.broadcast(quoted_universe_history(quotes, start, end, dates))
     scored = ranked.drop("group_size").join(quoted, SNAP)
     dsc = (scaled("growth_pos", "universe", 10) + F.col("momentum")) / 2.0
-    rating = scored.select(
+    rating = scored.select("*", dsc.alias("dsc_rating")).select(
         F.xxhash64(F.col("ticker"), F.col(SNAP)).alias("id"), "ticker",
         F.col(SNAP).alias("tradingdate"), "growth", "value", "momentum",
-        dsc.alias("dsc_rating"), "growth_grade", "value_grade",
+        "dsc_rating", "growth_grade", "value_grade",
         momentum_grade("momentum").alias("momentum_grade"),
-        rating_grade(dsc).alias("rating_grade"),
+        rating_grade("dsc_rating").alias("rating_grade"),
         F.current_date().alias("date_create"))
     return stock_rating(rating)

@@ -12,6 +12,7 @@ from equitylens.functions.columns import momentum_grade, rating_grade
 from equitylens.operators.indicators import money_flow
 from equitylens.operators.ranking import ascending_ranks, scaled
 from equitylens.plans.stock import one_row, with_signals
+from equitylens.settings import checkpointed
 from equitylens.sources.conform import exchange_quotes
 
 
@@ -34,6 +35,33 @@ def quoted_universe(feeds: dict[str, DataFrame], as_of: dt.date,
 RANK_WEIGHT, RSI_WEIGHT, RSI_CAP, FLOW_THRESHOLD = 0.8, 0.01177, 85.0, 0.1
 
 
+def momentum_frame(snapshot: DataFrame, flows: DataFrame) -> DataFrame:
+    """One row per ticker with a bar through the business date: its
+    cash-flow momentum and latest RSI, and money flow where it has quotes."""
+    sig = with_signals(snapshot).select("ticker", "cash_flow_momentum", "rsi")
+    return sig.join(flows.select("ticker", "money_flow", F.lit(True).alias("_quoted")),
+                    "ticker", "left")
+
+
+def with_momentum(ranked: DataFrame) -> DataFrame:
+    """Momentum from a ``momentum_frame`` carrying ``cash_flow_momentum_pos``
+    and ``universe`` (the cash-flow-momentum rank over every ticker)."""
+    rsi_points = F.when(F.col("rsi") > RSI_CAP, F.lit(0.0)).otherwise(
+        F.lit(RSI_WEIGHT) * F.col("rsi"))
+    flow_point = F.when(F.col("money_flow") > FLOW_THRESHOLD, F.lit(1.0)).otherwise(F.lit(0.0))
+    cfm = scaled("cash_flow_momentum_pos", "universe", 10)
+    momentum = F.when(F.col("rsi").isNotNull(),
+                      F.lit(RANK_WEIGHT) * cfm + rsi_points + flow_point)
+    return ranked.select("*", cfm.alias("cfm_rank_score"), momentum.alias("momentum")
+                         ).withColumn("momentum_grade", momentum_grade("momentum"))
+
+
+def rank_momentum(frame: DataFrame, materialize: bool = True) -> DataFrame:
+    ranked = ascending_ranks(frame, ["ticker"], ["cash_flow_momentum"], suffix="_pos",
+                             size_col="universe", materialize=materialize)
+    return with_momentum(ranked)
+
+
 def momentum_score(snapshot: DataFrame, flows: DataFrame) -> DataFrame:
     """Momentum per ticker on the business date.
 
@@ -42,22 +70,9 @@ def momentum_score(snapshot: DataFrame, flows: DataFrame) -> DataFrame:
     score is taken over every snapshot ticker; rows are the tickers present in
     both inputs.  NULL RSI gives NULL momentum.
     """
-    sig = with_signals(snapshot).select("ticker", "cash_flow_momentum", "rsi")
-    ranked = ascending_ranks(sig, ["ticker"], ["cash_flow_momentum"], suffix="_pos",
-                             size_col="universe")
-    rows = ranked.select(
-        "ticker", "rsi",
-        scaled("cash_flow_momentum_pos", "universe", 10).alias("cfm_rank_score"),
-    ).join(flows.select("ticker", "money_flow"), "ticker", "inner")
-    rsi_points = F.when(F.col("rsi") > RSI_CAP, F.lit(0.0)).otherwise(
-        F.lit(RSI_WEIGHT) * F.col("rsi"))
-    flow_point = F.when(F.col("money_flow") > FLOW_THRESHOLD, F.lit(1.0)).otherwise(F.lit(0.0))
-    momentum = F.when(
-        F.col("rsi").isNotNull(),
-        F.lit(RANK_WEIGHT) * F.col("cfm_rank_score") + rsi_points + flow_point)
-    return rows.select("ticker", "cfm_rank_score", "rsi", "money_flow",
-                       momentum.alias("momentum")).withColumn(
-        "momentum_grade", momentum_grade("momentum"))
+    scored = rank_momentum(momentum_frame(snapshot, flows))
+    return scored.where(F.col("_quoted")).select(
+        "ticker", "cfm_rank_score", "rsi", "money_flow", "momentum", "momentum_grade")
 
 
 def rating_id(as_of: dt.date) -> F.Column:
@@ -65,6 +80,18 @@ def rating_id(as_of: dt.date) -> F.Column:
     return F.xxhash64(F.col("ticker"), F.lit(as_of))
 
 
+def _composite_columns(ranked: DataFrame, as_of: dt.date, today: dt.date | None) -> DataFrame:
+    dsc = (scaled("growth_pos", "universe", 10) + F.col("momentum")) / 2.0
+    created = F.lit(today) if today is not None else F.current_date()
+    return ranked.select("*", dsc.alias("dsc_rating")).select(
+        rating_id(as_of).alias("id"), "ticker", F.lit(as_of).alias("tradingdate"),
+        "growth", "value", "momentum", "dsc_rating",
+        "growth_grade", "value_grade", "momentum_grade",
+        rating_grade("dsc_rating").alias("rating_grade"),
+        created.cast("date").alias("date_create"),
+    )
+
+
 def composite_rating(growth: DataFrame, value: DataFrame, momentum: DataFrame,
                      quoted: DataFrame, as_of: dt.date,
                      today: dt.date | None = None) -> DataFrame:
@@ -78,18 +105,36 @@ def composite_rating(growth: DataFrame, value: DataFrame, momentum: DataFrame,
     rows = (growth.where(F.col("growth").isNotNull()).select("ticker", "growth", "growth_grade")
             .join(value.select("ticker", "value", "value_grade"), "ticker", "inner")
             .join(momentum.select("ticker", "momentum", "momentum_grade"), "ticker", "inner"))
-    ranked = ascending_ranks(rows, ["ticker"], ["growth"], suffix="_pos")
     n = quoted.select(F.col(quoted.columns[0]).alias("universe"))
-    scored = ranked.crossJoin(one_row(n))
-    dsc = (scaled("growth_pos", "universe", 10) + F.col("momentum")) / 2.0
-    created = F.lit(today) if today is not None else F.current_date()
-    return scored.select(
-        rating_id(as_of).alias("id"), "ticker", F.lit(as_of).alias("tradingdate"),
-        "growth", "value", "momentum", dsc.alias("dsc_rating"),
-        "growth_grade", "value_grade", "momentum_grade",
-        rating_grade(dsc).alias("rating_grade"),
-        created.cast("date").alias("date_create"),
-    )
+    ranked = ascending_ranks(rows, ["ticker"], ["growth"], suffix="_pos", size_col="_rows")
+    return _composite_columns(ranked.crossJoin(one_row(n)), as_of, today)
+
+
+def rating_from_snapshot(snapshot: DataFrame, flows: DataFrame, growth: DataFrame,
+                         value: DataFrame, quoted: DataFrame, as_of: dt.date,
+                         today: dt.date | None = None) -> DataFrame:
+    """``composite_rating`` computed from its inputs in one materialised frame.
+
+    Every input branch (price snapshot, money flow, growth and value scores,
+    quoted universe) is evaluated in one job, then both ranks (cash-flow
+    momentum over every priced ticker, growth over the rated rows) are read off
+    that frame.  Equal to ``composite_rating(growth, value,
+    momentum_score(snapshot, flows), quoted, ...)``.
+    """
+    n = quoted.select(F.col(quoted.columns[0]).alias("_quoted_n"))
+    frame = (momentum_frame(snapshot, flows)
+             .join(growth.select("ticker", "growth", "growth_grade"), "ticker", "left")
+             .join(value.select("ticker", "value", "value_grade",
+                                F.lit(True).alias("_valued")), "ticker", "left")
+             .crossJoin(one_row(n)))
+    scored = rank_momentum(checkpointed(frame), materialize=False)
+    eligible = (F.coalesce(F.col("_quoted"), F.lit(False)) & F.col("growth").isNotNull()
+                & F.coalesce(F.col("_valued"), F.lit(False)))
+    staged = scored.drop("universe").withColumn("_rated", eligible)
+    ranked = ascending_ranks(staged, ["ticker"], ["growth"], groups=["_rated"], suffix="_pos",
+                             size_col="_rows", materialize=False)
+    rated = ranked.where(F.col("_rated")).withColumnRenamed("_quoted_n", "universe")
+    return _composite_columns(rated, as_of, today)
 
 
 def stock_rating(rating: DataFrame) -> DataFrame:

@@ -63,10 +63,10 @@ def daily_refresh(inputs: Inputs, as_of: dt.date, out: str | None = None,
         replace_snapshot(overview, f"{out}/stock_overview", as_of)
 
         feeds = {ex: inputs.table(t) for ex, t in cf.FEED_TABLES.items()}
-        momentum = rating.momentum_score(snapshot, rating.chaikin_money_flow(feeds, as_of))
-        composite = rating.composite_rating(
+        composite = rating.rating_from_snapshot(
+            snapshot, rating.chaikin_money_flow(feeds, as_of),
             fundamentals.growth_score(inputs.income_statements, inputs.balance_sheets),
-            valuation.value_score(inputs.daily_ratios), momentum,
+            valuation.value_score(inputs.daily_ratios),
             rating.quoted_universe(feeds, as_of), as_of, today)
         replace_snapshot(rating.stock_rating(composite), f"{out}/stock_rating", as_of)
     finally:

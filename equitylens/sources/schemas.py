@@ -95,5 +95,5 @@ RAW_TABLES: dict[str, T.StructType] = {
 
 # Alternative source spellings of declared columns, per table.
 ALIASES: dict[str, dict[str, tuple[str, ...]]] = {
-    "stock_prices": {"volume": ("Volume ", "volume ", "Volume")},
+    "stock_prices": {"volume": ("Volume ",)},
 }

@@ -15,27 +15,37 @@ def conform(df: DataFrame, schema: T.StructType,
             aliases: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Select ``schema``'s columns from ``df``, cast to the declared types.
 
-    A declared column missing from ``df`` is looked up under its alternative
-    spellings in ``aliases`` (for example a volume column whose name ends in a
-    space).  A column found under no spelling is an error, never a silent NULL.
+    A declared column is taken from the first of its spellings (its own name,
+    then ``aliases``, for example a volume column whose name ends in a space)
+    that ``df`` has and that is not NULL.  A column found under no spelling is
+    an error, never a silent NULL.
     """
     aliases = aliases or {}
     present = set(df.columns)
     cols = []
     for fld in schema.fields:
-        candidates = (fld.name, *aliases.get(fld.name, ()))
-        source = next((c for c in candidates if c in present), None)
-        if source is None:
-            raise ValueError(f"input lacks column {fld.name!r} (tried {candidates})")
-        cols.append(F.col(f"`{source}`").cast(fld.dataType).alias(fld.name))
+        candidates = [c for c in (fld.name, *aliases.get(fld.name, ())) if c in present]
+        if not candidates:
+            raise ValueError(f"input lacks column {fld.name!r}")
+        values = [F.col(f"`{c}`").cast(fld.dataType) for c in candidates]
+        value = values[0] if len(values) == 1 else F.coalesce(*values)
+        cols.append(value.alias(fld.name))
     return df.select(*cols)
 
 
+def read_schema(name: str) -> T.StructType:
+    """The declared schema of a raw table plus its alternative spellings, so
+    Parquet is read without inferring a schema from file footers."""
+    schema = RAW_TABLES[name]
+    extra = [T.StructField(alias, fld.dataType, True)
+             for fld in schema.fields for alias in ALIASES.get(name, {}).get(fld.name, ())]
+    return T.StructType(schema.fields + extra)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table ``<root>/<name>.parquet`` into its declared schema."""
-    schema = RAW_TABLES[name]
-    raw = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    return conform(raw, schema, ALIASES.get(name))
+    raw = spark.read.schema(read_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return conform(raw, RAW_TABLES[name], ALIASES.get(name))
 
 
 @dataclass

@@ -93,3 +93,15 @@ def test_market_ranks_use_every_priced_ticker(spark, sf001):
         jobs.latest_stock_ratios(spark, sf001)))
     n = snap.count()
     assert scores.count() == n and {r["universe"] for r in scores.collect()} == {n}
+
+
+def test_distributed_ranks_equal_window_ranks(spark, sf001):
+    from equitylens.operators.ranking import ascending_ranks
+    from equitylens.plans.stock import MARKET_SCORES
+    inp = Inputs.from_parquet(spark, sf001)
+    snap = stock.with_signals(stock_snapshot(cf.bars_as_stored(inp.stock_prices), D))
+    inputs = stock.market_rank_inputs(snap, jobs.latest_stock_ratios(spark, sf001))
+    values = [v for v, _, _ in MARKET_SCORES]
+    fast = ascending_ranks(inputs, ["ticker"], values)
+    spread = ascending_ranks(inputs, ["ticker"], values, single_task_rows=0, buckets=8)
+    assert_frames_close(spread.select(*fast.columns), fast, rel=0)

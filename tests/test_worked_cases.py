@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from equitylens.functions.columns import (
     band_points,
-    clipped_growth,
+    clipped_growth_sql,
     growth_points,
     letter_grade,
     momentum_grade,
@@ -163,7 +163,8 @@ def test_clipped_growth_points(spark):
     pairs = [(130.0, 100.0), (115.0, 100.0), (90.0, 100.0), (50.0, -100.0), (-50.0, -100.0),
              (10.0, 0.0), (-10.0, 0.0), (10.0, None)]
     df = spark.createDataFrame(pairs, "cur double, prior double")
-    pts = [r[0] for r in df.select(growth_points(clipped_growth("cur", "prior"))).collect()]
+    pts = [r[0] for r in df.select(growth_points(f"({clipped_growth_sql('cur', 'prior')})")
+                                   ).collect()]
     # 115/100 - 1 is just under 0.15 in doubles, so it earns 2 points.
     assert pts == [4, 2, 0, 4, 4, None, None, None]
 
@@ -199,7 +200,7 @@ def test_fair_value_zones(spark):
 
 def test_band_points(spark):
     df = spark.createDataFrame([(x,) for x in (6.0, 8.0, 10.0, 12.0, 13.0, None)], "x double")
-    pts = [r[0] for r in df.select(band_points("x", F.lit(10.0), F.lit(2.0))).collect()]
+    pts = [r[0] for r in df.select(band_points("x", "10.0D", "2.0D")).collect()]
     assert pts == [4, 3, 2, 1, 0, 0]
 
 
@@ -214,14 +215,18 @@ def test_value_score_single_row_and_constant_series(spark):
     assert out["CON"]["value"] == 4.0 and out["CON"]["value_grade"] == "A"
 
 
-@pytest.mark.parametrize("ranker", [ascending_ranks, approx_ascending_ranks])
+def distributed_ranks(*args, **kwargs):
+    return ascending_ranks(*args, single_task_rows=0, buckets=4, **kwargs)
+
+
+@pytest.mark.parametrize("ranker", [ascending_ranks, distributed_ranks, approx_ascending_ranks])
 def test_rank_with_nulls_and_ties(spark, ranker):
     df = spark.createDataFrame([("A", None), ("B", 5.0), ("C", 5.0), ("D", 9.0)],
                                "ticker string, x double")
     out = ranker(df, ["ticker"], ["x"], suffix="_pos", size_col="n")
     scores = {r["ticker"]: 100.0 * r["x_pos"] / r["n"] for r in out.collect()}
     # Approximate ranks may be off by one point on the 100 scale.
-    tolerance = 0 if ranker is ascending_ranks else 1.0
+    tolerance = 1.0 if ranker is approx_ascending_ranks else 0
     assert scores == pytest.approx({"A": 25.0, "B": 50.0, "C": 50.0, "D": 100.0},
                                    abs=tolerance)
     assert scores["B"] == scores["C"]
@@ -231,7 +236,8 @@ def test_rank_of_hot_value(spark):
     rows = [(f"T{i:04d}", 0.0 if i % 3 == 0 else float(i)) for i in range(600)]
     df = spark.createDataFrame(rows, "ticker string, x double")
     out = {r["ticker"]: r["x_pos"] for r in
-           ascending_ranks(df, ["ticker"], ["x"], suffix="_pos", buckets=16).collect()}
+           ascending_ranks(df, ["ticker"], ["x"], suffix="_pos", buckets=16,
+                           single_task_rows=0).collect()}
     values = dict(rows)
     for t, v in list(values.items())[:50]:
         assert out[t] == 1 + sum(1 for u in values.values() if u < v)
