@@ -23,8 +23,9 @@ from equitylens.plans.backfill import (
     stock_rating_history,
 )
 from equitylens.plans.refresh import daily_refresh as run_refresh
-from equitylens.settings import BUSINESS_DATE, scratch_path
+from equitylens.settings import BUSINESS_DATE, checkpointed, scratch_path
 from equitylens.sources import conform as cf
+from equitylens.sources.sinks import overwrite_table, read_snapshot, replace_snapshot
 from equitylens.sources.tables import Inputs
 from equitylens.streaming import deliveries as streams
 
@@ -43,19 +44,48 @@ def _bars(inp: Inputs) -> DataFrame:
     return cf.bars_as_stored(inp.stock_prices)
 
 
+def _published(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Overwrite table ``name`` under ``out`` with ``df`` and read it back."""
+    path = overwrite_table(df, f"{out.rstrip('/')}/{name}")
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out if out is not None else scratch_path(spark, name)
+
+
 # --- conforming -------------------------------------------------------------
 
-def conform_price_bars(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_price_bars(_inputs(spark, root).stock_prices)
+def conform_price_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the clean bars table and the quarantine side table (rejected
+    latest deliveries with their reason) under ``out``; return the bars."""
+    out = _out(spark, out, "price-bars")
+    reviewed = checkpointed(cf.reviewed_deliveries(_inputs(spark, root).stock_prices))
+    overwrite_table(cf.quarantined_bars(reviewed), f"{out}/quarantine")
+    return _published(cf.accepted_bars(reviewed), out, "bars")
+
+
+def price_bar_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Latest deliveries set aside as unusable, with the reason."""
+    return cf.quarantined_bars(cf.reviewed_deliveries(_inputs(spark, root).stock_prices))
 
 
-def conform_daily_ratios(spark: SparkSession, root: str) -> DataFrame:
-    return cf.conform_daily_ratios(_inputs(spark, root).daily_ratios)
+def conform_daily_ratios(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overwrite the readable ratios table under ``out`` and return it."""
+    out = _out(spark, out, "ratios")
+    return _published(cf.conform_daily_ratios(_inputs(spark, root).daily_ratios), out, "ratios")
 
 
-def conform_statements(spark: SparkSession, root: str) -> DataFrame:
+def conform_statements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the aligned statements table and a report of quarter keys with
+    several distinct active rows under ``out``; return the statements."""
     inp = _inputs(spark, root)
-    return cf.align_statements(inp.income_statements, inp.balance_sheets)
+    out = _out(spark, out, "statements")
+    report = cf.conflicting_active_rows(inp.income_statements, "income").unionByName(
+        cf.conflicting_active_rows(inp.balance_sheets, "balance"))
+    overwrite_table(report, f"{out}/conflicting_active_rows")
+    return _published(cf.align_statements(inp.income_statements, inp.balance_sheets),
+                      out, "statements")
 
 
 def consolidate_exchange_quotes(spark: SparkSession, root: str,
@@ -70,17 +100,23 @@ def ticker_industry_level2(spark: SparkSession, root: str) -> DataFrame:
 
 # --- per-bar indicators -----------------------------------------------------
 
-def stock_ema(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stock_ema(_bars(_inputs(spark, root)))
+def stock_ema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overwrite the smoothed-price table under ``out`` and return it."""
+    df = stock.stock_ema(_bars(_inputs(spark, root)))
+    return _published(df, _out(spark, out, "stock-ema"), "stock_ema")
 
 
-def stock_rsi(spark: SparkSession, root: str) -> DataFrame:
-    return stock.stock_rsi(_bars(_inputs(spark, root)))
+def stock_rsi(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overwrite the RSI table under ``out`` and return it."""
+    df = stock.stock_rsi(_bars(_inputs(spark, root)))
+    return _published(df, _out(spark, out, "stock-rsi"), "stock_rsi")
 
 
-def industry_ema(spark: SparkSession, root: str) -> DataFrame:
+def industry_ema(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Overwrite the smoothed industry-index table under ``out`` and return it."""
     inp = _inputs(spark, root)
-    return industry.industry_ema(inp.industry_indexes, inp.icb_industries)
+    df = industry.industry_ema(inp.industry_indexes, inp.icb_industries)
+    return _published(df, _out(spark, out, "industry-ema"), "industry_ema")
 
 
 def rolling_indicator_history(spark: SparkSession, root: str) -> DataFrame:
@@ -191,15 +227,19 @@ def point_in_time_value_score(spark: SparkSession, root: str,
 
 # --- fundamentals -----------------------------------------------------------
 
-def stock_growth(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+def stock_growth(spark: SparkSession, root: str, now: dt.datetime | None = None,
+                 out: str | None = None) -> DataFrame:
+    """Overwrite the stock growth table under ``out`` and return it.
+    ``now`` fixes the creation and update times (default: the run's clock)."""
     inp = _inputs(spark, root)
     growth = fundamentals.stock_growth(inp.income_statements, inp.balance_sheets,
                                        inp.organizations, inp.icb_industries, basis="yoy")
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     zero = F.lit(0.0)
-    return growth.select(
+    df = growth.select(
         "*", zero.alias("icb_netsale"), zero.alias("icb_net_profit"), zero.alias("icb_equity"),
         stamp.alias("createdate"), stamp.alias("updatedate"))
+    return _published(df, _out(spark, out, "stock-growth"), "stock_growth")
 
 
 def stock_growth_qoq(spark: SparkSession, root: str) -> DataFrame:
@@ -282,8 +322,14 @@ def _composite(inp: Inputs, as_of: dt.date, point_in_time: bool,
 
 
 def composite_rating(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
-                     today: dt.date | None = None) -> DataFrame:
-    return _composite(_inputs(spark, root), as_of, False, today)
+                     today: dt.date | None = None, out: str | None = None) -> DataFrame:
+    """Replace date ``as_of``'s slice of the rating table under ``out``
+    (creating the table if absent) and return that slice."""
+    rating_df = _composite(_inputs(spark, root), as_of, False, today)
+    path = f"{_out(spark, out, 'rating')}/composite_rating"
+    replace_snapshot(rating_df, path, as_of)
+    return (read_snapshot(spark, path).where(F.col("tradingdate") == F.lit(as_of))
+            .select(*rating_df.columns))
 
 
 def stock_rating(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
