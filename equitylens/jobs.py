@@ -47,7 +47,7 @@ def _bars(inp: Inputs) -> DataFrame:
 def _published(df: DataFrame, out: str, name: str) -> DataFrame:
     """Overwrite table ``name`` under ``out`` with ``df`` and read it back."""
     path = overwrite_table(df, f"{out.rstrip('/')}/{name}")
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -328,8 +328,8 @@ def composite_rating(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_D
     rating_df = _composite(_inputs(spark, root), as_of, False, today)
     path = f"{_out(spark, out, 'rating')}/composite_rating"
     replace_snapshot(rating_df, path, as_of)
-    return (read_snapshot(spark, path).where(F.col("tradingdate") == F.lit(as_of))
-            .select(*rating_df.columns))
+    return (read_snapshot(spark, path, rating_df.schema)
+            .where(F.col("tradingdate") == F.lit(as_of)).select(*rating_df.columns))
 
 
 def stock_rating(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,

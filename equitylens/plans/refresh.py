@@ -4,9 +4,10 @@ inputs, in data-dependency order, in one Spark session.
 The de-duplicated bars feed four results, so they are written once under the
 output folder and read back: the write cuts the lineage (a lost executor
 recomputes from the written table, not from the raw feed) and every later
-stage scans the compact bars instead of the raw deliveries.  The business-date
-snapshot feeds both the overview and the rating and is persisted while they
-are written.
+stage scans the compact bars instead of the raw deliveries.  Smoothed closes
+and RSI come from one window pass over the history, and the business-date
+snapshot feeds both the overview and the rating; each is persisted while its
+results are written (a lost cached block is recomputed from the bars table).
 """
 
 from __future__ import annotations
@@ -41,9 +42,16 @@ def daily_refresh(inputs: Inputs, as_of: dt.date, out: str | None = None,
     bars_path = overwrite_table(cf.bars_as_stored(inputs.stock_prices), f"{out}/bars")
     bars = spark.read.parquet(bars_path)
 
-    # Stage 1: whole-history results (no business date).
-    overwrite_table(stock.stock_ema(bars), f"{out}/stock_ema")
-    overwrite_table(stock.stock_rsi(bars), f"{out}/stock_rsi")
+    # Stage 1: whole-history results (no business date).  Smoothed closes and
+    # RSI share one exchange and one sort of the bar history.
+    indicators = stock.stock_indicators(bars).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        overwrite_table(indicators.select("ticker", "tradingdate", "closeprice",
+                                          *stock.EMA_COLUMNS), f"{out}/stock_ema")
+        overwrite_table(indicators.select("ticker", "tradingdate", "closeprice", "rsi"),
+                        f"{out}/stock_rsi")
+    finally:
+        indicators.unpersist()
     overwrite_table(industry.industry_ema(inputs.industry_indexes, inputs.icb_industries),
                     f"{out}/industry_ema")
     growth = fundamentals.stock_growth(inputs.income_statements, inputs.balance_sheets,

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 LEGACY_PARQUET = {
     "spark.sql.parquet.writeLegacyFormat": "true",
@@ -42,9 +43,22 @@ def replace_snapshot(df: DataFrame, path: str, as_of: dt.date,
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a snapshot table; ``tradingdate`` comes from the partition folders."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a snapshot table; ``tradingdate`` comes from the partition folders.
+    A known ``schema`` (including the date column) skips schema inference."""
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
+def latest_published(spark: SparkSession, path: str, keys: list[str], as_of: dt.date,
+                     date_col: str = "tradingdate") -> DataFrame:
+    """Each key's newest published snapshot row at or before ``as_of``: the
+    partition filter prunes later dates, then one row per key is kept."""
+    rows = read_snapshot(spark, path).where(F.col(date_col) <= F.lit(as_of))
+    w = Window.partitionBy(*keys).orderBy(F.col(date_col).desc())
+    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def legacy_parquet(spark: SparkSession) -> None:

@@ -97,3 +97,16 @@ def test_quote_stream_equals_batch(spark, odd):
     inp = Inputs.from_parquet(spark, odd)
     feeds = {ex: inp.table(t) for ex, t in cf.FEED_TABLES.items()}
     assert_frames_close(got, cf.exchange_quotes(feeds), rel=0)
+
+
+def test_latest_published_row_per_key(spark, tmp_path):
+    from equitylens.sources.sinks import latest_published
+    path = str(tmp_path / "published")
+    replace_snapshot(spark.createDataFrame([("AAA", 1.0), ("BBB", 2.0)], "ticker string, v double"),
+                     path, D1)
+    replace_snapshot(spark.createDataFrame([("AAA", 3.0)], "ticker string, v double"), path, D2)
+    got = {r["ticker"]: (r["v"], r["tradingdate"]) for r in
+           latest_published(spark, path, ["ticker"], D2).collect()}
+    assert got == {"AAA": (3.0, D2), "BBB": (2.0, D1)}
+    earlier = {r["ticker"]: r["v"] for r in latest_published(spark, path, ["ticker"], D1).collect()}
+    assert earlier == {"AAA": 1.0, "BBB": 2.0}
