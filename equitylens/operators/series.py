@@ -21,10 +21,6 @@ def up_to(df: DataFrame, as_of: dt.date, date_col: str = "tradingdate") -> DataF
     return df.where(F.col(date_col) <= F.lit(as_of))
 
 
-def on_date(df: DataFrame, as_of: dt.date, date_col: str = "tradingdate") -> DataFrame:
-    return df.where(F.col(date_col) == F.lit(as_of))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str,
                    values: Sequence[str] | None = None) -> DataFrame:
     """The newest whole row per key by ``order``; its NULLs are kept.
@@ -73,14 +69,6 @@ def latest_bar_as_of(bars: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def validity_ranges(df: DataFrame, key: Sequence[str], date_col: str = "tradingdate",
-                    until: str = "valid_until") -> DataFrame:
-    """Adds the day before the key's next row: the row describes the key for
-    every date in ``[date_col, until]`` (open-ended for the newest row)."""
-    w = Window.partitionBy(*key).orderBy(date_col)
-    return df.withColumn(until, F.date_sub(F.lead(date_col).over(w), 1))
-
-
 def spread_over_dates(df: DataFrame, dates: DataFrame, start: dt.date, end: dt.date,
                       date_col: str = "tradingdate", until: str = "valid_until",
                       out: str = "snapshot_date") -> DataFrame:
