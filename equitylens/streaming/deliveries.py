@@ -13,7 +13,9 @@ replayed micro-batch changes nothing.
   stay in the table with their ``reason`` and are read out separately.
 * ``stock_indicator_stream``: the same upsert of bars, then the smoothed
   closes and RSI of every touched ticker are recomputed from its earliest
-  changed bar onwards and merged into a month-partitioned indicator table.
+  changed bar onwards (from a running sum of the earlier closes and the 14
+  bars before, never re-sorting the whole history) and merged into a
+  month-partitioned indicator table.
 * ``quote_feed_stream``: the three exchange feeds as streams, tagged and
   de-duplicated per (ticker, tradingdate, exchange) in the state store, and
   appended through the exactly-once file sink.
@@ -26,13 +28,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from equitylens.functions.columns import normalize_ticker
-from equitylens.plans.stock import EMA_COLUMNS, stock_indicators
-from equitylens.settings import checkpointed
+from equitylens.operators.indicators import blend, rsi
+from equitylens.operators.series import newest_rows
+from equitylens.plans.stock import EMA_COLUMNS
+from equitylens.settings import EMA_PERIODS, checkpointed
 from equitylens.sources.conform import (
     BAR_COLUMNS,
     EXCHANGE_PRICE_COLUMNS,
@@ -132,19 +136,50 @@ def price_bars_upsert_stream(spark: SparkSession, source: str, bars_path: str,
     _run(updates, checkpoint, lambda batch, _id: merge_bar_updates(batch, bars_path))
 
 
+def indicators_since(bars: DataFrame, since: DataFrame, rsi_rows: int = 14) -> DataFrame:
+    """Smoothed closes and RSI of every bar dated on or after each ticker's
+    ``_since`` date, without sorting the ticker's whole history.
+
+    The mean of all earlier closes starts from a sum and count over the bars
+    before ``_since`` (a scan and a map-side-combined aggregate); RSI needs the
+    ``rsi_rows`` bars before ``_since``, taken with a window limit.  Windows
+    then run only over those bars and the changed ones.
+    """
+    touched = bars.join(since, "ticker", "inner")
+    before = touched.where(F.col("tradingdate") < F.col("_since"))
+    base = before.groupBy("ticker").agg(F.sum("close").alias("_s0"),
+                                        F.count("close").alias("_c0"))
+    tail = newest_rows(before, ["ticker"], ["tradingdate"], rsi_rows, rn="_k").drop("_k")
+    rows = (tail.withColumn("_new", F.lit(False))
+            .unionByName(touched.where(F.col("tradingdate") >= F.col("_since"))
+                         .withColumn("_new", F.lit(True))))
+    w = Window.partitionBy("ticker").orderBy("tradingdate")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    new_close = F.when(F.col("_new"), F.col("close"))
+    staged = rows.join(base, "ticker", "left").select(
+        "ticker", "tradingdate", "close", "_new",
+        F.try_divide(F.coalesce(F.col("_s0"), F.lit(0.0))
+                     + F.coalesce(F.sum(new_close).over(earlier), F.lit(0.0)),
+                     (F.coalesce(F.col("_c0"), F.lit(0))
+                      + F.coalesce(F.count(new_close).over(earlier), F.lit(0))).cast("double")
+                     ).alias("_mean"),
+    )
+    with_rsi = rsi(staged)
+    return with_rsi.where(F.col("_new")).select(
+        "ticker", "tradingdate", F.col("close").alias("closeprice"),
+        *[blend(F.col("close"), F.col("_mean"), n).alias(f"ema_{n}") for n in EMA_PERIODS],
+        "rsi",
+    )
+
+
 def merge_indicator_updates(batch: DataFrame, bars_path: str, indicators_path: str) -> None:
     """Merge changed bars (tickers as stored, nothing rejected), then recompute
     the indicators of each touched ticker from its earliest changed bar on."""
     spark = batch.sparkSession
     updates = merge_bar_updates(batch, bars_path)
     since = updates.groupBy("ticker").agg(F.min("tradingdate").alias("_since"))
-    history = spark.read.parquet(bars_path).join(since.select("ticker"), "ticker", "left_semi")
-    fresh = (stock_indicators(history.select(*BAR_COLUMNS))
-             .join(since, "ticker")
-             .where(F.col("tradingdate") >= F.col("_since"))
-             .drop("_since")
-             .withColumn(MONTH, _month()))
-    fresh = checkpointed(fresh)
+    bars = spark.read.parquet(bars_path).select("ticker", "tradingdate", "close")
+    fresh = checkpointed(indicators_since(bars, since).withColumn(MONTH, _month()))
     current = read_if_exists(spark, indicators_path)
     if current is None:
         _overwrite_months(fresh, indicators_path)

@@ -110,3 +110,13 @@ def test_latest_published_row_per_key(spark, tmp_path):
     assert got == {"AAA": (3.0, D2), "BBB": (2.0, D1)}
     earlier = {r["ticker"]: r["v"] for r in latest_published(spark, path, ["ticker"], D1).collect()}
     assert earlier == {"AAA": 1.0, "BBB": 2.0}
+
+
+def test_indicators_since_equal_full_history(spark, sf001):
+    bars = cf.bars_as_stored(Inputs.from_parquet(spark, sf001).stock_prices)
+    since = bars.groupBy("ticker").agg(F.max("tradingdate").alias("last")).select(
+        "ticker", F.date_sub("last", 40).alias("_since"))
+    got = streams.indicators_since(bars.select("ticker", "tradingdate", "close"), since)
+    full = stock.stock_indicators(bars).join(since, "ticker").where(
+        F.col("tradingdate") >= F.col("_since")).drop("_since")
+    assert_frames_close(got, full, rel=1e-9)
