@@ -46,3 +46,25 @@ def test_distributed_rank_plan_has_no_single_partition_exchange(spark, sf001):
     plan = physical(ascending_ranks(snap, ["ticker"], ["uptrend"], single_task_rows=0))
     assert "SinglePartition" not in plan.replace("BroadcastExchange", "")
     assert "EvalPython" not in plan
+
+
+def test_hot_key_is_combined_before_the_shuffle(spark):
+    # Made-up deliveries: one ticker-day holds a third of all rows as intraday
+    # snapshots with a rising close; the last one is final.
+    import datetime as _dt
+    base = _dt.datetime(2024, 12, 20, 2, 0, 0)
+    hot = [("HOTX", D, 10.0, 12.0, 9.0, 10.0 + i / 1000, 100 + i,
+            base + _dt.timedelta(seconds=i)) for i in range(3000)]
+    calm = [(f"T{k:03d}", D - _dt.timedelta(days=d), 5.0, 6.0, 4.0, 5.5, 10, base)
+            for k in range(300) for d in range(20)]
+    prices = spark.createDataFrame(hot + calm,
+                                   "ticker string, tradingdate date, openprice double, "
+                                   "highestprice double, lowestprice double, closeprice double, "
+                                   "volume bigint, updated_at timestamp").repartition(16)
+    bars = cf.conform_price_bars(prices)
+    plan = physical(bars)
+    partial = plan.index("partial_max_by")
+    assert partial > plan.index("Exchange hashpartitioning")  # printed top-down: partial below
+    row = bars.where("ticker = 'HOTX'").first()
+    assert row["close"] == 10.0 + 2999 / 1000 and row["volume"] == 3099
+    assert bars.count() == 1 + 300 * 20
