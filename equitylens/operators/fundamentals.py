@@ -1,9 +1,9 @@
 """Quarterly fundamentals: sector-aware line items, growth rates and scores.
 
-Statement windows partition by ticker (a ticker holds a few dozen quarters),
-and the statement frames are hash-partitioned by ticker once, so the
-de-duplication, the prior-period lags and the latest-quarter pick all run on
-that one partitioning.
+Statement windows partition by ticker (a ticker holds a few dozen quarters).
+Repeated rows are removed first with a hash aggregate that Spark combines
+map-side, so even a quarter delivered as a flood of copies is reduced before
+any shuffle by ticker.
 """
 
 from __future__ import annotations
@@ -38,11 +38,6 @@ def quarter_ended_by(as_of: dt.date) -> Column:
     return end <= F.lit(as_of)
 
 
-def by_ticker(df: DataFrame) -> DataFrame:
-    """Hash-partition statement rows by ticker for the per-ticker steps."""
-    return df.repartition("ticker")
-
-
 def with_prior_year(df: DataFrame, items: Sequence[str], prefix: str = "prior_") -> DataFrame:
     """Adds each item's value in the same ticker's row with the same period and
     the greatest earlier year (the same quarter of the prior available year,
@@ -97,8 +92,8 @@ def stock_growth(income: DataFrame, balance: DataFrame, organizations: DataFrame
     company's result depends on another company.  Returns ticker, yearreport,
     lengthreport, the five rates and the level-2 industry code and name.
     """
-    inc = active_quarters(by_ticker(income))
-    bal = active_quarters(by_ticker(balance)).select(*STATEMENT_KEY, "bsa78")
+    inc = active_quarters(income)
+    bal = active_quarters(balance).select(*STATEMENT_KEY, "bsa78")
     levels = industry_levels(industries).select("icbcode", "l2_code", "l2_name")
     rows = (inc.join(bal, list(STATEMENT_KEY), "inner")
             .join(organizations.select("ticker", "icbcode"), "ticker", "inner")
@@ -124,7 +119,7 @@ def balance_growth(balance: DataFrame, as_of: dt.date | None = None) -> DataFram
     superseded version the active one is used.  ``as_of`` keeps only quarters
     that ended by that date."""
     bal = balance if as_of is None else balance.where(quarter_ended_by(as_of))
-    rows = with_prior_year(one_version_per_quarter(by_ticker(bal)), ["bsa53", "bsa80"])
+    rows = with_prior_year(one_version_per_quarter(bal), ["bsa53", "bsa80"])
     latest = latest_quarter(rows)
 
     def pct(cur: str) -> Column:
@@ -159,9 +154,9 @@ def growth_score(income: DataFrame, balance: DataFrame,
     if as_of is not None:
         income = income.where(quarter_ended_by(as_of))
         balance = balance.where(quarter_ended_by(as_of))
-    inc = latest_quarter(with_prior_year(one_version_per_quarter(by_ticker(income)),
+    inc = latest_quarter(with_prior_year(one_version_per_quarter(income),
                                          INCOME_ITEMS))
-    bal = latest_quarter(with_prior_year(one_version_per_quarter(by_ticker(balance)),
+    bal = latest_quarter(with_prior_year(one_version_per_quarter(balance),
                                          BALANCE_ITEMS))
     inc_pts = inc.select("ticker", "comtypecode", *[
         growth_points(f"({clipped_growth_sql(c, f'prior_{c}')})").alias(f"p_{c}")

@@ -165,7 +165,7 @@ def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
 
 def approx_ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
                            groups: Sequence[str] = (), quantiles: int = 1024,
-                           accuracy: int = 100000, suffix: str = "_rank",
+                           accuracy: int = 20000, suffix: str = "_rank",
                            size_col: str = "group_size") -> DataFrame:
     """Approximate ascending ranks from one quantile sketch per metric.
 
