@@ -390,11 +390,14 @@ def stock_rating_backfill(spark: SparkSession, root: str, start: dt.date = BACKF
 # --- refresh ----------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
-                  as_of: dt.date = BUSINESS_DATE) -> DataFrame:
+                  as_of: dt.date = BUSINESS_DATE, bucketed_table: str | None = None
+                  ) -> DataFrame:
     """Produce all seven results for ``as_of`` under ``out`` (default: a fresh
     folder below the cluster's shared checkpoint folder) and return, per
-    result, the number of rows read back from what was written."""
-    return run_refresh(_inputs(spark, root), as_of, out)
+    result, the number of rows read back from what was written.
+    ``bucketed_table`` saves the de-duplicated bars as a catalog table bucketed
+    by ticker, so the per-ticker windows read them without a shuffle."""
+    return run_refresh(_inputs(spark, root), as_of, out, bucketed_table=bucketed_table)
 
 
 # --- streams ----------------------------------------------------------------

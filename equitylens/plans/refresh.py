@@ -30,17 +30,36 @@ WHOLE_TABLES = ("stock_ema", "stock_rsi", "industry_ema", "stock_growth")
 SNAPSHOTS = ("stock_overview", "stock_rating", "industry_overview")
 
 
+def write_bars(bars: DataFrame, out: str, bucketed_table: str | None = None,
+               buckets: int = 256) -> DataFrame:
+    """Write the de-duplicated bars and return a frame reading them back.
+
+    With ``bucketed_table`` (a catalog table name) the bars are saved bucketed
+    and sorted by ticker: later per-ticker windows read each bucket as one
+    partition and need no shuffle.  Otherwise they are a Parquet folder under
+    ``out``.
+    """
+    spark = bars.sparkSession
+    if bucketed_table:
+        (bars.write.mode("overwrite").bucketBy(buckets, "ticker")
+         .sortBy("ticker", "tradingdate").option("path", f"{out}/bars")
+         .saveAsTable(bucketed_table))
+        return spark.table(bucketed_table)
+    return spark.read.schema(bars.schema).parquet(overwrite_table(bars, f"{out}/bars"))
+
+
 def daily_refresh(inputs: Inputs, as_of: dt.date, out: str | None = None,
-                  now: dt.datetime | None = None) -> DataFrame:
+                  now: dt.datetime | None = None, bucketed_table: str | None = None,
+                  buckets: int = 256) -> DataFrame:
     """Write the seven results under ``out`` and return (result, rows) read
-    back from the written tables; snapshot tables count ``as_of``'s slice."""
+    back from the written tables; snapshot tables count ``as_of``'s slice.
+    ``bucketed_table`` names a catalog table for the bars (see ``write_bars``)."""
     spark = inputs.spark
     out = (out or scratch_path(spark, "refresh")).rstrip("/")
     stamp = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
     today = now.date() if now is not None else None
 
-    bars_path = overwrite_table(cf.bars_as_stored(inputs.stock_prices), f"{out}/bars")
-    bars = spark.read.parquet(bars_path)
+    bars = write_bars(cf.bars_as_stored(inputs.stock_prices), out, bucketed_table, buckets)
 
     # Stage 1: whole-history results (no business date).  Smoothed closes and
     # RSI share one exchange and one sort of the bar history.

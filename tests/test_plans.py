@@ -68,3 +68,14 @@ def test_hot_key_is_combined_before_the_shuffle(spark):
     row = bars.where("ticker = 'HOTX'").first()
     assert row["close"] == 10.0 + 2999 / 1000 and row["volume"] == 3099
     assert bars.count() == 1 + 300 * 20
+
+
+def test_bucketed_bars_need_no_shuffle_for_ticker_windows(spark, sf001, tmp_path):
+    from equitylens.plans.refresh import write_bars
+    bars = cf.bars_as_stored(Inputs.from_parquet(spark, sf001).stock_prices)
+    stored = write_bars(bars, str(tmp_path), bucketed_table="bucketed_bars_test", buckets=8)
+    plan = physical(stock.stock_indicators(stored))
+    assert "Exchange" not in plan
+    snap_plan = physical(stock_snapshot(stored, D))
+    assert "Exchange" not in snap_plan
+    assert stored.count() == bars.count()

@@ -43,6 +43,10 @@ def test_daily_refresh_writes_seven_results(spark, tmp_path):
     again = {r["result"]: r["rows"] for r in
              jobs.daily_refresh(spark, f"{data_dir()}/sf0.001", root).collect()}
     assert again == out
+    bucketed = {r["result"]: r["rows"] for r in
+                jobs.daily_refresh(spark, f"{data_dir()}/sf0.001", f"{tmp_path}/bucketed",
+                                   bucketed_table="refresh_bars_test").collect()}
+    assert bucketed == out
 
 
 def _landing(spark, tmp_path, prices, parts: int):
