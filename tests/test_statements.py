@@ -32,3 +32,9 @@ def test_composite_rating_scores(spark, sf001, odd):
     for root in (sf001, odd):
         got = jobs.composite_rating(spark, root).drop("id", "date_create")
         assert_same(got, root, sql_text("composite_rating_scores"))
+
+
+def test_industry_overview_scores(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = jobs.industry_overview(spark, root).drop("createdate", "updatedate")
+        assert_same(got, root, sql_text("industry_overview_scores"))
