@@ -41,9 +41,16 @@ def quarter_ended_by(as_of: dt.date) -> Column:
 def with_prior_year(df: DataFrame, items: Sequence[str], prefix: str = "prior_") -> DataFrame:
     """Adds each item's value in the same ticker's row with the same period and
     the greatest earlier year (the same quarter of the prior available year,
-    even across a gap)."""
-    w = Window.partitionBy("ticker", "lengthreport").orderBy("yearreport")
-    return df.select("*", *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in items])
+    even across a gap).
+
+    The window is partitioned by ticker alone and ordered by (period, year):
+    the previous row holds the prior year when it has the same period.  This
+    shares its partitioning with the other per-ticker steps.
+    """
+    w = Window.partitionBy("ticker").orderBy("lengthreport", "yearreport")
+    same_period = F.lag("lengthreport").over(w) == F.col("lengthreport")
+    return df.select("*", *[F.when(same_period, F.lag(c).over(w)).alias(f"{prefix}{c}")
+                            for c in items])
 
 
 def with_prior_quarter(df: DataFrame, items: Sequence[str], prefix: str = "prior_") -> DataFrame:

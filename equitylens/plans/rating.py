@@ -26,8 +26,12 @@ def quoted_universe(feeds: dict[str, DataFrame], as_of: dt.date,
                     name: str = "quoted_tickers") -> DataFrame:
     """One-row count of distinct tickers with an active quote through ``as_of``
     in any feed."""
-    tickers = exchange_quotes(feeds, as_of).select("ticker").distinct()
-    return tickers.agg(F.count(F.lit(1)).alias(name))
+    tickers = None
+    for df in feeds.values():
+        part = df.where((F.col("status") == 1) & (F.col("tradingdate") <= F.lit(as_of))
+                        ).select("ticker")
+        tickers = part if tickers is None else tickers.unionByName(part)
+    return tickers.distinct().agg(F.count(F.lit(1)).alias(name))
 
 
 # Momentum weights: rank score, RSI points (none above the RSI cap) and a

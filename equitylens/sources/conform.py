@@ -106,16 +106,6 @@ def conform_daily_ratios(ratios: DataFrame) -> DataFrame:
 STATEMENT_KEY = ("ticker", "yearreport", "lengthreport")
 
 
-def statement_versions(statements: DataFrame) -> DataFrame:
-    """Quarterly rows (periods 1-4) of a statement table, exact repeats once.
-
-    Rows equal in ticker, year, period and status are copies, so this keeps
-    at most one active and one superseded version of each quarter.
-    """
-    return (statements.where(F.col("lengthreport").between(1, 4))
-            .dropDuplicates([*STATEMENT_KEY, "status"]))
-
-
 def active_quarters(statements: DataFrame) -> DataFrame:
     """Active (status 1) quarterly rows, one per (ticker, year, period)."""
     return (statements.where((F.col("status") == 1) & F.col("lengthreport").between(1, 4))
@@ -123,14 +113,15 @@ def active_quarters(statements: DataFrame) -> DataFrame:
 
 
 def one_version_per_quarter(statements: DataFrame) -> DataFrame:
-    """Quarterly rows of any status, one per (ticker, year, period).
+    """Quarterly rows (periods 1-4) of any status, one per (ticker, year, period).
 
     Where a quarter has an active and a superseded version, the active one is
-    kept.  This is a hash aggregate, not a sort.
+    kept; copies of a version are identical.  One aggregate, combined
+    map-side.
     """
-    versions = statement_versions(statements)
-    values = [c for c in versions.columns if c not in (*STATEMENT_KEY, "status")]
-    return versions.groupBy(*STATEMENT_KEY).agg(
+    quarters = statements.where(F.col("lengthreport").between(1, 4))
+    values = [c for c in quarters.columns if c not in (*STATEMENT_KEY, "status")]
+    return quarters.groupBy(*STATEMENT_KEY).agg(
         *[F.max_by(c, "status").alias(c) for c in values],
         F.max("status").alias("status"),
     )
