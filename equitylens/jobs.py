@@ -1,8 +1,12 @@
 """One function per published result: ``name(spark, root, ...) -> DataFrame``.
 
 ``root`` is the folder holding the raw tables as ``<table>.parquet``.  Each
-function reads only the tables it needs, with declared schemas, and returns
-the lazy result; nothing is collected.  Business dates default to
+function reads only the tables it needs, with declared schemas.  Results that
+are published tables (the conformed inputs, the whole-history indicator and
+growth tables, the rating's date slice, the streamed tables, the refresh) are
+written under ``out`` (default: a fresh folder below the cluster's shared
+checkpoint folder) and returned as read back; the others are returned lazily.
+Nothing is collected to the driver.  Business dates default to
 ``settings.BUSINESS_DATE`` and can be passed explicitly.
 """
 
