@@ -1,5 +1,7 @@
 """Snapshot replacement, the daily refresh, and streaming jobs that resume
-after a stop and end equal to the batch results."""
+after a stop and end equal to the batch results.
+
+The small snapshot rows (tickers AAA, BBB) are made up for the tests."""
 
 from __future__ import annotations
 
