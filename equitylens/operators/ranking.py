@@ -3,9 +3,12 @@
 ``rank(x)`` here is ``1 + number of rows of the group with a strictly smaller
 x``, NULL smaller than every number and NULLs tied with each other: SQL's
 ``RANK() OVER (ORDER BY x ASC NULLS FIRST)``.  An unpartitioned window computes
-that in one task; these operators spread it over the cluster.
+that in one task, which is fine for a group of checked, bounded size and
+nothing else.
 
-Exact ranks (``ascending_ranks``):
+Exact ranks (``ascending_ranks``) first materialise the input and count its
+largest group.  Up to ``SINGLE_TASK_ROWS`` rows they use that window; beyond,
+they spread the work over the cluster:
 
 1. Stack the ranked columns into (metric, value) rows.
 2. Count rows per distinct value (hash aggregate, combined map-side): a value
