@@ -26,21 +26,49 @@ def _writer(df: DataFrame, files: int | None):
     return out.write
 
 
-def overwrite_table(df: DataFrame, path: str, files: int | None = None) -> str:
-    """Replace the whole table at ``path``.  ``files`` fixes the number of
-    output files; by default every task of the last stage writes its own."""
-    _writer(df, files).mode("overwrite").parquet(path)
-    return path
+def is_path(target: str) -> bool:
+    """A folder path or URI, as opposed to a catalog table name."""
+    return "/" in target or ":" in target
 
 
-def replace_snapshot(df: DataFrame, path: str, as_of: dt.date,
+def overwrite_table(df: DataFrame, target: str, files: int | None = None) -> str:
+    """Replace the whole table ``target``: a Parquet folder path, or a catalog
+    table name.  ``files`` fixes the number of output files; by default every
+    task of the last stage writes its own."""
+    writer = _writer(df, files).mode("overwrite")
+    if is_path(target):
+        writer.parquet(target)
+    else:
+        writer.saveAsTable(target)
+    return target
+
+
+def replace_snapshot(df: DataFrame, target: str, as_of: dt.date,
                      date_col: str = "tradingdate", files: int | None = None) -> str:
-    """Replace date ``as_of``'s slice of the snapshot table at ``path``,
-    creating the table if absent.  Other dates are untouched."""
-    slice_path = f"{path.rstrip('/')}/{date_col}={as_of.isoformat()}"
+    """Replace date ``as_of``'s slice of the snapshot table ``target``,
+    creating the table if absent.  Other dates are untouched.
+
+    For a folder path the slice is the partition folder; for a catalog table it
+    is a static-partition ``INSERT OVERWRITE``, which also clears the date when
+    ``df`` is empty.
+    """
     body = df.drop(date_col) if date_col in df.columns else df
-    _writer(body, files).mode("overwrite").parquet(slice_path)
-    return path
+    if is_path(target):
+        slice_path = f"{target.rstrip('/')}/{date_col}={as_of.isoformat()}"
+        _writer(body, files).mode("overwrite").parquet(slice_path)
+        return target
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(target):
+        (_writer(body.withColumn(date_col, F.lit(as_of)), files)
+         .partitionBy(date_col).saveAsTable(target))
+        return target
+    view = f"equitylens_snapshot_{abs(hash((target, as_of)))}"
+    (body.repartition(files) if files else body).createOrReplaceTempView(view)
+    columns = ", ".join(f"`{c}`" for c in body.columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {target} PARTITION ({date_col} = DATE'{as_of}') "
+              f"SELECT {columns} FROM {view}")
+    spark.catalog.dropTempView(view)
+    return target
 
 
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -66,6 +66,12 @@ class Inputs:
     def from_parquet(cls, spark: SparkSession, root: str) -> "Inputs":
         return cls(spark=spark, root=root)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> "Inputs":
+        """Raw tables read from a catalog database under their own names."""
+        return cls.from_frames(spark, {name: spark.table(f"{database}.{name}")
+                                       for name in RAW_TABLES})
+
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Inputs":
         conformed = {

@@ -126,3 +126,34 @@ def test_indicators_since_equal_full_history(spark, sf001):
     full = stock.stock_indicators(bars).join(since, "ticker").where(
         F.col("tradingdate") >= F.col("_since")).drop("_since")
     assert_frames_close(got, full, rel=1e-9)
+
+
+def test_catalog_snapshot_and_inputs(spark, tmp_path):
+    from equitylens.sources.sinks import overwrite_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS sinks_test LOCATION '{tmp_path}/db'")
+    rows = spark.createDataFrame([("AAA", 1.0), ("BBB", 2.0)], "ticker string, v double")
+    table = "sinks_test.rating_slices"
+    replace_snapshot(rows, table, D1)
+    replace_snapshot(rows, table, D2)
+    replace_snapshot(rows.limit(1), table, D2)
+    counts = {r["tradingdate"]: r["count"] for r in
+              spark.table(table).groupBy("tradingdate").count().collect()}
+    assert counts == {D1: 2, D2: 1}
+    replace_snapshot(rows.limit(0), table, D2)
+    assert {r[0] for r in spark.table(table).select("tradingdate").distinct().collect()} == {D1}
+    overwrite_table(rows, "sinks_test.whole")
+    overwrite_table(rows.limit(1), "sinks_test.whole")
+    assert spark.table("sinks_test.whole").count() == 1
+
+
+def test_inputs_from_catalog(spark, tmp_path):
+    from tests.conftest import data_dir
+    from equitylens.sources.schemas import RAW_TABLES
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS raw_test LOCATION '{tmp_path}/raw'")
+    for name in RAW_TABLES:
+        spark.read.parquet(f"{data_dir()}/sf0.001/{name}.parquet").write.mode(
+            "overwrite").saveAsTable(f"raw_test.{name}")
+    inp = Inputs.from_catalog(spark, "raw_test")
+    from_files = Inputs.from_parquet(spark, f"{data_dir()}/sf0.001")
+    assert_frames_close(stock.stock_ema(cf.bars_as_stored(inp.stock_prices)),
+                        stock.stock_ema(cf.bars_as_stored(from_files.stock_prices)))
