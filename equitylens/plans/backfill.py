@@ -25,6 +25,9 @@ from equitylens.operators.indicators import (
     rsi_from_means,
     smooth_rolling,
     stock_signal_columns,
+    trailing_mean,
+    trailing_sum,
+    with_running_totals,
 )
 from equitylens.operators.ranking import ascending_ranks, scaled
 from equitylens.operators.series import spread_over_dates
@@ -54,17 +57,19 @@ def snapshot_dates(df: DataFrame, start: dt.date, end: dt.date,
 
 def stock_bar_history(bars: DataFrame) -> DataFrame:
     """Per bar, everything a snapshot dated on that bar reads, plus the day
-    before the ticker's next bar (``valid_until``)."""
-    w = Window.partitionBy("ticker").orderBy("tradingdate")
+    before the ticker's next bar (``valid_until``).  Wide trailing frames
+    come from running totals, which cost O(1) per row."""
+    key, order = ["ticker"], "tradingdate"
+    w = Window.partitionBy(*key).orderBy(order)
 
     def last(n: int) -> Window:
         return w.rowsBetween(-(n - 1), 0)
 
-    close, vol = F.col("close"), F.col("volume")
+    close = F.col("close")
     gain, loss = gain_loss(close - F.lag("close").over(w))
     earlier = F.avg("close").over(w.rowsBetween(Window.unboundedPreceding, -1))
     close6 = F.lag("close", 5).over(w)
-    staged = bars.select(
+    staged = with_running_totals(bars, key, order, ["close", "volume"]).select(
         "ticker", "tradingdate",
         F.col("open").alias("openprice"), F.col("close").alias("closeprice"), "volume",
         close6.alias("perfomance_6"),
@@ -73,11 +78,11 @@ def stock_bar_history(bars: DataFrame) -> DataFrame:
         F.lag("close", 239).over(w).alias("perfomance_240"),
         F.avg(close).over(last(10)).alias("average_price_10d"),
         F.stddev_samp(close).over(last(10)).alias("stddev_close_10d"),
-        F.avg(close).over(last(20)).alias("average_price_20d"),
-        F.avg(close).over(last(50)).alias("average_price_50d"),
-        F.avg(vol).over(last(20)).alias("average_volume_20d"),
-        F.avg(vol).over(last(50)).alias("average_volume_50d"),
-        F.sum(vol).over(last(20)).alias("total_volume_20d"),
+        trailing_mean(key, order, "close", 20).alias("average_price_20d"),
+        trailing_mean(key, order, "close", 50).alias("average_price_50d"),
+        trailing_mean(key, order, "volume", 20).alias("average_volume_20d"),
+        trailing_mean(key, order, "volume", 50).alias("average_volume_50d"),
+        trailing_sum(key, order, "volume", 20).alias("total_volume_20d"),
         F.least(F.row_number().over(w), F.lit(MAX_LOOKBACK)).cast("long").alias("barindex"),
         *[blend(close, earlier, n).alias(f"ema_{n}") for n in EMA_PERIODS],
         gain.alias("_gain"), loss.alias("_loss"),
@@ -108,13 +113,14 @@ def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, e
                   dates: DataFrame, rows: int = 240) -> DataFrame:
     """Latest daily ratios and sector multiples as of every snapshot date."""
     deduped = ratios.dropDuplicates(["ticker", "tradingdate"])
-    w = Window.partitionBy("ticker").orderBy("tradingdate")
-    frame = w.rowsBetween(-(rows - 1), 0)
-    per_row = deduped.select(
+    key, order = ["ticker"], "tradingdate"
+    w = Window.partitionBy(*key).orderBy(order)
+    per_row = with_running_totals(deduped, key, order, ["rtd21", "rtd25"]).select(
         "ticker", "tradingdate",
         *[F.col(c).alias(n) for c, n in valuation.STOCK_RATIO_NAMES],
         F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"),
-        F.avg("rtd21").over(frame).alias("_pe"), F.avg("rtd25").over(frame).alias("_pb"),
+        trailing_mean(key, order, "rtd21", rows).alias("_pe"),
+        trailing_mean(key, order, "rtd25", rows).alias("_pb"),
         F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
     )
     spread = spread_over_dates(per_row, dates, start, end).join(
