@@ -38,3 +38,15 @@ def test_industry_overview_scores(spark, sf001, odd):
     for root in (sf001, odd):
         got = jobs.industry_overview(spark, root).drop("createdate", "updatedate")
         assert_same(got, root, sql_text("industry_overview_scores"))
+
+
+def test_point_in_time_rating_scores(spark, sf001, odd):
+    for root in (sf001, odd):
+        got = jobs.point_in_time_rating(spark, root).drop("id", "date_create")
+        assert_same(got, root, sql_text("point_in_time_rating_scores"))
+
+
+def test_point_in_time_differs_where_data_postdates_the_date(spark, sf001):
+    plain = {r["ticker"]: r["growth"] for r in jobs.composite_rating(spark, sf001).collect()}
+    pit = {r["ticker"]: r["growth"] for r in jobs.point_in_time_rating(spark, sf001).collect()}
+    assert any(plain.get(t) != g for t, g in pit.items()) or plain.keys() != pit.keys()
