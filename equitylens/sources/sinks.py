@@ -11,6 +11,7 @@ the date.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,15 +32,18 @@ def is_path(target: str) -> bool:
     return "/" in target or ":" in target
 
 
-def overwrite_table(df: DataFrame, target: str, files: int | None = None) -> str:
+def overwrite_table(df: DataFrame, target: str, files: int | None = None,
+                    legacy: bool = False) -> str:
     """Replace the whole table ``target``: a Parquet folder path, or a catalog
     table name.  ``files`` fixes the number of output files; by default every
-    task of the last stage writes its own."""
+    task of the last stage writes its own.  ``legacy`` writes the legacy
+    Parquet layout (see ``legacy_parquet``)."""
     writer = _writer(df, files).mode("overwrite")
-    if is_path(target):
-        writer.parquet(target)
-    else:
-        writer.saveAsTable(target)
+    with legacy_parquet(df.sparkSession) if legacy else nullcontext():
+        if is_path(target):
+            writer.parquet(target)
+        else:
+            writer.saveAsTable(target)
     return target
 
 
@@ -89,8 +93,19 @@ def latest_published(spark: SparkSession, path: str, keys: list[str], as_of: dt.
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def legacy_parquet(spark: SparkSession) -> None:
-    """Write Parquet in the legacy layout with corrected INT96 dates, for
-    readers that expect it."""
+@contextmanager
+def legacy_parquet(spark: SparkSession):
+    """Within the block, write Parquet in the legacy layout with corrected
+    INT96 dates, for older readers; the session's own settings come back
+    afterwards."""
+    before = {k: spark.conf.get(k, None) for k in LEGACY_PARQUET}
     for k, v in LEGACY_PARQUET.items():
         spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

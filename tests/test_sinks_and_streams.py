@@ -157,3 +157,13 @@ def test_inputs_from_catalog(spark, tmp_path):
     from_files = Inputs.from_parquet(spark, f"{data_dir()}/sf0.001")
     assert_frames_close(stock.stock_ema(cf.bars_as_stored(inp.stock_prices)),
                         stock.stock_ema(cf.bars_as_stored(from_files.stock_prices)))
+
+
+def test_legacy_parquet_write_restores_settings(spark, tmp_path):
+    from equitylens.sources.sinks import overwrite_table
+    key = "spark.sql.parquet.writeLegacyFormat"
+    before = spark.conf.get(key)
+    rows = spark.createDataFrame([("AAA", 1.0)], "ticker string, v double")
+    overwrite_table(rows, str(tmp_path / "legacy"), legacy=True)
+    assert spark.conf.get(key) == before
+    assert spark.read.parquet(str(tmp_path / "legacy")).count() == 1
