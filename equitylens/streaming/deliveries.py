@@ -20,6 +20,12 @@ replayed micro-batch changes nothing.
   de-duplicated per (ticker, tradingdate, exchange) in the state store, and
   appended through the exactly-once file sink.
 
+The state holds one entry per (ticker, tradingdate) or quote key, as many as
+the table has rows, because a delivery may arrive for any past day and no
+watermark can drop keys.  Large deployments should set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
+which keeps that state on local disk instead of the executor heap.
+
 On plain Parquet a partition rewrite is not atomic; a transactional table
 format would make each merge a single commit (the merge logic is the same).
 """
