@@ -48,10 +48,11 @@ def _close(x, y, rel: float) -> bool:
 
 
 def _records(df: pd.DataFrame) -> list[tuple]:
+    floats = [df[c].dtype.kind == "f" for c in df.columns]
     clean = df.astype(object).where(df.notna(), None)
-    recs = [tuple(float(v) if isinstance(v, (float, int)) and not isinstance(v, bool)
-                  and df.dtypes.iloc[i].kind == "f" else v for i, v in enumerate(rec))
-            for rec in clean.itertuples(index=False)]
+    recs = [tuple(float(v) if is_float and v is not None else v
+                  for v, is_float in zip(rec, floats))
+            for rec in clean.itertuples(index=False, name=None)]
     return sorted(recs, key=lambda r: tuple(_cell(v, 6) for v in r))
 
 
