@@ -300,6 +300,16 @@ def stock_overview(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DAT
                                 fundamentals.balance_growth(inp.balance_sheets), as_of)
 
 
+def point_in_time_overview(spark: SparkSession, root: str,
+                           as_of: dt.date = BUSINESS_DATE) -> DataFrame:
+    """The stock overview as it could have been computed on ``as_of``: balance
+    growth from quarters that ended by then (prices and ratios are already
+    cut at the date), for honest reruns of past dates."""
+    inp = _inputs(spark, root)
+    return stock.stock_overview(_bars(inp), inp.daily_ratios, inp.organizations,
+                                fundamentals.balance_growth(inp.balance_sheets, as_of), as_of)
+
+
 def chaikin_money_flow(spark: SparkSession, root: str,
                        as_of: dt.date = BUSINESS_DATE) -> DataFrame:
     return rating.chaikin_money_flow(_feeds(_inputs(spark, root)), as_of)

@@ -105,3 +105,14 @@ def test_distributed_ranks_equal_window_ranks(spark, sf001):
     fast = ascending_ranks(inputs, ["ticker"], values)
     spread = ascending_ranks(inputs, ["ticker"], values, single_task_rows=0, buckets=8)
     assert_frames_close(spread.select(*fast.columns), fast, rel=0)
+
+
+def test_point_in_time_overview_cuts_only_balance_growth(spark, sf001):
+    from equitylens.operators import fundamentals
+    plain = jobs.stock_overview(spark, sf001)
+    pit = jobs.point_in_time_overview(spark, sf001)
+    growth = ["total_assets_growth", "paid_in_capital_growth"]
+    assert_frames_close(pit.drop(*growth), plain.drop(*growth), rel=0)
+    cut = fundamentals.balance_growth(Inputs.from_parquet(spark, sf001).balance_sheets, D)
+    expected = pit.select("ticker").join(cut.select("ticker", *growth), "ticker", "left")
+    assert_frames_close(pit.select("ticker", *growth), expected, rel=0)
