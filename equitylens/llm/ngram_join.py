@@ -13,9 +13,9 @@ from equitylens.llm.signature_tree import linked
 from equitylens.llm.storage import stored
 from equitylens.llm.words import mixed, shingles, words
 
-#: Shingles of many documents that are ranked last, at most.  This changes how
-#: much is compared, never the result.
-COMMON = 100_000
+#: Shingles of more than FEW documents come last, the COMMON most frequent ones at
+#: most.  This changes how much is compared, never the result.
+FEW, COMMON = 8, 200_000
 #: Most sets of a group that meet in one task, twice; sets in one bundle of groups, on average.
 BLOCK, BUNDLE = 512, 1000
 
@@ -26,6 +26,11 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(tokens[a:b]) for a, b in zip(begin.tolist(), begin[1:].tolist())]
 
 
+def _head(size: int, percent: int) -> int:
+    """How many first shingles of a set can't all be missing from a similar set."""
+    return size + percent * size // -100 + 1 if size else 0
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -42,8 +47,9 @@ def near_duplicates(
 
     1. Equal sets are linked at once; one of each goes on.
     2. In any common order of shingles, two similar sets share one among the
-       first of each.  Shingles that many texts have come last in the order, so
-       that shared passages bring few texts together.
+       first of each.  Long shingles come first, as few texts share them by
+       chance, and those that many texts have come last, so that shared passages
+       bring few texts together.
     3. Sets that share such a shingle form a group, and a signature tree finds
        the links within it.  Groups with the same members are one.  A large group
        is cut into blocks that meet pairwise.
@@ -56,17 +62,16 @@ def near_duplicates(
         sets = shingle_sets(part["text"], size)
         sums = [int(_signed(x.sum(keepdims=True, dtype=np.uint64))[0]) for x in sets]
         scrambled = [int(_signed(mixed(x).sum(keepdims=True, dtype=np.uint64))[0]) for x in sets]
-        every, held = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
-        common = [_signed(every[held > 1])] + [None] * (len(sets) - 1)
-        return [[len(x) for x in sets], sums, scrambled, common]
+        early = [_signed(x[: 2 * _head(len(x), percent)]) for x in sets]
+        return [[len(x) for x in sets], sums, scrambled, early]
 
-    ddl = "n_shingles long, a long, b long, common array<long>"
+    ddl = "n_shingles long, a long, b long, early array<long>"
     described = stored(with_text_columns(rows, "text", ddl, describe), "shingle-sets")
-    seen = described.select(F.explode("common").alias("token")).groupBy("token").count()
-    top = seen.where("count > 1").orderBy(F.desc("count"), "token").limit(COMMON).select("token").toArrow()
+    seen = described.select(F.explode("early").alias("token")).groupBy("token").count()
+    top = seen.where(F.col("count") > FEW).orderBy(F.desc("count"), "token").limit(COMMON).select("token").toArrow()
     common = np.sort(top["token"].to_numpy().astype(np.int64).view(np.uint64))
 
-    full = described.where("n_shingles > 0 and id is not null").drop("common")
+    full = described.where("n_shingles > 0 and id is not null").drop("early")
     same = stored(full.groupBy("n_shingles", "a", "b").agg(F.min("id").alias("first")), "distinct-sets")
     copies = full.join(same, ["n_shingles", "a", "b"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
 
@@ -74,8 +79,7 @@ def near_duplicates(
         found, sums = [], []
         for tokens in shingle_sets(part["text"], size):
             late = np.isin(tokens, common, assume_unique=True)
-            n = len(tokens) + percent * len(tokens) // -100 + 1 if len(tokens) else 0
-            found.append(_signed(np.concatenate([tokens[~late], tokens[late]])[:n]))
+            found.append(_signed(np.concatenate([tokens[~late], tokens[late]])[: _head(len(tokens), percent)]))
             sums.append(int(_signed(tokens.sum(keepdims=True, dtype=np.uint64))[0]))
         return [found, sums]
 

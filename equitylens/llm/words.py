@@ -80,14 +80,20 @@ def words(column: pa.Array, separators: np.ndarray = SPACES, fold: bool = True)
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``size`` words, and where each row begins in
-    them; a row with fewer words has its whole sequence as one."""
-    counts = found.counts
+    them; a row with fewer words has its whole sequence as one.
+
+    The first six bits fall with the number of letters, so that in sorted order
+    long runs, which are rarely shared by chance, come first.
+    """
+    counts, n = found.counts, len(found.hash)
     ends = np.cumsum(counts)
-    hashes = np.append(found.hash, np.zeros(size, np.uint64))
-    total = np.zeros(len(found.hash), np.uint64)
-    left = np.repeat(ends, counts) - np.arange(len(found.hash))
+    left = np.repeat(ends, counts) - np.arange(n)
+    hashes, lengths = np.append(found.hash, np.zeros(size, np.uint64)), np.append(found.length, np.zeros(size, np.int64))
+    total, letters = np.zeros(n, np.uint64), np.zeros(n, np.int64)
     for k in range(size):
-        total = np.where(left > k, mixed(total + hashes[k : k + len(total)] + np.uint64(k + 1)), total)
-    n = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
-    keep = np.arange(len(total)) - np.repeat(ends - counts, counts) < np.repeat(n, counts)
-    return total[keep], np.append(0, np.cumsum(n))
+        total = np.where(left > k, mixed(total + hashes[k : k + n] + np.uint64(k + 1)), total)
+        letters += np.where(left > k, lengths[k : k + n], 0)
+    rarity = (63 - np.minimum(letters, 63)).astype(np.uint64) << np.uint64(58)
+    runs = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    keep = np.arange(n) - np.repeat(ends - counts, counts) < np.repeat(runs, counts)
+    return (rarity | total >> np.uint64(6))[keep], np.append(0, np.cumsum(runs))
