@@ -11,12 +11,12 @@ from equitylens.llm.batches import with_text_columns
 from equitylens.llm.components import components
 from equitylens.llm.signature_tree import linked
 from equitylens.llm.storage import stored
-from equitylens.llm.words import mixed, shingles, words
+from equitylens.llm.words import mixed, shingles, slices, words
 
 #: Shingles of more than FEW documents come last, the COMMON most frequent ones at
 #: most.  This changes how much is compared, never the result.
 FEW, COMMON = 8, 200_000
-#: Most sets of a group that meet in one task, twice; sets in one bundle of groups, on average.
+#: Most texts of a group that meet in one task, twice; texts in one bundle of groups, on average.
 BLOCK, BUNDLE = 512, 1000
 
 
@@ -50,9 +50,9 @@ def near_duplicates(
        first of each.  Long shingles come first, as few texts share them by
        chance, and those that many texts have come last, so that shared passages
        bring few texts together.
-    3. Sets that share such a shingle form a group, and a signature tree finds
-       the links within it.  Groups with the same members are one.  A large group
-       is cut into blocks that meet pairwise.
+    3. Texts that share such a shingle form a group, and a signature tree finds
+       the links within it.  Groups with the same first member are one.  A large
+       group is cut into blocks that meet pairwise.
 
     A text without words, or null, is linked with nothing, nor is a null key.
     """
@@ -87,44 +87,39 @@ def near_duplicates(
     firsts = same.select(F.col("first").alias("id"), "a")
     entries = heads.join(firsts, ["id", "a"]).select("id", "a", F.explode("head").alias("token"))
     entries = stored(entries.dropDuplicates(["id", "a", "token"]), "heads")
-    member = F.xxhash64("id", "a")
-    groups = (
-        entries.groupBy("token").agg(F.count("*").alias("held"), F.bit_xor(member).alias("members"))
-        .where("held > 1").groupBy("held", "members").agg(F.min("token").alias("token"))
-    )
-    memberships = stored(entries.join(groups.select("token", "held"), "token"), "groups")
-    total = memberships.count()
-
-    def compared(part: pa.RecordBatch) -> list:
-        return [[_signed(x) for x in shingle_sets(part["text"], size)]]
+    # A group goes by its first member, so that groups with much the same members become one.
+    leaders = entries.groupBy("token").agg(F.count("*").alias("held"), F.min("id").alias("leader")).where("held > 1")
+    members = stored(entries.join(leaders.select("token", "leader"), "token").select("leader", "id").distinct(), "groups")
+    held = members.groupBy("leader").agg(F.count("*").alias("held"))
 
-    # Which blocks of its group a set goes to: its own with each other one.
+    # Which blocks of its group a text goes to: its own with each other one.
     parts = F.ceil(F.col("held") / BLOCK)
-    own = F.pmod(member, parts)
+    own = F.pmod(F.xxhash64("id"), parts)
     meets = F.transform(
-        F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: F.xxhash64("token", F.least(x, own), F.greatest(x, own))
+        F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: F.xxhash64("leader", F.least(x, own), F.greatest(x, own))
     )
-    wanted = memberships.withColumn("block", F.explode(meets)).groupBy("id", "a").agg(F.collect_list("block").alias("blocks"))
-    texts = rows.where("id is not null").join(wanted.select("id", "blocks"), "id")
-    sets = with_text_columns(texts, "text", "tokens array<long>", compared)
-    bundles = max(total // BUNDLE, 1)
-    spread = sets.select("id", "tokens", F.explode("blocks").alias("block")).withColumn("bundle", F.pmod("block", F.lit(bundles)))
+    wanted = members.join(held, "leader").withColumn("block", F.explode(meets)).groupBy("id").agg(F.collect_list("block").alias("blocks"))
+    bundles = max(members.count() // BUNDLE, 1)
+    # Texts travel, not their sets: these are larger, and quickly made again.
+    texts = rows.join(wanted, "id").select("id", "text", F.explode("blocks").alias("block"))
 
     def search(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by("block").combine_chunks()
+        bundle = bundle.sort_by("block")
         ids, block = bundle["id"].to_numpy(), bundle["block"].to_numpy()
-        column = bundle["tokens"].combine_chunks()
-        column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
-        tokens, begin = column.values.to_numpy().view(np.uint64), column.offsets.to_numpy()
         cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist() + [len(ids)]
         links = []
         for a, b in zip(cuts, cuts[1:]):
-            own = [tokens[begin[k] : begin[k + 1]] for k in range(a, b)]
-            links += [(ids[a + x], ids[a + y]) for x, y in linked(own, percent)] if b - a > 1 else []
+            sets = []
+            for batch in bundle.slice(a, b - a).select(["text"]).to_batches():
+                for part in slices(batch, "text"):
+                    sets += shingle_sets(part["text"], size)
+            places = [k for k, x in enumerate(sets) if len(x)]
+            found = linked([sets[k] for k in places], percent) if len(places) > 1 else []
+            links += [(ids[a + places[x]], ids[a + places[y]]) for x, y in found]
         pairs = np.array(links, np.int64).reshape(-1, 2)
         return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
 
-    found = spread.groupBy("bundle").applyInArrow(search, "a long, b long")
+    found = texts.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle")).applyInArrow(search, "a long, b long")
     merged = components(copies.union(found)).withColumnRenamed("node", "id")
     return described.join(merged, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")

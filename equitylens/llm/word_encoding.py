@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
@@ -23,7 +24,17 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
-_PIECES = "block string, part int, words array<string>, numbers array<int>, keys array<long>, ends array<int>, sequence array<int>"
+_PIECES = "block string, part int, words binary, lengths binary, keys array<long>, ends array<int>, parts binary, sequence binary"
+
+
+def squeezed(values: np.ndarray) -> bytes:
+    """Small whole numbers below 2^32, compressed byte place by byte place."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def ranks(file: str) -> dict[bytes, int]:
@@ -61,16 +72,23 @@ class _Block:
         self.size += len(utf8(texts)[0])
 
     def rows(self, parts: int) -> Iterator[tuple]:
-        name = uuid.uuid4().hex
-        hashes = np.fromiter(self.known, np.uint64, len(self.known))
+        """A row for each part of the list of pre-tokens, and one for the documents.
+
+        Frequent pre-tokens get small numbers.  A part lists its own in the order
+        of their numbers; ``parts`` tells which part each number belongs to.
+        """
+        name, sequence = uuid.uuid4().hex, np.concatenate(self.sequences)
+        order = np.argsort(-np.bincount(sequence, minlength=len(self.words)), kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        hashes = np.fromiter(self.known, np.uint64, len(self.known))[order]
         part = ((hashes >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        ends = np.searchsorted(part[order], np.arange(parts), "right").tolist()
-        for k, (a, b) in enumerate(zip([0, *ends], ends)):
-            if b > a:
-                yield name, k, [self.words[x] for x in order[a:b]], order[a:b].astype(np.int32), None, None, None
+        for k in np.unique(part).tolist():
+            words = [self.words[x] for x in order[part == k]]
+            lengths = squeezed(np.array([len(x) for x in words]))
+            yield name, k, zstandard.compress("".join(words).encode()), lengths, None, None, None, None
         ends = np.cumsum(np.concatenate(self.lengths)).astype(np.int32)
-        yield name, None, None, None, self.keys, ends, np.concatenate(self.sequences)
+        yield name, None, None, None, self.keys, ends, squeezed(part), squeezed(number[sequence])
 
 
 def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -84,7 +102,7 @@ def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str
     counts once a block, so no task gets more than its share.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    types = [pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
+    types = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
     names = [x.split()[0] for x in _PIECES.split(", ")]
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -108,36 +126,40 @@ def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks(rank_file), special_tokens={})
         known: dict[str, list[int]] = {}
         for lists in batches:
-            made = []
-            for words in lists["words"].to_pylist():
+            counts, ids = [], []
+            for text, lengths in zip(lists["words"], lists["lengths"]):
+                text, ends = zstandard.decompress(text.as_py()).decode(), np.cumsum(restored(lengths.as_py())).tolist()
+                words = [text[a:b] for a, b in zip([0, *ends], ends)]
                 own = [known.get(x) or known.setdefault(x, encoding.encode_ordinary(x)) for x in words]
-                made.append((np.array([len(x) for x in own], np.int32), np.array([y for x in own for y in x], np.int32)))
-            counts, ids = zip(*made)
-            yield pa.RecordBatch.from_arrays(
-                [lists["block"], lists["numbers"], pa.array(counts, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.int32()))],
-                names=["block", "numbers", "counts", "ids"],
-            )
-
-    lists = pieces.where("part is not null").select("part", "block", "words", "numbers").repartition(parts, "part")
-    words = lists.select("block", "words", "numbers").mapInArrow(encode, "block string, numbers array<int>, counts array<int>, ids array<int>")
-
-    def together(sequences: pa.Table, words: pa.Table) -> pa.Table:
-        numbers, counts, ids = (
-            np.concatenate([x.as_py() for x in words[name]]) if len(words) else np.zeros(0, np.int64) for name in ("numbers", "counts", "ids")
-        )
-        order = np.argsort(numbers, kind="stable")
-        begin, count = (np.cumsum(counts) - counts)[order].astype(np.int64), counts[order].astype(np.int64)
-        keys, ends = sequences["keys"][0].as_py(), np.array(sequences["ends"][0].as_py())
-        sequence = sequences["sequence"][0].values.to_numpy()
-        found = []
+                counts.append(squeezed(np.array([len(x) for x in own])))
+                ids.append(squeezed(np.array([y for x in own for y in x])))
+            yield pa.RecordBatch.from_arrays([lists["block"], lists["part"], pa.array(counts), pa.array(ids)], names=["block", "part", "counts", "ids"])
+
+    lists = pieces.where("part is not null").select("part", "block", "words", "lengths").repartition(parts, "part")
+    words = lists.mapInArrow(encode, "block string, part int, counts binary, ids binary")
+
+    def together(documents: pa.Table, words: pa.Table) -> pa.Table:
+        if not len(words):
+            keys = documents["keys"][0].as_py()
+            return pa.table([pa.array(keys, pa.int64()), pa.array([b""] * len(keys))], names=["key", "ids"])
+        part = restored(documents["parts"][0].as_py())
+        count, begin, every, size = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64), [], 0
+        for k, counts, ids in zip(words["part"].to_pylist(), words["counts"], words["ids"]):
+            own = np.flatnonzero(part == k)
+            count[own] = counts = restored(counts.as_py())
+            begin[own] = size + np.cumsum(counts) - counts
+            every.append(restored(ids.as_py()).astype("<u4"))
+            size += len(every[-1])
+        every, sequence = np.concatenate(every), restored(documents["sequence"][0].as_py())
+        keys, ends, found = documents["keys"][0].as_py(), documents["ends"][0].as_py(), []
         for a, b in zip([0, *ends], ends):
             own = sequence[a:b]
             n = count[own]
             place = np.arange(n.sum()) + np.repeat(begin[own] - np.cumsum(n) + n, n)
-            found.append(ids[place].astype("<u4").tobytes())
+            found.append(every[place].tobytes())
         return pa.table([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], names=["key", "ids"])
 
-    blocks = pieces.where("part is null").select("block", "keys", "ends", "sequence")
+    blocks = pieces.where("part is null").select("block", "keys", "ends", "parts", "sequence")
     made = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(together, "key long, ids binary")
     return made.withColumnRenamed("key", key)
 
