@@ -31,6 +31,11 @@ def _head(size: int, percent: int) -> int:
     return size + percent * size // -100 + 1 if size else 0
 
 
+def _extra(size: int, percent: int) -> int:
+    """With so many more first shingles, similar sets share one more than that (of the smaller set's)."""
+    return _head(size, percent) // 2
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
@@ -50,6 +55,7 @@ def near_duplicates(
        first of each.  Long shingles come first, as few texts share them by
        chance, and those that many texts have come last, so that shared passages
        bring few texts together.
+       A somewhat longer start shares several, which leaves out most others.
     3. Texts that share such a shingle form a group, and a signature tree finds
        the links within it.  Groups with the same first member are one.  A large
        group is cut into blocks that meet pairwise.
@@ -76,20 +82,29 @@ def near_duplicates(
     copies = full.join(same, ["n_shingles", "a", "b"]).select(F.col("id").alias("a"), F.col("first").alias("b"))
 
     def head(part: pa.RecordBatch) -> list:
-        found, sums = [], []
+        found, sums, least = [], [], []
         for tokens in shingle_sets(part["text"], size):
             late = np.isin(tokens, common, assume_unique=True)
-            found.append(_signed(np.concatenate([tokens[~late], tokens[late]])[: _head(len(tokens), percent)]))
+            found.append(_signed(np.concatenate([tokens[~late], tokens[late]])[: _head(len(tokens), percent) + _extra(len(tokens), percent)]))
+            least.append(_extra(-(len(tokens) * percent // -100), percent) + 1)
             sums.append(int(_signed(tokens.sum(keepdims=True, dtype=np.uint64))[0]))
-        return [found, sums]
+        return [found, sums, least]
 
-    heads = with_text_columns(rows, "text", "head array<long>, a long", head)
+    heads = with_text_columns(rows, "text", "head array<long>, a long, least int", head)
     firsts = same.select(F.col("first").alias("id"), "a")
-    entries = heads.join(firsts, ["id", "a"]).select("id", "a", F.explode("head").alias("token"))
-    entries = stored(entries.dropDuplicates(["id", "a", "token"]), "heads")
+    entries = heads.join(firsts, ["id", "a"]).select("id", "least", F.explode("head").alias("token"))
+    entries = stored(entries, "heads")
+
+    def shared(rows: DataFrame) -> DataFrame:
+        """Rows whose shingle others have too, with the ``leader``, the first of all that have it."""
+        leaders = rows.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+        return rows.join(leaders.select("token", "leader"), "token")
+
+    # A text that shares fewer shingles with all others than it would with one similar text drops out.
+    near = stored(shared(entries), "shared")
+    likely = near.groupBy("id", "least").agg(F.count_distinct("token").alias("n")).where("n >= least").select("id")
     # A group goes by its first member, so that groups with much the same members become one.
-    leaders = entries.groupBy("token").agg(F.count("*").alias("held"), F.min("id").alias("leader")).where("held > 1")
-    members = stored(entries.join(leaders.select("token", "leader"), "token").select("leader", "id").distinct(), "groups")
+    members = stored(shared(near.drop("leader").join(likely, "id")).select("leader", "id").distinct(), "groups")
     held = members.groupBy("leader").agg(F.count("*").alias("held"))
 
     # Which blocks of its group a text goes to: its own with each other one.

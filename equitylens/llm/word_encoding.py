@@ -173,7 +173,7 @@ def decoded(encoded: DataFrame, rank_file: str, ids: str = "ids") -> DataFrame:
         table[rank] = token
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (x.slice(k, 500) for x in batches for k in range(0, x.num_rows, 500)):
             made = [b"".join([table[k] for k in np.frombuffer(x.as_py(), "<u4").tolist()]) for x in batch[ids]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.binary())], names=[*batch.schema.names, "bytes"])
 
