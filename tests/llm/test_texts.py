@@ -6,12 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from equitylens.llm import fingerprints, jobs, licences, lines, near_vectors, ngram_join, packing, quality, records, sharding
+from equitylens.llm import fingerprints, jobs, licences, lines, near_vectors, ngram_join, packing, quality, records, sharding, word_encoding
 from equitylens.llm.patterns import cutting_patterns
+from equitylens.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, rank int, bucket string, id long"
 
@@ -165,3 +167,16 @@ def test_quality_on_held_out_texts(spark, sf001, documents, empty):
 
 def test_pipeline_over_odd_rows(spark, odd):
     assert set(corpus_pipeline.run(spark, odd).columns) >= {"doc_id", "sequence_id", "offset"}
+
+
+def test_word_encoding_round_trip(documents, empty, rows):
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as file:
+        ranks = file.read()
+    library = tiktoken.Encoding("plain", pat_str=word_encoding.PATTERN, mergeable_ranks=word_encoding.ranks(ranks), special_tokens={})
+    texts = {k: x or "" for k, x, *_ in rows if k is not None}
+    found = word_encoding.decoded(word_encoding.encoded(documents, ranks), ranks).toPandas()
+    assert len(found) == len(rows)
+    for row in found.dropna(subset="doc_id").itertuples():
+        assert bytes(row.bytes).decode() == texts[row.doc_id]
+        assert np.frombuffer(bytes(row.ids), "<u4").tolist() == library.encode_ordinary(texts[row.doc_id])
+    assert word_encoding.encoded(empty, ranks).count() == 0
