@@ -74,9 +74,10 @@ def growth_points(g: str) -> Column:
 def band_points(x: str, mean: str, sd: str) -> Column:
     """Where ``x`` sits in a distribution: 4 at or below mean - 2 sd, 3 at or
     below mean - sd, 2 at or below the mean, 1 at or below mean + sd, else 0.
-    A NULL value or deviation scores 0.  Arguments are SQL expressions."""
+    A NULL value or deviation scores 0, a constant series 4: its computed mean can
+    be off by a rounding error.  Arguments are SQL expressions."""
     return F.expr(
-        f"CASE WHEN {x} IS NULL OR {sd} IS NULL THEN 0 "
+        f"CASE WHEN {x} IS NULL OR {sd} IS NULL THEN 0 WHEN {sd} = 0 THEN 4 "
         f"WHEN {x} <= {mean} - 2 * {sd} THEN 4 WHEN {x} <= {mean} - {sd} THEN 3 "
         f"WHEN {x} <= {mean} THEN 2 WHEN {x} <= {mean} + {sd} THEN 1 ELSE 0 END")
 

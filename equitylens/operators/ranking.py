@@ -3,12 +3,10 @@
 ``rank(x)`` here is ``1 + number of rows of the group with a strictly smaller
 x``, NULL smaller than every number and NULLs tied with each other: SQL's
 ``RANK() OVER (ORDER BY x ASC NULLS FIRST)``.  An unpartitioned window computes
-that in one task, which is fine for a group of checked, bounded size and
-nothing else.
+that in one task.
 
-Exact ranks (``ascending_ranks``) first materialise the input and count its
-largest group.  Up to ``SINGLE_TASK_ROWS`` rows they use that window; beyond,
-they spread the work over the cluster:
+Exact ranks (``ascending_ranks``) materialise the input and spread the work
+over the cluster, in the same way at every size:
 
 1. Stack the ranked columns into (metric, value) rows.
 2. Count rows per distinct value (hash aggregate, combined map-side): a value
@@ -78,36 +76,9 @@ def _unstack(long: DataFrame, ids: Sequence[str], groups: Sequence[str],
     )
 
 
-# Largest group ranked by a plain window in one task; larger groups take the
-# distributed path.  A task sorts a million (value, row) pairs in about a second.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def largest_group(df: DataFrame, groups: Sequence[str]) -> int:
-    """Rows in the largest group of ``df`` (one small aggregate)."""
-    if not groups:
-        return df.count()
-    top = df.groupBy(*groups).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def window_ranks(df: DataFrame, values: Sequence[str], groups: Sequence[str] = (),
-                 suffix: str = "_rank", size_col: str = "group_size") -> DataFrame:
-    """The same ranks with one window per value: each group is sorted by one
-    task, so use only on groups of checked, bounded size."""
-    part = Window.partitionBy(*groups)
-    return df.select(
-        "*",
-        *[F.rank().over(part.orderBy(F.col(v).asc_nulls_first())).cast("long")
-          .alias(f"{v}{suffix}") for v in values],
-        F.count(F.lit(1)).over(part).alias(size_col),
-    )
-
-
 def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
                     groups: Sequence[str] = (), buckets: int = 256,
                     suffix: str = "_rank", size_col: str = "group_size",
-                    single_task_rows: int = SINGLE_TASK_ROWS,
                     materialize: bool = True) -> DataFrame:
     """Exact ascending ranks of ``values`` within ``groups``.
 
@@ -115,14 +86,9 @@ def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
     (LONG) and ``size_col``, the number of rows of the row's group.
     ``ids + groups`` must identify the rows of ``df``.  The input is
     materialised once (``checkpointed``) because it is read more than once.
-    When no group exceeds ``single_task_rows`` rows (checked on the
-    materialised input) the ranks come from plain windows; otherwise from the
-    distributed bucketed plan described in the module docstring.
     ``materialize=False`` is for inputs the caller has already materialised.
     """
     base = checkpointed(df) if materialize else df
-    if largest_group(base, groups) <= single_task_rows:
-        return window_ranks(base, values, groups, suffix, size_col)
     gkeys = [*groups, _METRIC]
     long = _stack(base, ids, groups, values)
     counts = long.groupBy(*gkeys, _VALUE).agg(F.count(F.lit(1)).alias("_n"))
@@ -131,7 +97,7 @@ def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
     splits = (counts.where(F.col(_VALUE).isNotNull()).groupBy(*gkeys)
               .agg(F.percentile_approx(_VALUE, probs, 10000).alias("_splits")))
     # One row per (group, metric): bounded by the number of groups asked for.
-    bucketed = counts.join(F.broadcast(splits), gkeys, "left").select(
+    bucketed = counts.join(splits, gkeys, "left").select(
         *gkeys, _VALUE, "_n",
         F.when(F.col(_VALUE).isNull(), F.lit(-1))
         .otherwise(_count_below(F.col("_splits"), F.col(_VALUE), buckets - 1))
@@ -150,7 +116,7 @@ def ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[str],
 
     within = Window.partitionBy(*gkeys, "_bucket").orderBy(_VALUE).rowsBetween(
         Window.unboundedPreceding, -1)
-    ranked = bucketed.join(F.broadcast(offsets), [*gkeys, "_bucket"]).select(
+    ranked = bucketed.join(offsets, [*gkeys, "_bucket"]).select(
         *gkeys, _VALUE, "_size",
         (F.lit(1) + F.col("_below") + F.coalesce(F.sum("_n").over(within), F.lit(0)))
         .cast("long").alias("_rank"),
@@ -190,7 +156,7 @@ def approx_ascending_ranks(df: DataFrame, ids: Sequence[str], values: Sequence[s
     below = _count_below(F.col("_q"), F.col(_VALUE), quantiles - 1)
     estimate = F.lit(1.0) + nulls + below / F.lit(float(quantiles)) * F.col("_nonnull")
     bounded = F.least(F.greatest(estimate, F.lit(1.0) + nulls), F.col("_size").cast("double"))
-    ranked = long.join(F.broadcast(sketch), gkeys).select(
+    ranked = long.join(sketch, gkeys).select(
         *ids, *groups, _METRIC, "_size",
         F.when(F.col(_VALUE).isNull(), F.lit(1.0)).otherwise(bounded).alias("_rank"),
     )

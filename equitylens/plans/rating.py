@@ -136,7 +136,7 @@ def rating_from_snapshot(snapshot: DataFrame, flows: DataFrame, growth: DataFram
                 & F.coalesce(F.col("_valued"), F.lit(False)))
     staged = scored.drop("universe").withColumn("_rated", eligible)
     ranked = ascending_ranks(staged, ["ticker"], ["growth"], groups=["_rated"], suffix="_pos",
-                             size_col="_rows", materialize=False)
+                             size_col="_rows")
     rated = ranked.where(F.col("_rated")).withColumnRenamed("_quoted_n", "universe")
     return _composite_columns(rated, as_of, today)
 

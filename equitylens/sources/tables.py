@@ -43,8 +43,14 @@ def read_schema(name: str) -> T.StructType:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one raw table ``<root>/<name>.parquet`` into its declared schema."""
-    raw = spark.read.schema(read_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Scan one raw table ``<root>/<name>.parquet`` into its declared schema.
+
+    A declared column that the files lack is an error.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    stored = set(spark.read.parquet(path).columns)
+    schema = T.StructType([x for x in read_schema(name).fields if x.name in stored])
+    raw = spark.read.schema(schema).parquet(path)
     return conform(raw, RAW_TABLES[name], ALIASES.get(name))
 
 

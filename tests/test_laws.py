@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from equitylens import jobs
@@ -95,16 +96,36 @@ def test_market_ranks_use_every_priced_ticker(spark, sf001):
     assert scores.count() == n and {r["universe"] for r in scores.collect()} == {n}
 
 
-def test_distributed_ranks_equal_window_ranks(spark, sf001):
+def test_ranks_equal_plain_windows(spark):
+    """Groups, ties, NULLs and one value on a third of the rows."""
     from equitylens.operators.ranking import ascending_ranks
-    from equitylens.plans.stock import MARKET_SCORES
-    inp = Inputs.from_parquet(spark, sf001)
-    snap = stock.with_signals(stock_snapshot(cf.bars_as_stored(inp.stock_prices), D))
-    inputs = stock.market_rank_inputs(snap, jobs.latest_stock_ratios(spark, sf001))
-    values = [v for v, _, _ in MARKET_SCORES]
-    fast = ascending_ranks(inputs, ["ticker"], values)
-    spread = ascending_ranks(inputs, ["ticker"], values, single_task_rows=0, buckets=8)
-    assert_frames_close(spread.select(*fast.columns), fast, rel=0)
+    rows = spark.range(3000).select(
+        F.col("id"), (F.col("id") % 3 == 0).alias("part"),
+        F.when(F.col("id") % 3 == 1, F.lit(-999.0)).when(F.col("id") % 50 == 0, F.lit(None))
+        .otherwise((F.xxhash64("id") % 400).cast("double")).alias("x"),
+        (F.xxhash64("id", F.lit(1)) / 7).alias("y"))
+    found = ascending_ranks(rows, ["id"], ["x", "y"], groups=["part"], buckets=8)
+    part = Window.partitionBy("part")
+    expected = rows.select("*", *[
+        F.rank().over(part.orderBy(F.col(v).asc_nulls_first())).cast("long").alias(f"{v}_rank")
+        for v in "xy"], F.count("*").over(part).alias("group_size"))
+    assert_frames_close(found.select(*expected.columns), expected, rel=0)
+
+
+def test_constant_series_scores_four(spark):
+    from equitylens.functions.columns import band_points
+    rows = spark.range(400).select(F.explode(F.array(*map(F.lit, (1.07, 1.14, 1.21)))).alias("x"))
+    stats = rows.groupBy("x").agg(F.avg("x").alias("mean"), F.stddev("x").alias("sd"))
+    assert [r[0] for r in stats.select(band_points("x", "mean", "sd")).collect()] == [4, 4, 4]
+    one = rows.limit(1).agg(F.max("x").alias("x"), F.avg("x").alias("mean"), F.stddev("x").alias("sd"))
+    assert one.select(band_points("x", "mean", "sd")).first()[0] == 0
+
+
+def test_missing_column_is_an_error(spark, sf001, tmp_path):
+    bars = spark.read.parquet(f"{sf001}/stock_prices.parquet").limit(5)
+    bars.drop("closeprice").write.parquet(str(tmp_path / "stock_prices.parquet"))
+    with pytest.raises(ValueError, match="closeprice"):
+        Inputs.from_parquet(spark, str(tmp_path)).table("stock_prices")
 
 
 def test_point_in_time_overview_cuts_only_balance_growth(spark, sf001):

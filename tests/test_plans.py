@@ -43,7 +43,7 @@ def test_indicator_history_plan(spark, sf001):
 def test_distributed_rank_plan_has_no_single_partition_exchange(spark, sf001):
     bars = cf.bars_as_stored(Inputs.from_parquet(spark, sf001).stock_prices)
     snap = stock.with_signals(stock_snapshot(bars, D)).select("ticker", "uptrend")
-    plan = physical(ascending_ranks(snap, ["ticker"], ["uptrend"], single_task_rows=0))
+    plan = physical(ascending_ranks(snap, ["ticker"], ["uptrend"]))
     assert "SinglePartition" not in plan.replace("BroadcastExchange", "")
     assert "EvalPython" not in plan
 

@@ -216,7 +216,7 @@ def test_value_score_single_row_and_constant_series(spark):
 
 
 def distributed_ranks(*args, **kwargs):
-    return ascending_ranks(*args, single_task_rows=0, buckets=4, **kwargs)
+    return ascending_ranks(*args, buckets=4, **kwargs)
 
 
 @pytest.mark.parametrize("ranker", [ascending_ranks, distributed_ranks, approx_ascending_ranks])
@@ -236,8 +236,7 @@ def test_rank_of_hot_value(spark):
     rows = [(f"T{i:04d}", 0.0 if i % 3 == 0 else float(i)) for i in range(600)]
     df = spark.createDataFrame(rows, "ticker string, x double")
     out = {r["ticker"]: r["x_pos"] for r in
-           ascending_ranks(df, ["ticker"], ["x"], suffix="_pos", buckets=16,
-                           single_task_rows=0).collect()}
+           ascending_ranks(df, ["ticker"], ["x"], suffix="_pos", buckets=16).collect()}
     values = dict(rows)
     for t, v in list(values.items())[:50]:
         assert out[t] == 1 + sum(1 for u in values.values() if u < v)
