@@ -416,28 +416,36 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
 
 # --- streams ----------------------------------------------------------------
 
-def price_bars_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the price deliveries of ``root`` into a bars table below the
-    shared checkpoint folder and return the table's usable bars."""
-    out = scratch_path(spark, "bars-stream")
-    streams.price_bars_upsert_stream(spark, root, f"{out}/bars", f"{out}/checkpoint",
-                                     glob="stock_prices.parquet")
+# Each keeps its table and its progress under ``out`` (default: a fresh folder
+# below the shared checkpoint folder).  Called again with the same ``out``, it
+# reads only the files that have arrived since.
+
+def _source(root: str, table: str) -> str:
+    return f"{root.rstrip('/')}/{table}.parquet"
+
+
+def price_bars_upsert_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the price deliveries of ``root`` into a bars table and return the
+    table's usable bars."""
+    out = _out(spark, out, "bars-stream")
+    streams.price_bars_upsert_stream(spark, _source(root, "stock_prices"), f"{out}/bars",
+                                     f"{out}/checkpoint")
     return streams.read_bars(spark, f"{out}/bars")
 
 
-def stock_indicator_stream(spark: SparkSession, root: str) -> DataFrame:
+def stock_indicator_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the price deliveries of ``root`` into an indicator table and
     return it."""
-    out = scratch_path(spark, "indicator-stream")
-    streams.stock_indicator_stream(spark, root, f"{out}/bars", f"{out}/indicators",
-                                   f"{out}/checkpoint", glob="stock_prices.parquet")
+    out = _out(spark, out, "indicator-stream")
+    streams.stock_indicator_stream(spark, _source(root, "stock_prices"), f"{out}/bars",
+                                   f"{out}/indicators", f"{out}/checkpoint")
     return streams.read_indicators(spark, f"{out}/indicators")
 
 
-def quote_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+def quote_feed_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream the three exchange feeds of ``root`` into the consolidated quote
     table and return it."""
-    out = scratch_path(spark, "quote-stream")
-    sources = {ex: (root, f"{t}.parquet") for ex, t in cf.FEED_TABLES.items()}
+    out = _out(spark, out, "quote-stream")
+    sources = {exchange: _source(root, table) for exchange, table in cf.FEED_TABLES.items()}
     streams.quote_feed_stream(spark, sources, f"{out}/quotes", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quotes").select(*streams.QUOTE_COLUMNS)

@@ -171,11 +171,13 @@ def exchange_quotes(feeds: dict[str, DataFrame], as_of: dt.date | None = None,
             df = df.where(F.col("tradingdate") <= F.lit(as_of))
         parts.append(
             df.select(
-                "ticker", "tradingdate", F.lit(exchange).alias("exchange"),
+                "ticker", "tradingdate",
                 F.col(o).alias("open"), F.col(h).alias("high"),
                 F.col(lo).alias("low"), F.col(c).alias("close"),
                 F.col("totalmatchvolume").alias("volume"),
             ).dropDuplicates(["ticker", "tradingdate"])
+            # Named last: a text value would turn the hash aggregate into a sort.
+            .select("ticker", "tradingdate", F.lit(exchange).alias("exchange"), *BAR_VALUES)
         )
     out = parts[0]
     for p in parts[1:]:

@@ -54,6 +54,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(raw, RAW_TABLES[name], ALIASES.get(name))
 
 
+def stream_table(spark: SparkSession, path: str, name: str,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Rows of the raw table ``name`` as a stream of the Parquet files at
+    ``path``: one file or a folder, which holds a file already.
+
+    As in batch reads, alternative spellings count and a missing column is an error.
+    """
+    conform(spark.read.parquet(path), RAW_TABLES[name], ALIASES.get(name))
+    reader = spark.readStream.schema(read_schema(name))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A stream takes a plain path for a folder; a pattern may also match one file.
+    folder, last = path.rstrip("/").rsplit("/", 1)
+    return conform(reader.parquet(f"{folder}/{{{last}}}"), RAW_TABLES[name], ALIASES.get(name))
+
+
 @dataclass
 class Inputs:
     """Lazily read raw tables of one refresh.

@@ -7,27 +7,29 @@ replayed micro-batch changes nothing.
 
 * ``price_bars_upsert_stream``: a streaming aggregation keeps the latest
   delivery of every (ticker, tradingdate) in the state store (update mode), so
-  a late-arriving older delivery never wins.  Each micro-batch's changed keys
-  are merged into a month-partitioned table: only the months the batch
-  touches are rewritten (dynamic partition overwrite).  Rejected deliveries
-  stay in the table with their ``reason`` and are read out separately.
+  a late-arriving older delivery never wins.  Rejected deliveries stay in the
+  table and are read out separately.
 * ``stock_indicator_stream``: the same upsert of bars, then the smoothed
   closes and RSI of every touched ticker are recomputed from its earliest
   changed bar onwards (from a running sum of the earlier closes and the 14
-  bars before, never re-sorting the whole history) and merged into a
-  month-partitioned indicator table.
+  bars before, never re-sorting the whole history).
 * ``quote_feed_stream``: the three exchange feeds as streams, tagged and
   de-duplicated per (ticker, tradingdate, exchange) in the state store, and
   appended through the exactly-once file sink.
 
+Upserts never replace stored rows.  Each micro-batch writes the new versions of
+its keys to a folder of its own, ``batch=<id>``, and readers take the version
+of the highest batch.  A job that dies while writing leaves earlier batches
+untouched; on restart Spark repeats that batch, which rewrites its folder
+alone.  So a table belongs to one checkpoint: keep or drop them together.
+
+A source is one Parquet file or a folder of them, as for batch reads.
+
 The state holds one entry per (ticker, tradingdate) or quote key, as many as
 the table has rows, because a delivery may arrive for any past day and no
 watermark can drop keys.  Large deployments should set
 ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider,
 which keeps that state on local disk instead of the executor heap.
-
-On plain Parquet a partition rewrite is not atomic; a transactional table
-format would make each merge a single commit (the merge logic is the same).
 """
 
 from __future__ import annotations
@@ -36,92 +38,48 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from equitylens.functions.columns import normalize_ticker
 from equitylens.operators.indicators import blend, rsi
 from equitylens.operators.series import newest_rows
 from equitylens.plans.stock import EMA_COLUMNS
-from equitylens.settings import EMA_PERIODS, checkpointed
+from equitylens.settings import EMA_PERIODS
 from equitylens.sources.conform import (
     BAR_COLUMNS,
     EXCHANGE_PRICE_COLUMNS,
+    FEED_TABLES,
     latest_deliveries,
     rejection_reason,
 )
-from equitylens.sources.schemas import ADJUSTED_QUOTES, PLAIN_QUOTES, STOCK_PRICES
+from equitylens.sources.tables import stream_table
 
-MONTH = "month"
+BATCH = "batch"
 KEY = ["ticker", "tradingdate"]
 
 
-def _month(col: str = "tradingdate") -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")
-
-
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(path))
-
-
-def merge_by_key(updates: DataFrame, path: str, key: list[str]) -> None:
-    """Upsert ``updates`` (carrying a ``month`` column) into the
-    month-partitioned table at ``path``: rows of the touched months whose key
-    is not updated are kept, updated keys take their new rows."""
-    spark = updates.sparkSession
-    current = read_if_exists(spark, path)
-    if current is None:
-        _overwrite_months(updates, path)
-        return
-    touched = updates.select(MONTH).distinct()
-    kept = (current.join(touched, MONTH, "left_semi")
-            .join(updates.select(*key), key, "left_anti"))
-    # Materialised before the write: the write replaces what ``kept`` reads.
-    _overwrite_months(checkpointed(kept.unionByName(updates)), path)
-
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's new row versions to its own folder; read them back."""
+    own = f"{path}/{BATCH}={batch_id}"
+    rows.write.mode("overwrite").parquet(own)
+    return rows.sparkSession.read.schema(rows.schema).parquet(own)
 
-def streamed_updates(stream: DataFrame, normalize: bool) -> DataFrame:
-    """Latest delivery per (ticker, tradingdate), kept in the state store."""
-    ticker = normalize_ticker("ticker") if normalize else None
-    return latest_deliveries(stream, ticker=ticker)
 
-
-def merge_bar_updates(batch: DataFrame, path: str) -> DataFrame:
-    """Merge one micro-batch of changed bars (with their rejection reason)
-    into the bars table; returns the materialised updates."""
-    updates = checkpointed(batch.select(*BAR_COLUMNS, rejection_reason().alias("reason"),
-                                        _month().alias(MONTH)))
-    merge_by_key(updates, path, KEY)
-    return updates
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of every (ticker, tradingdate), by a hash aggregate."""
+    versions = spark.read.parquet(path)
+    values = [c for c in versions.columns if c not in (*KEY, BATCH)]
+    return versions.groupBy(*KEY).agg(*[F.max_by(c, BATCH).alias(c) for c in values])
 
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """Usable bars of a streamed bars table."""
-    return (spark.read.parquet(path).where(F.col("reason").isNull())
-            .select(*BAR_COLUMNS))
+    return read_current(spark, path).where(rejection_reason().isNull()).select(*BAR_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected winning deliveries of a streamed bars table, with the reason."""
-    return (spark.read.parquet(path).where(F.col("reason").isNotNull())
-            .select(*BAR_COLUMNS, "reason"))
-
-
-def price_stream(spark: SparkSession, source: str, glob: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(STOCK_PRICES)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    return (read_current(spark, path).select(*BAR_COLUMNS, rejection_reason().alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def _run(updates: DataFrame, checkpoint: str,
@@ -133,13 +91,17 @@ def _run(updates: DataFrame, checkpoint: str,
 
 
 def price_bars_upsert_stream(spark: SparkSession, source: str, bars_path: str,
-                             checkpoint: str, glob: str | None = None,
-                             files_per_batch: int | None = None) -> None:
+                             checkpoint: str, files_per_batch: int | None = None) -> None:
     """Process every delivery available in ``source`` into the bars table at
     ``bars_path`` (tickers normalised), then stop.  Rerunning with the same
     checkpoint resumes after the last committed batch."""
-    updates = streamed_updates(price_stream(spark, source, glob, files_per_batch), True)
-    _run(updates, checkpoint, lambda batch, _id: merge_bar_updates(batch, bars_path))
+    prices = stream_table(spark, source, "stock_prices", files_per_batch)
+    updates = latest_deliveries(prices, ticker=normalize_ticker("ticker")).select(*BAR_COLUMNS)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, bars_path, batch_id)
+
+    _run(updates, checkpoint, merge)
 
 
 def indicators_since(bars: DataFrame, since: DataFrame, rsi_rows: int = 14) -> DataFrame:
@@ -178,58 +140,38 @@ def indicators_since(bars: DataFrame, since: DataFrame, rsi_rows: int = 14) -> D
     )
 
 
-def merge_indicator_updates(batch: DataFrame, bars_path: str, indicators_path: str) -> None:
-    """Merge changed bars (tickers as stored, nothing rejected), then recompute
-    the indicators of each touched ticker from its earliest changed bar on."""
-    spark = batch.sparkSession
-    updates = merge_bar_updates(batch, bars_path)
-    since = updates.groupBy("ticker").agg(F.min("tradingdate").alias("_since"))
-    bars = spark.read.parquet(bars_path).select("ticker", "tradingdate", "close")
-    fresh = checkpointed(indicators_since(bars, since).withColumn(MONTH, _month()))
-    current = read_if_exists(spark, indicators_path)
-    if current is None:
-        _overwrite_months(fresh, indicators_path)
-        return
-    touched = fresh.select(MONTH).distinct()
-    kept = (current.join(touched, MONTH, "left_semi")
-            .join(since, "ticker", "left")
-            .where(F.col("_since").isNull() | (F.col("tradingdate") < F.col("_since")))
-            .drop("_since"))
-    _overwrite_months(checkpointed(kept.unionByName(fresh)), indicators_path)
-
-
 def stock_indicator_stream(spark: SparkSession, source: str, bars_path: str,
-                           indicators_path: str, checkpoint: str, glob: str | None = None,
+                           indicators_path: str, checkpoint: str,
                            files_per_batch: int | None = None) -> None:
     """Keep smoothed closes and RSI of every bar current as deliveries arrive,
-    including late and corrected bars."""
-    updates = streamed_updates(price_stream(spark, source, glob, files_per_batch), False)
-    _run(updates, checkpoint,
-         lambda batch, _id: merge_indicator_updates(batch, bars_path, indicators_path))
+    including late and corrected bars (tickers as stored, nothing rejected)."""
+    prices = stream_table(spark, source, "stock_prices", files_per_batch)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = write_batch(batch, bars_path, batch_id)
+        since = changed.groupBy("ticker").agg(F.min("tradingdate").alias("_since"))
+        bars = read_current(batch.sparkSession, bars_path).select(*KEY, "close")
+        write_batch(indicators_since(bars, since), indicators_path, batch_id)
+
+    _run(latest_deliveries(prices).select(*BAR_COLUMNS), checkpoint, merge)
 
 
 def read_indicators(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
-        "ticker", "tradingdate", "closeprice", *EMA_COLUMNS, "rsi")
+    return read_current(spark, path).select(*KEY, "closeprice", *EMA_COLUMNS, "rsi")
 
 
 QUOTE_COLUMNS = ("ticker", "tradingdate", "exchange", "open", "high", "low", "close", "volume")
 
 
-def quote_stream(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
+def quote_stream(spark: SparkSession, sources: dict[str, str],
                  files_per_batch: int | None = None) -> DataFrame:
-    """The exchange feeds as one tagged stream of active quotes, exact repeats
-    within a feed dropped by the state store."""
+    """The exchange feeds (exchange: source) as one tagged stream of active
+    quotes, exact repeats within a feed dropped by the state store."""
     parts = []
-    for exchange, (folder, glob) in sources.items():
-        schema = PLAIN_QUOTES if exchange == "UPCOM" else ADJUSTED_QUOTES
-        reader = spark.readStream.schema(schema)
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    for exchange, source in sources.items():
+        quotes = stream_table(spark, source, FEED_TABLES[exchange], files_per_batch)
         o, h, lo, c = EXCHANGE_PRICE_COLUMNS[exchange]
-        parts.append(reader.parquet(folder).where(F.col("status") == 1).select(
+        parts.append(quotes.where(F.col("status") == 1).select(
             "ticker", "tradingdate", F.lit(exchange).alias("exchange"),
             F.col(o).alias("open"), F.col(h).alias("high"), F.col(lo).alias("low"),
             F.col(c).alias("close"), F.col("totalmatchvolume").alias("volume")))
@@ -239,7 +181,7 @@ def quote_stream(spark: SparkSession, sources: dict[str, tuple[str, str | None]]
     return out.dropDuplicates(["ticker", "tradingdate", "exchange"])
 
 
-def quote_feed_stream(spark: SparkSession, sources: dict[str, tuple[str, str | None]],
+def quote_feed_stream(spark: SparkSession, sources: dict[str, str],
                       table_path: str, checkpoint: str,
                       files_per_batch: int | None = None) -> None:
     """Append the consolidated quotes to ``table_path`` through the file

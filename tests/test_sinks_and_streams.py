@@ -9,6 +9,8 @@ import datetime as dt
 import glob
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from equitylens import jobs
@@ -80,6 +82,56 @@ def test_bars_stream_resumes_and_equals_batch(spark, tmp_path, odd):
     assert rejected == reviewed.where(F.col("reason").isNotNull()).count()
 
 
+@pytest.mark.parametrize("job", ["price_bars_upsert_stream", "stock_indicator_stream"])
+def test_stream_interrupted_while_writing(spark, tmp_path, monkeypatch, job):
+    """The second delivery's batch dies with half of its rows written, then runs again."""
+    table, out = tmp_path / "raw" / "stock_prices.parquet", str(tmp_path / "out")
+    table.mkdir(parents=True)
+    from tests.conftest import data_dir
+    prices = Inputs.from_parquet(spark, f"{data_dir()}/sf0.001").stock_prices
+    files = _landing(spark, tmp_path, prices, 4)
+    assert len(files) > 1
+    shutil.copy(files[0], table)
+    run, write = getattr(jobs, job), streams.write_batch
+    run(spark, str(tmp_path / "raw"), out)
+
+    def dies(rows, path, batch_id):
+        write(rows.where("hash(ticker, tradingdate) % 2 = 0"), path, batch_id)
+        raise OSError("executor lost")
+
+    for f in files[1:]:
+        shutil.copy(f, table)
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "write_batch", dies)
+        with pytest.raises(StreamingQueryException):
+            run(spark, str(tmp_path / "raw"), out)
+    got = run(spark, str(tmp_path / "raw"), out)
+    if job == "price_bars_upsert_stream":
+        assert_frames_close(got, cf.conform_price_bars(prices), rel=0)
+    else:
+        bars = cf.bars_as_stored(prices)
+        expected = stock.stock_ema(bars).join(stock.stock_rsi(bars).drop("closeprice"), ["ticker", "tradingdate"])
+        assert_frames_close(got, expected, rel=1e-9)
+
+
+def test_streams_read_folders_and_other_spellings(spark, tmp_path, odd):
+    for name in ("stock_prices", *cf.FEED_TABLES.values()):
+        rows = spark.read.parquet(f"{odd}/{name}.parquet")
+        if name == "stock_prices":
+            rows = rows.withColumnRenamed("volume", "Volume ")
+        rows.repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    root = str(tmp_path)
+    assert_frames_close(jobs.price_bars_upsert_stream(spark, root), jobs.conform_price_bars(spark, odd), rel=0)
+    assert_frames_close(jobs.quote_feed_stream(spark, root), jobs.consolidate_exchange_quotes(spark, odd, None), rel=0)
+    assert jobs.stock_indicator_stream(spark, root).count() == jobs.stock_ema(spark, odd).count()
+
+
+def test_stream_without_a_column_fails(spark, tmp_path, odd):
+    spark.read.parquet(f"{odd}/stock_prices.parquet").drop("closeprice").write.parquet(f"{tmp_path}/stock_prices.parquet")
+    with pytest.raises(ValueError, match="closeprice"):
+        jobs.price_bars_upsert_stream(spark, str(tmp_path))
+
+
 def test_indicator_stream_equals_batch(spark, tmp_path):
     from tests.conftest import data_dir
     prices = Inputs.from_parquet(spark, f"{data_dir()}/sf0.001").stock_prices
