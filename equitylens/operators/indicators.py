@@ -220,59 +220,24 @@ def industry_signal_columns(min_bars: int = 200, short_history: float = -2.0) ->
     ]
 
 
-def with_running_totals(df: DataFrame, key: Sequence[str], order: str,
-                        columns: Sequence[str]) -> DataFrame:
-    """Adds, per column, the running sum and count of non-null values (``_rs_c``,
-    ``_rc_c``) in ``order`` within ``key``.  A running frame costs O(1) per
-    row, unlike a sliding frame, which Spark re-aggregates row by row."""
-    w = (Window.partitionBy(*key).orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.select("*", *[e for c in columns for e in (
-        F.sum(c).over(w).alias(f"_rs_{c}"), F.count(c).over(w).alias(f"_rc_{c}"))])
-
-
-def trailing_count(key: Sequence[str], order: str, column: str, n: int) -> Column:
-    """Number of non-null values among the last ``n`` rows."""
-    w = Window.partitionBy(*key).orderBy(order)
-    return F.col(f"_rc_{column}") - F.coalesce(F.lag(f"_rc_{column}", n).over(w), F.lit(0))
-
-
-def trailing_sum(key: Sequence[str], order: str, column: str, n: int) -> Column:
-    """Sum of the non-null values of the last ``n`` rows (NULL when there are
-    none), from running totals (``with_running_totals``) minus the running
-    total ``n`` rows back."""
-    w = Window.partitionBy(*key).orderBy(order)
-    total = F.col(f"_rs_{column}") - F.coalesce(F.lag(f"_rs_{column}", n).over(w), F.lit(0))
-    return F.when(trailing_count(key, order, column, n) > 0, total)
-
-
-def trailing_mean(key: Sequence[str], order: str, column: str, n: int) -> Column:
-    """Mean of the non-null values of the last ``n`` rows; NULL when there are none."""
-    return F.try_divide(trailing_sum(key, order, column, n).cast("double"),
-                        trailing_count(key, order, column, n).cast("double"))
-
-
 def rolling_price_stats(bars: DataFrame) -> DataFrame:
     """Trailing statistics as of every bar, from one ascending window.
 
     Each row equals the business-date snapshot taken on that bar's date, so
-    snapshots for many past dates come from one pass.  The 20- and 50-bar
-    figures come from running totals (O(1) per row); the 10-bar mean and
-    deviation use the sliding frame directly.
+    snapshots for many past dates come from one pass.  Every figure aggregates
+    its own rows, so a wild value is forgotten once it leaves the frame.
     """
-    key, order = ["ticker"], "tradingdate"
-    w = Window.partitionBy(*key).orderBy(order)
-    staged = with_running_totals(bars, key, order, ["close", "volume"])
+    w = Window.partitionBy("ticker").orderBy("tradingdate")
     close = F.col("close")
     earlier = F.lag("close", 5).over(w)
-    return staged.select(
+    return bars.select(
         "ticker", "tradingdate",
         F.avg(close).over(w.rowsBetween(-9, 0)).alias("average_price_10d"),
-        trailing_mean(key, order, "close", 20).alias("average_price_20d"),
-        trailing_mean(key, order, "close", 50).alias("average_price_50d"),
+        F.avg("close").over(w.rowsBetween(-19, 0)).alias("average_price_20d"),
+        F.avg("close").over(w.rowsBetween(-49, 0)).alias("average_price_50d"),
         F.stddev_samp(close).over(w.rowsBetween(-9, 0)).alias("stddev_close_10d"),
-        trailing_sum(key, order, "volume", 20).alias("total_volume_20d"),
-        trailing_mean(key, order, "volume", 20).alias("average_volume_20d"),
+        F.sum("volume").over(w.rowsBetween(-19, 0)).alias("total_volume_20d"),
+        F.avg("volume").over(w.rowsBetween(-19, 0)).alias("average_volume_20d"),
         F.least(F.row_number().over(w), F.lit(MAX_LOOKBACK)).cast("long").alias("barindex"),
         F.when(close.isNotNull() & earlier.isNotNull(),
                F.lit(100.0) * (safe_div(close, earlier) - 1.0)).otherwise(F.lit(0.0))

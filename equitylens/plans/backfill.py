@@ -25,12 +25,9 @@ from equitylens.operators.indicators import (
     rsi_from_means,
     smooth_rolling,
     stock_signal_columns,
-    trailing_mean,
-    trailing_sum,
-    with_running_totals,
 )
 from equitylens.operators.ranking import ascending_ranks, scaled
-from equitylens.operators.series import spread_over_dates
+from equitylens.operators.series import newest_rows, spread_over_dates
 from equitylens.plans.industry import PEER_SCORES, level2_total
 from equitylens.plans.rating import (
     FLOW_THRESHOLD,
@@ -55,21 +52,39 @@ def snapshot_dates(df: DataFrame, start: dt.date, end: dt.date,
             .select(F.col(date_col).alias(SNAP)).distinct())
 
 
-def stock_bar_history(bars: DataFrame) -> DataFrame:
-    """Per bar, everything a snapshot dated on that bar reads, plus the day
-    before the ticker's next bar (``valid_until``).  Wide trailing frames
-    come from running totals, which cost O(1) per row."""
-    key, order = ["ticker"], "tradingdate"
-    w = Window.partitionBy(*key).orderBy(order)
+def rows_for_range(df: DataFrame, start: dt.date, end: dt.date, n: int) -> DataFrame:
+    """Rows dated in ``[start, end]`` and each ticker's newest ``n`` before it:
+    all that trailing figures as of those dates read."""
+    day = F.col("tradingdate")
+    before = newest_rows(df.where(day < F.lit(start)), ["ticker"], ["tradingdate"], n).drop("rn")
+    return before.unionByName(df.where(day.between(F.lit(start), F.lit(end))))
+
+
+def stock_bar_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per bar in the range, everything a snapshot dated on that bar reads, plus
+    the day before the ticker's next bar (``valid_until``).
+
+    Windows run over the range and the longest look-back only; the mean of all
+    earlier closes starts from a sum and count of those before the range.  The
+    newest bars from before it come along, without smoothed closes.
+    """
+    w = Window.partitionBy("ticker").orderBy("tradingdate")
+    base = bars.where(F.col("tradingdate") < F.lit(start)).groupBy("ticker").agg(
+        F.sum("close").alias("_sum"), F.count("close").alias("_count"))
+    rows = rows_for_range(bars, start, end, MAX_LOOKBACK).join(base, "ticker", "left")
 
     def last(n: int) -> Window:
         return w.rowsBetween(-(n - 1), 0)
 
     close = F.col("close")
     gain, loss = gain_loss(close - F.lag("close").over(w))
-    earlier = F.avg("close").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    past = w.rowsBetween(Window.unboundedPreceding, -1)
+    inside = F.when(F.col("tradingdate") >= F.lit(start), close)
+    earlier = F.when(F.col("tradingdate") >= F.lit(start), F.try_divide(
+        F.coalesce("_sum", F.lit(0.0)) + F.coalesce(F.sum(inside).over(past), F.lit(0.0)),
+        (F.coalesce("_count", F.lit(0)) + F.count(inside).over(past)).cast("double")))
     close6 = F.lag("close", 5).over(w)
-    staged = with_running_totals(bars, key, order, ["close", "volume"]).select(
+    staged = rows.select(
         "ticker", "tradingdate",
         F.col("open").alias("openprice"), F.col("close").alias("closeprice"), "volume",
         close6.alias("perfomance_6"),
@@ -78,11 +93,11 @@ def stock_bar_history(bars: DataFrame) -> DataFrame:
         F.lag("close", 239).over(w).alias("perfomance_240"),
         F.avg(close).over(last(10)).alias("average_price_10d"),
         F.stddev_samp(close).over(last(10)).alias("stddev_close_10d"),
-        trailing_mean(key, order, "close", 20).alias("average_price_20d"),
-        trailing_mean(key, order, "close", 50).alias("average_price_50d"),
-        trailing_mean(key, order, "volume", 20).alias("average_volume_20d"),
-        trailing_mean(key, order, "volume", 50).alias("average_volume_50d"),
-        trailing_sum(key, order, "volume", 20).alias("total_volume_20d"),
+        F.avg("close").over(last(20)).alias("average_price_20d"),
+        F.avg("close").over(last(50)).alias("average_price_50d"),
+        F.avg("volume").over(last(20)).alias("average_volume_20d"),
+        F.avg("volume").over(last(50)).alias("average_volume_50d"),
+        F.sum("volume").over(last(20)).alias("total_volume_20d"),
         F.least(F.row_number().over(w), F.lit(MAX_LOOKBACK)).cast("long").alias("barindex"),
         *[blend(close, earlier, n).alias(f"ema_{n}") for n in EMA_PERIODS],
         gain.alias("_gain"), loss.alias("_loss"),
@@ -102,7 +117,7 @@ def stock_state_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFr
     the date: its newest bar's statistics, smoothed closes only when that bar
     is dated on the snapshot date, and the stock signals."""
     dates = snapshot_dates(bars, start, end)
-    spread = spread_over_dates(stock_bar_history(bars), dates, start, end)
+    spread = spread_over_dates(stock_bar_history(bars, start, end), dates, start, end)
     on_day = F.col("tradingdate") == F.col(SNAP)
     emas = [F.when(on_day, F.col(c)).alias(c) for c in EMA_COLUMNS]
     state = spread.select(*[c for c in spread.columns if c not in EMA_COLUMNS], *emas)
@@ -113,14 +128,14 @@ def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, e
                   dates: DataFrame, rows: int = 240) -> DataFrame:
     """Latest daily ratios and sector multiples as of every snapshot date."""
     deduped = ratios.dropDuplicates(["ticker", "tradingdate"])
-    key, order = ["ticker"], "tradingdate"
-    w = Window.partitionBy(*key).orderBy(order)
-    per_row = with_running_totals(deduped, key, order, ["rtd21", "rtd25"]).select(
+    w = Window.partitionBy("ticker").orderBy("tradingdate")
+    frame = w.rowsBetween(1 - rows, 0)
+    per_row = rows_for_range(deduped, start, end, rows).select(
         "ticker", "tradingdate",
         *[F.col(c).alias(n) for c, n in valuation.STOCK_RATIO_NAMES],
         F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"),
-        trailing_mean(key, order, "rtd21", rows).alias("_pe"),
-        trailing_mean(key, order, "rtd25", rows).alias("_pb"),
+        F.avg("rtd21").over(frame).alias("_pe"),
+        F.avg("rtd25").over(frame).alias("_pb"),
         F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
     )
     spread = spread_over_dates(per_row, dates, start, end).join(

@@ -75,7 +75,7 @@ def test_backfill_equals_single_date_runs(spark, sf001, history, single):
         one = getattr(jobs, single)(spark, sf001, day)
         assert_frames_close(many.where(F.col("tradingdate") == F.lit(day)).drop(*volatile),
                             one.drop(*volatile).withColumn("tradingdate", F.lit(day)),
-                            rel=1e-7)
+                            rel=1e-9)
 
 
 def test_liquidity_history_equals_daily_ranking(spark, sf001):

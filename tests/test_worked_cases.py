@@ -23,6 +23,7 @@ from equitylens.operators.indicators import (
     industry_signal_columns,
     industry_snapshot,
     money_flow,
+    rolling_price_stats,
     rsi,
     smooth_expanding,
     smooth_rolling,
@@ -64,6 +65,14 @@ def test_rolling_smoothing_uses_previous_n_rows(spark):
     assert column(out, "ema_2") == [None, 10.666667, 12.166667, 12.0, 12.166667]
 
 
+@pytest.mark.parametrize("wild", [1e15, float("nan")])
+def test_history_forgets_a_wild_close(spark, wild):
+    closes = [10.0 + k % 7 for k in range(120)]
+    rows = rolling_price_stats(bars_frame(spark, [wild, *closes]))
+    got = column(rows, "average_price_20d")[-1], column(rows, "average_price_50d")[-1]
+    assert got == (pytest.approx(sum(closes[-20:]) / 20), pytest.approx(sum(closes[-50:]) / 50))
+
+
 def test_rsi_simple_means(spark):
     assert column(rsi(bars_frame(spark, [10, 11, 13, 12, 12])), "rsi") == \
         [None, None, None, 75.0, 75.0]
