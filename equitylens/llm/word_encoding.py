@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import base64
-import uuid
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from equitylens.llm.storage import stored
 from equitylens.llm.tokens import pretokens
 from equitylens.llm.words import slices, utf8
 
@@ -24,7 +23,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BLOCK_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
-_PIECES = "block string, part int, words binary, lengths binary, keys array<long>, ends array<int>, parts binary, sequence binary"
+_LISTS = {"block": pa.binary(), "part": pa.int32(), "words": pa.binary(), "lengths": pa.binary()}
+_DOCUMENTS = {"block": pa.binary(), "keys": pa.list_(pa.int64()), "ends": pa.list_(pa.int32()), "parts": pa.binary(), "sequence": pa.binary()}
 
 
 def squeezed(values: np.ndarray) -> bytes:
@@ -71,24 +71,33 @@ class _Block:
         self.lengths.append(np.diff(np.searchsorted(starts, documents)))
         self.size += len(utf8(texts)[0])
 
-    def rows(self, parts: int) -> Iterator[tuple]:
-        """A row for each part of the list of pre-tokens, and one for the documents.
-
-        Frequent pre-tokens get small numbers.  A part lists its own in the order
-        of their numbers; ``parts`` tells which part each number belongs to.
-        """
-        name, sequence = uuid.uuid4().hex, np.concatenate(self.sequences)
+    def _numbered(self, parts: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """The block's name, its documents as numbers of pre-tokens, frequent ones
+        being small, and the place in ``words`` and the part of each number."""
+        sequence = np.concatenate(self.sequences)
         order = np.argsort(-np.bincount(sequence, minlength=len(self.words)), kind="stable")
         number = np.empty(len(order), np.int64)
         number[order] = np.arange(len(order))
         hashes = np.fromiter(self.known, np.uint64, len(self.known))[order]
         part = ((hashes >> np.uint64(17)) % np.uint64(parts)).astype(np.int64)
+        name = hashlib.blake2b(repr(self.keys).encode(), digest_size=16)
+        for x in (hashes, sequence, *self.lengths):
+            name.update(x.tobytes())
+        return name.digest(), number[sequence], order, part
+
+    def lists(self, parts: int) -> Iterator[tuple]:
+        """A row for each part of the list of pre-tokens, in the order of their numbers."""
+        name, _, order, part = self._numbered(parts)
         for k in np.unique(part).tolist():
             words = [self.words[x] for x in order[part == k]]
             lengths = squeezed(np.array([len(x) for x in words]))
-            yield name, k, zstandard.compress("".join(words).encode()), lengths, None, None, None, None
+            yield name, k, zstandard.compress("".join(words).encode()), lengths
+
+    def documents(self, parts: int) -> Iterator[tuple]:
+        """One row: the documents, and which part each pre-token's number belongs to."""
+        name, sequence, _, part = self._numbered(parts)
         ends = np.cumsum(np.concatenate(self.lengths)).astype(np.int32)
-        yield name, None, None, None, self.keys, ends, squeezed(part), squeezed(number[sequence])
+        yield name, self.keys, ends, squeezed(part), squeezed(sequence)
 
 
 def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -100,27 +109,34 @@ def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str
     each is encoded once however many blocks have it, and its ids go back to the
     blocks, where the documents are put together by position.  A frequent word
     counts once a block, so no task gets more than its share.
+
+    The texts are read twice, for the lists and for the places, instead of
+    storing either.  So their rows must come in the same order both times, as
+    those of a table's files do; write the result of a shuffle to a table first.
+    Blocks are named by their content: if they differ, the job fails.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    types = [pa.string(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
-    names = [x.split()[0] for x in _PIECES.split(", ")]
-
-    def batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names=names)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block()
-        for rows in batches:
-            for part in slices(rows, "text", SLICE_BYTES):
-                block.add(part["key"], part["text"])
-                if block.size >= BLOCK_BYTES:
-                    yield batch(list(block.rows(parts)))
-                    block = _Block()
-        if block.keys:
-            yield batch(list(block.rows(parts)))
-
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    pieces = stored(rows.mapInArrow(split, _PIECES), "pre-tokens")
+
+    def blocks(make: Callable[[_Block, int], Iterator[tuple]], types: dict[str, pa.DataType], ddl: str) -> DataFrame:
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = _Block()
+            for batch in batches:
+                for part in slices(batch, "text", SLICE_BYTES):
+                    block.add(part["key"], part["text"])
+                    if block.size >= BLOCK_BYTES:
+                        yield from made(block)
+                        block = _Block()
+            if block.keys:
+                yield from made(block)
+
+        def made(block: _Block) -> Iterator[pa.RecordBatch]:
+            found = list(make(block, parts))
+            if found:
+                columns = [pa.array(x, t) for x, t in zip(zip(*found), types.values())]
+                yield pa.RecordBatch.from_arrays(columns, names=list(types))
+
+        return rows.mapInArrow(split, ddl)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks(rank_file), special_tokens={})
@@ -135,13 +151,15 @@ def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str
                 ids.append(squeezed(np.array([y for x in own for y in x])))
             yield pa.RecordBatch.from_arrays([lists["block"], lists["part"], pa.array(counts), pa.array(ids)], names=["block", "part", "counts", "ids"])
 
-    lists = pieces.where("part is not null").select("part", "block", "words", "lengths").repartition(parts, "part")
-    words = lists.mapInArrow(encode, "block string, part int, counts binary, ids binary")
+    lists = blocks(_Block.lists, _LISTS, "block binary, part int, words binary, lengths binary")
+    words = lists.repartition(parts, "part").mapInArrow(encode, "block binary, part int, counts binary, ids binary")
 
     def together(documents: pa.Table, words: pa.Table) -> pa.Table:
+        if not len(documents) or (not len(words) and documents["ends"][0].as_py()[-1]):
+            raise ValueError("the texts came in another order when read again: write them to a table first")
         if not len(words):
             keys = documents["keys"][0].as_py()
-            return pa.table([pa.array(keys, pa.int64()), pa.array([b""] * len(keys))], names=["key", "ids"])
+            return pa.table([pa.array(keys * len(documents), pa.int64()), pa.array([b""] * len(keys) * len(documents))], names=["key", "ids"])
         part = restored(documents["parts"][0].as_py())
         count, begin, every, size = np.zeros(len(part), np.int64), np.zeros(len(part), np.int64), [], 0
         for k, counts, ids in zip(words["part"].to_pylist(), words["counts"], words["ids"]):
@@ -157,10 +175,11 @@ def encoded(documents: DataFrame, rank_file: str, key: str = "doc_id", text: str
             n = count[own]
             place = np.arange(n.sum()) + np.repeat(begin[own] - np.cumsum(n) + n, n)
             found.append(every[place].tobytes())
-        return pa.table([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], names=["key", "ids"])
+        # Blocks of one name are copies of each other.
+        return pa.concat_tables([pa.table([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], names=["key", "ids"])] * len(documents))
 
-    blocks = pieces.where("part is null").select("block", "keys", "ends", "parts", "sequence")
-    made = blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(together, "key long, ids binary")
+    places = blocks(_Block.documents, _DOCUMENTS, "block binary, keys array<long>, ends array<int>, parts binary, sequence binary")
+    made = places.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(together, "key long, ids binary")
     return made.withColumnRenamed("key", key)
 
 
