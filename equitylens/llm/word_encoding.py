@@ -20,8 +20,8 @@ from equitylens.llm.words import slices, utf8
 #: The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text of one block: the documents that share a list of pre-tokens.
-BLOCK_BYTES = 8 << 20
-SLICE_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
+SLICE_BYTES = 1 << 18
 
 _LISTS = {"block": pa.binary(), "part": pa.int32(), "words": pa.binary(), "lengths": pa.binary()}
 _DOCUMENTS = {"block": pa.binary(), "keys": pa.list_(pa.int64()), "ends": pa.list_(pa.int32()), "parts": pa.binary(), "sequence": pa.binary()}
