@@ -40,6 +40,11 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _among(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``tokens`` are in the sorted ``known``, by binary search: ``known`` may be far longer."""
+    return np.searchsorted(known, tokens, "right") > np.searchsorted(known, tokens)
+
+
 def near_duplicates(
     documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -84,7 +89,7 @@ def near_duplicates(
     def head(part: pa.RecordBatch) -> list:
         found, sums, least = [], [], []
         for tokens in shingle_sets(part["text"], size):
-            late = np.isin(tokens, common, assume_unique=True)
+            late = _among(tokens, common)
             found.append(_signed(np.concatenate([tokens[~late], tokens[late]])[: _head(len(tokens), percent) + _extra(len(tokens), percent)]))
             least.append(_extra(-(len(tokens) * percent // -100), percent) + 1)
             sums.append(int(_signed(tokens.sum(keepdims=True, dtype=np.uint64))[0]))
