@@ -15,7 +15,7 @@ from equitylens.settings import scratch_path
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are more likely than not better than the lowest grade."""
+    """Documents likely to have the highest grade: neither poor nor toxic."""
     model = quality.fit_quality(docs, jobs.grades(jobs.table(spark, sf_dir, "labels")))
     return quality.graded(docs, model).where("accepted").select(docs.columns)
 

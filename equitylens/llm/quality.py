@@ -12,33 +12,51 @@ from pyspark.sql import functions as F
 from equitylens.llm.batches import with_text_columns
 from equitylens.llm.words import mixed, utf8, words
 
-#: Weights that all hashed features share.
-WEIGHTS = 1 << 18
+#: Weights that all hashed features share, and features of a word.
+WEIGHTS, EACH = 1 << 18, 4
 #: Most graded texts that the model is fitted on.
 SAMPLE = 8_000
-EPOCHS, BATCH, RATE, DECAY = 6, 64, 0.1, 1e-5
+EPOCHS, BATCH, RATE, DECAY = 6, 64, 1.0, 1e-5
+#: Texts without a say, split like the others, that a feature's evidence starts from.
+PRIOR = 30
+#: One in so many graded texts is held out, and the share of those good enough that is to be accepted.
+HELD_OUT, KEPT = 5, 0.99
 
 
 class Model(NamedTuple):
-    """P(grade > k) = logistic(weights . features - thresholds[k]), thresholds ascending."""
+    """P(grade > k, if it is k or more) = logistic(weights[k] . features + biases[k]).
+
+    Each step has weights of its own, as what sets good texts apart from poor
+    ones says little about what sets them apart from toxic ones.  Texts with a
+    chance of grade k + 1 or more of at least ``chances[k]`` are accepted.
+    """
 
     weights: np.ndarray
-    thresholds: np.ndarray
+    biases: np.ndarray
+    chances: np.ndarray
+
+    def tails(self, hashed: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """For each text, the chances that its grade is 1 or more, 2 or more and so on."""
+        steps = [logistic(scores(w, hashed, counts) + b) for w, b in zip(self.weights, self.biases)]
+        return np.cumprod(np.stack(steps, 1), 1)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed features of each text, three a word, and the number of words of each:
-    the word, its last three bytes as written, and whether it repeats the one before."""
+    """Hashed features of each text, four a word, and the number of words of each: the word, its
+    last three and first five bytes as written, and whether it repeats the one before."""
     data, _ = utf8(texts)
     found = words(texts)
     end = found.start + found.length
-    tail = np.zeros(len(end), np.uint64)
+    tail, head = np.zeros(len(end), np.uint64), np.zeros(len(end), np.uint64)
     for k in range(1, 4):
         byte = data[np.maximum(end - k, 0)] if len(end) else data
         tail = tail * np.uint64(257) + np.where(found.length >= k, byte, 0).astype(np.uint64)
+    for k in range(5):
+        byte = data[np.minimum(found.start + k, len(data) - 1)] if len(end) else data
+        head = head * np.uint64(257) + np.where(found.length > k, byte, 0).astype(np.uint64)
     again = np.zeros(len(end), np.uint64)
     again[1:] = (found.hash[1:] == found.hash[:-1]) & (found.document[1:] == found.document[:-1])
-    hashed = np.stack([found.hash, mixed(tail + np.uint64(1)), mixed(again + np.uint64(7))], 1)
+    hashed = np.stack([found.hash, mixed(tail + np.uint64(1)), mixed(head + np.uint64(1 << 50)), mixed(again + np.uint64(7))], 1)
     return (hashed & np.uint64(WEIGHTS - 1)).astype(np.int32).ravel(), found.counts
 
 
@@ -49,40 +67,56 @@ def logistic(x: np.ndarray) -> np.ndarray:
 def scores(weights: np.ndarray, hashed: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum of the weights of each text's features over the root of its length."""
     sums = np.append(0.0, np.cumsum(weights[hashed], dtype=np.float64))
-    ends = 3 * np.cumsum(counts)
-    return (sums[ends] - sums[ends - 3 * counts]) / np.sqrt(np.maximum(counts, 1))
+    ends = EACH * np.cumsum(counts)
+    return (sums[ends] - sums[ends - EACH * counts]) / np.sqrt(np.maximum(counts, 1))
 
 
-def fitted(hashed: np.ndarray, counts: np.ndarray, grades: np.ndarray, levels: int) -> Model:
-    """The cumulative-link model by adaptive gradient steps on the log-likelihood."""
-    n = len(grades)
-    share = np.array([(np.sum(grades <= k) + 1) / (n + levels) for k in range(levels - 1)])
-    thresholds = np.log(share / (1 - share))
-    weights, seen, moved = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-4), np.full(levels - 1, 1.0)
-    starts = 3 * (np.cumsum(counts) - counts)
+def fitted_step(texts: list[np.ndarray], better: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias that tell the ``better`` texts (1) from the others (0), by
+    adaptive gradient steps on the log-likelihood.
+
+    A feature's steps are as long as its evidence, the log odds that a text with
+    it is better or not: so a few telling words outweigh the many that say nothing.
+    """
+    n, share = len(texts), (better.sum() + 1) / (len(texts) + 2)
+    held = np.outer([1 - share, share], np.full(WEIGHTS, float(PRIOR)))
+    for text, side in zip(texts, better):
+        held[side, np.unique(text)] += 1
+    rate = RATE * np.abs(np.log(held[1] / held[0] * (1 - share) / share))
+    weights, seen = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-4)
+    bias, moved = np.log(share / (1 - share)), 1.0
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
         order = random.permutation(n)
         for rows in (order[i : i + BATCH] for i in range(0, n, BATCH)):
-            own = [hashed[starts[r] : starts[r] + 3 * counts[r]] for r in rows]
-            index, grade = np.concatenate(own), grades[rows]
-            score = scores(weights, index, counts[rows])
-            # P(grade <= k), with 0 below the first threshold and 1 above the last.
-            below = np.pad(logistic(thresholds - score[:, None]), ((0, 0), (1, 1)), constant_values=(0, 1))
-            slope = below * (1 - below)
-            each = np.arange(len(rows))
-            high, low = slope[each, grade + 1], slope[each, grade]
-            chance = np.maximum(below[each, grade + 1] - below[each, grade], 1e-9)
-            pull = (high - low) / chance / np.sqrt(np.maximum(counts[rows], 1)) / len(rows)
-            step = np.bincount(index, np.repeat(pull, 3 * counts[rows]), WEIGHTS) + DECAY * weights
+            index = np.concatenate([texts[r] for r in rows])
+            counts = np.array([len(texts[r]) // EACH for r in rows])
+            off = (logistic(scores(weights, index, counts) + bias) - better[rows]) / len(rows)
+            pull = off / np.sqrt(np.maximum(counts, 1))
+            step = np.bincount(index, np.repeat(pull, EACH * counts), WEIGHTS) + DECAY * weights
             seen += step**2
-            weights -= RATE * step / np.sqrt(seen)
-            shift = np.zeros(levels + 1)
-            np.add.at(shift, grade + 1, -high / chance / len(rows))
-            np.add.at(shift, grade, low / chance / len(rows))
-            moved += shift[1:-1] ** 2
-            thresholds = np.maximum.accumulate(thresholds - RATE * shift[1:-1] / np.sqrt(moved))
-    return Model(weights.astype(np.float32), thresholds)
+            weights -= rate * step / np.sqrt(seen)
+            moved += off.sum() ** 2
+            bias -= RATE * off.sum() / np.sqrt(moved)
+    return weights.astype(np.float32), bias
+
+
+def fitted(hashed: np.ndarray, counts: np.ndarray, grades: np.ndarray, levels: int) -> Model:
+    """A model whose steps are fitted on most texts, and its chances set on the others."""
+    texts = np.split(hashed, EACH * np.cumsum(counts)[:-1]) if len(counts) else []
+    # Every fifth text of each grade.
+    aside = np.zeros(len(grades), bool)
+    aside[np.argsort(grades, kind="stable")[HELD_OUT // 2 :: HELD_OUT]] = True
+    steps = []
+    for k in range(levels - 1):
+        rows = np.flatnonzero(~aside & (grades >= k))
+        steps.append(fitted_step([texts[r] for r in rows], (grades[rows] > k).astype(int)))
+    model = Model(np.stack([w for w, _ in steps]), np.array([b for _, b in steps]), np.zeros(levels - 1))
+    tails = model.tails(hashed[np.repeat(aside, EACH * counts)], counts[aside])
+    for k in range(levels - 1):
+        good = tails[(grades[aside] > k) & (counts[aside] > 0), k]
+        model.chances[k] = np.quantile(good, 1 - KEPT, method="lower") if len(good) else 0.0
+    return model
 
 
 def fit_quality(
@@ -92,7 +126,8 @@ def fit_quality(
 
     At most ``sample`` graded documents are used, picked by a hash of the key.
     Null grades and keys are left out; of several grades for a key the lowest
-    counts.  Without graded texts every text gets the same middling chances.
+    counts.  Without graded texts every text gets the same middling chances and
+    is accepted.
     """
     picked = (
         grades.where(F.col("grade").isNotNull() & F.col(key).isNotNull())
@@ -103,7 +138,7 @@ def fit_quality(
 
     def hashed(rows: pa.RecordBatch) -> list:
         index, counts = features(rows[text])
-        offsets = np.append(0, 3 * np.cumsum(counts)).astype(np.int32)
+        offsets = np.append(0, EACH * np.cumsum(counts)).astype(np.int32)
         return [pa.ListArray.from_arrays(offsets, index), counts]
 
     table = with_text_columns(examples, text, "hashed array<int>, words long", hashed).toArrow()
@@ -115,18 +150,20 @@ def fit_quality(
 
 
 def graded(
-    documents: DataFrame, model: Model, least: int = 1, chance: float = 0.5, text: str = "text"
+    documents: DataFrame, model: Model, least: int = 2, chance: float | None = None, text: str = "text"
 ) -> DataFrame:
     """``documents`` with ``expected_grade``, ``tail_chance`` (that the grade is
-    ``least`` or higher) and ``accepted`` (tail_chance of at least ``chance``).
+    ``least`` or higher) and ``accepted`` (tail_chance of at least ``chance``, by
+    default the one that nearly all held-out texts of such grades reached).
 
     A text without words, or null, has grade 0 and isn't accepted.
     """
+    enough = model.chances[least - 1] if chance is None else chance
 
     def grade(rows: pa.RecordBatch) -> list:
         index, counts = features(rows[text])
-        above = logistic(scores(model.weights, index, counts)[:, None] - model.thresholds) * (counts > 0)[:, None]
-        return [above.sum(1), above[:, least - 1], (above[:, least - 1] >= chance) & (counts > 0)]
+        above = model.tails(index, counts) * (counts > 0)[:, None]
+        return [above.sum(1), above[:, least - 1], (above[:, least - 1] >= enough) & (counts > 0)]
 
     ddl = "expected_grade double, tail_chance double, accepted boolean"
     return with_text_columns(documents, text, ddl, grade, keep_text=True)

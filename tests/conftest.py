@@ -41,6 +41,11 @@ def sf001() -> str:
     return f"{data_dir()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{data_dir()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_dir()}/odd"

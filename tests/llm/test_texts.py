@@ -158,13 +158,22 @@ def test_quality_on_held_out_texts(spark, sf001, documents, empty):
     held_out = F.pmod("doc_id", F.lit(4)) == 0
     model = quality.fit_quality(texts, labels.where(~held_out))
     found = quality.graded(texts, model).join(labels.where(held_out), "doc_id").toPandas()
-    assert (found.accepted == (found.grade > 0)).mean() > 0.9
+    assert (found.accepted == (found.grade == 2)).mean() > 0.9
     assert found.accepted[found.grade == 2].mean() > 0.97
     assert quality.graded(documents, model).where("accepted and trim(text) = ''").count() == 0
     blank = quality.fit_quality(empty, labels.limit(0))
     assert quality.graded(documents, blank).count() == documents.count()
 
 
+def test_toxic_texts_are_rejected_and_clean_ones_stay(spark, sf01):
+    labels = jobs.grades(jobs.table(spark, sf01, "labels"))
+    texts = jobs.table(spark, sf01, "documents")
+    held_out = F.pmod("doc_id", F.lit(4)) == 0
+    found = quality.graded(texts, quality.fit_quality(texts, labels.where(~held_out)))
+    accepted = found.join(labels.where(held_out), "doc_id").toPandas().groupby("grade").accepted.mean()
+    assert accepted[0] < 0.05 and accepted[1] < 0.1 and accepted[2] > 0.97
+
+
 def test_pipeline_over_odd_rows(spark, odd):
     assert set(corpus_pipeline.run(spark, odd).columns) >= {"doc_id", "sequence_id", "offset"}
 
