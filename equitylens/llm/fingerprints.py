@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from functools import reduce
+from math import pi
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Hashes of a paragraph, each giving two components modulo 2^32.
 HASHES = 4
-#: Components modulo 2^16 that word pairs vote on; the error of a likeness falls with their root.
+#: Components modulo 2^32 that word pairs add to; the error of a likeness falls with their root.
 LANES = 64
+#: What a Cauchy variable of scale 1 is multiplied by before it is cut to a whole number.
+SCALE = 16
 _LOW = (1 << 32) - 1
 
 
@@ -19,10 +22,10 @@ def fingerprinted(rows: DataFrame, key: list[str], texts: dict[str, str]) -> Dat
     each of ``texts``, new name: text column.
 
     A paragraph is a line, and its vector is hashed from it: its own hashes, the
-    number of its word pairs, and for each lane how many of the pairs have that
-    bit set.  A text's fingerprint is the sum of its paragraphs' vectors, modulo
-    2^32 and 2^16.  So the order of paragraphs doesn't matter, and ``added`` and
-    ``removed`` give the fingerprint after a paragraph comes or goes.
+    number of its word pairs, and for each lane the sum of a Cauchy variable that
+    each pair's hash gives.  A text's fingerprint is the sum of its paragraphs'
+    vectors, modulo 2^32.  So the order of paragraphs doesn't matter, and ``added``
+    and ``removed`` give the fingerprint after a paragraph comes or goes.
 
     ``key`` has to name a row; where rows are already partitioned by some of it,
     nothing is shuffled.  A null text is empty: one paragraph without words.
@@ -34,54 +37,49 @@ def fingerprinted(rows: DataFrame, key: list[str], texts: dict[str, str]) -> Dat
     votes = words.select(*key, "name", "paragraph", F.posexplode(pairs).alias("at", "pair"))
     once = [F.when(F.col("at") == 0, F.xxhash64(F.lit(k), "paragraph")) for k in range(HASHES)]
     sums = [F.sum(part).alias(f"p{k}{side}") for k, x in enumerate(once) for side, part in enumerate((x.bitwiseAND(_LOW), F.shiftrightunsigned(x, 32)))]
-    # Two lanes share a long: bits k and k + 32 of each pair's hash.
-    lanes = [F.sum(F.shiftrightunsigned("pair", k).bitwiseAND(1 << 32 | 1)).alias(f"l{k}") for k in range(LANES // 2)]
+    # Each half of a hash is an angle, whose tangent is a Cauchy variable.
+    hashes = [F.xxhash64("pair", F.lit(k)) for k in range(LANES // 2)]
+    angles = [(half + 0.5) * (pi / (1 << 32)) for x in hashes for half in (x.bitwiseAND(_LOW), F.shiftrightunsigned(x, 32))]
+    lanes = [F.sum((F.tan(x) * SCALE).cast("long")).alias(f"l{k}") for k, x in enumerate(angles)]
     summed = votes.groupBy(*key, "name").agg(*sums, F.count("*").alias("n"), *lanes)
-    low = [F.col(f"l{k}").bitwiseAND(0xFFFF) for k in range(LANES // 2)]
-    high = [F.shiftrightunsigned(f"l{k}", 32).bitwiseAND(0xFFFF) for k in range(LANES // 2)]
-    whole = [F.col(f"p{k}{side}").bitwiseAND(_LOW) for k in range(HASHES) for side in (0, 1)]
-    vector = F.array(*whole, F.col("n").bitwiseAND(_LOW), *low, *high)
+    names = [*(f"p{k}{side}" for k in range(HASHES) for side in (0, 1)), "n", *(f"l{k}" for k in range(LANES))]
+    vector = F.array(*(F.col(name).bitwiseAND(_LOW) for name in names))
     found = summed.select(*key, F.struct("name", vector.alias("vector")).alias("made")).groupBy(*key).agg(
         F.map_from_entries(F.collect_list("made")).alias("made")
     )
     return found.select(*key, *(F.col("made")[name].alias(name) for name in texts))
 
 
-def _moduli() -> Column:
-    return F.array(*[F.lit(1 << 32)] * (2 * HASHES + 1), *[F.lit(1 << 16)] * LANES)
-
-
 def added(a: Column | str, b: Column | str) -> Column:
     """The fingerprint of all paragraphs of both."""
-    return F.zip_with(F.zip_with(a, b, lambda x, y: x + y), _moduli(), lambda x, m: F.pmod(x, m))
+    return F.zip_with(a, b, lambda x, y: (x + y).bitwiseAND(_LOW))
 
 
 def removed(a: Column | str, b: Column | str) -> Column:
     """The fingerprint of ``a`` without the paragraphs of ``b``."""
-    return F.zip_with(F.zip_with(a, b, lambda x, y: x - y), _moduli(), lambda x, m: F.pmod(x, m))
+    return F.zip_with(a, b, lambda x, y: (x - y).bitwiseAND(_LOW))
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """Estimated share of word pairs that two texts have in common, 0 to 1.
 
-    Each lane's signed count differs by a random walk over the pairs that only
-    one text has, so that the mean square difference estimates their number.
+    A sum of Cauchy variables, each times a count, is one whose scale is the sum
+    of the counts' sizes.  So the median size of the lanes' differences estimates
+    how many pairs only one text has, and one that it repeats counts once each time.
     """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
     size = 2 * HASHES
-    more, both = a[size] - b[size], a[size] + b[size]
-
-    def square(x: Column, y: Column) -> Column:
-        apart = F.pmod(x - y + (1 << 15), F.lit(1 << 16)) - (1 << 15)
-        return F.pow(2 * apart - more, F.lit(2.0))
-
-    squares = F.zip_with(F.slice(a, size + 2, LANES), F.slice(b, size + 2, LANES), square)
-    apart = F.aggregate(squares, F.lit(0.0), lambda total, x: total + x) / LANES
+    both = a[size] + b[size]
+    # The residue nearest to 0: sums differ by less than 2^31 up to about 100 million pairs.
+    sizes = F.array_sort(F.zip_with(
+        F.slice(a, size + 2, LANES), F.slice(b, size + 2, LANES),
+        lambda x, y: F.abs((x - y + (1 << 31)).bitwiseAND(_LOW) - (1 << 31)),
+    ))
+    apart = (sizes[LANES // 2 - 1] + sizes[LANES // 2]) / (2 * SCALE)
     return F.when(a == b, 1.0).otherwise(F.greatest((both - apart) / (both + apart), F.lit(0.0)))
 
 
 def written(fingerprint: Column | str) -> Column:
     """A fingerprint as hexadecimal text."""
     column = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
-    digits = [8] * (2 * HASHES + 1) + [4] * LANES
-    return reduce(F.concat, [F.lpad(F.lower(F.hex(column[k])), n, "0") for k, n in enumerate(digits)])
+    return reduce(F.concat, [F.lpad(F.lower(F.hex(column[k])), 8, "0") for k in range(2 * HASHES + 1 + LANES)])
