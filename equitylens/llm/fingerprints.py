@@ -32,10 +32,12 @@ def fingerprinted(rows: DataFrame, key: list[str], texts: dict[str, str]) -> Dat
     """
     variants = F.array(*(F.struct(F.lit(name).alias("name"), F.coalesce(text, F.lit("")).alias("text")) for name, text in texts.items()))
     said = rows.select(*key, F.explode(variants).alias("v")).select(*key, "v.name", F.explode(F.split("v.text", "\n")).alias("paragraph"))
-    words = said.withColumn("words", F.split("paragraph", " "))
+    # A paragraph's own hashes go along with its pairs, not its text, which may be very long.
+    own = [F.xxhash64(F.lit(k), "paragraph").alias(f"own{k}") for k in range(HASHES)]
+    words = said.select(*key, "name", *own, F.split("paragraph", " ").alias("words"))
     pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    votes = words.select(*key, "name", "paragraph", F.posexplode(pairs).alias("at", "pair"))
-    once = [F.when(F.col("at") == 0, F.xxhash64(F.lit(k), "paragraph")) for k in range(HASHES)]
+    votes = words.select(*key, "name", *(f"own{k}" for k in range(HASHES)), F.posexplode(pairs).alias("at", "pair"))
+    once = [F.when(F.col("at") == 0, F.col(f"own{k}")) for k in range(HASHES)]
     sums = [F.sum(part).alias(f"p{k}{side}") for k, x in enumerate(once) for side, part in enumerate((x.bitwiseAND(_LOW), F.shiftrightunsigned(x, 32)))]
     # Each half of a hash is an angle, whose tangent is a Cauchy variable.
     hashes = [F.xxhash64("pair", F.lit(k)) for k in range(LANES // 2)]

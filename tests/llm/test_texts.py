@@ -123,14 +123,14 @@ def test_fingerprints_add_up(spark, documents, empty):
     assert fingerprints.fingerprinted(empty, ["doc_id"], {"f": "text"}).count() == 0
 
 
-def test_likeness_of_repetitive_texts(spark):
-    # Made up for the test: one pair over and over and one line over and over.
+def test_likeness_of_repetitive_and_very_long_texts(spark):
+    # Made up for the test: one pair over and over, one line over and over, and a long text cut to its start.
     words = [f"w{k}" for k in range(400)]
     said, line = " ".join(words), " ".join(words[:20])
-    others = " ".join(f"v{k}" for k in range(400))
+    long = [f"v{k}" for k in range(400_000)]
     texts = [
         (f"{said}{' so' * 400}", f"{said}{' so' * 200}", 0.75), ("\n".join([line] * 40), "\n".join([line] * 30), 0.75),
-        (said, line, 0.05), (said, others, 0.0),
+        (" ".join(long), " ".join(long[:100_000]), 0.25), (said, line, 0.05), (said, " ".join(long[:400]), 0.0),
     ]
     table = spark.createDataFrame([(k, *x) for k, x in enumerate(texts)], "k int, x string, y string, share double")
     made = fingerprints.fingerprinted(table, ["k"], {"a": "x", "b": "y"}).join(table, "k")
