@@ -95,6 +95,12 @@ def fitted_index(sample: np.ndarray, total: int, cosine: float, recall: float =
     return index._replace(radius=float(np.quantile(far, recall)) + 1e-9)
 
 
+def _one_cell(length: int) -> Index:
+    """An index for vectors of a length that few have: all lie in one cell."""
+    half = length // 2
+    return Index((np.zeros((1, half)), np.zeros((1, length - half))), 0.0)
+
+
 def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """``roots`` after linking each a with its b; a root is its group's smallest member."""
     while len(a):
@@ -120,11 +126,12 @@ def near_vectors(
     Each vector lies in one cell of the index and looks into all cells within
     the radius; a pair counts once, from whichever side meets it.  Crowded cells
     are cut into blocks that meet pairwise.  A block returns counts and a
-    spanning forest of its links, never the pairs.
+    spanning forest of its links, never the pairs.  Only vectors of one length
+    are compared; each length that many vectors have gets an index of its own.
 
     A vector links with nothing if it is null, zero, holds a null, NaN or
-    infinity, has a null key, or isn't as long as most.  Rows that repeat both
-    key and vector are one vector.
+    infinity, or has a null key.  Rows that repeat both key and vector are one
+    vector.
     """
     named = vectors.select(F.col(key).alias("id"), F.xxhash64(column).alias("version"), F.col(column).alias("vector"))
     sound = (
@@ -133,16 +140,27 @@ def near_vectors(
         & F.exists("vector", lambda x: x != 0)
     )
     rows = named.where(sound)
-    lengths = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    if not lengths:
+    if rows.isEmpty():
         return named.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    length, total = lengths[0]
-    rows = rows.where(F.size("vector") == length).dropDuplicates(["id", "version"])
-    sample = rows.orderBy(F.xxhash64("id", "version")).limit(SAMPLE).select("vector").toArrow()
-    index = fitted_index(unit(_matrix(sample["vector"], sample.num_rows)), total, cosine, recall)
+    # Fewer vectors than fill four cells get a single one, whose number is the length below zero.
+    common = rows.groupBy(F.size("vector").alias("n")).count().where((F.col("count") >= 4 * CELL) & (F.col("n") > 1)).orderBy("n").collect()
+    rows = rows.dropDuplicates(["id", "version"])
+    indexes, first, used = {}, {}, 0
+    for length, total in common:
+        own = rows.where(F.size("vector") == length).orderBy(F.xxhash64("id", "version"))
+        sample = own.limit(SAMPLE).select("vector").toArrow()
+        indexes[length] = fitted_index(unit(_matrix(sample["vector"], sample.num_rows)), total, cosine, recall)
+        first[length] = used
+        used += len(indexes[length].codebooks[0]) * len(indexes[length].codebooks[1])
 
     def cells(values: pd.Series) -> pd.Series:
-        return pd.Series(index.cells(unit(np.stack(values)))) if len(values) else pd.Series([], dtype=object)
+        found, lengths = np.empty(len(values), object), np.array([len(x) for x in values], int)
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            index = indexes.get(length) or _one_cell(length)
+            for row, visited in zip(at, index.cells(unit(np.stack(values.iloc[at])))):
+                found[row] = visited + first.get(length, -length)
+        return pd.Series(found, dtype=object)
 
     placed = stored(rows.withColumn("cells", F.pandas_udf(cells, "array<int>")("vector")), "cells")
     # Each vector looks into all its cells and lies in the first one.
@@ -163,6 +181,7 @@ def near_vectors(
     def compare(block: pa.Table) -> pa.Table:
         ids, version = block["id"].to_numpy(), block["version"].to_numpy()
         vector, lying = unit(_matrix(block["vector"], len(ids))), block["lies"].to_numpy()
+        index = indexes.get(vector.shape[1]) or _one_cell(vector.shape[1])
         names, node = np.unique(ids, return_inverse=True)
         roots, links = np.arange(len(names)), np.zeros(len(ids), np.int64)
         there, here = np.flatnonzero(lying), np.flatnonzero(~lying)

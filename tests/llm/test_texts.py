@@ -101,6 +101,17 @@ def test_near_vectors_equal_all_pairs(spark):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_every_length(spark):
+    random = np.random.default_rng(3)
+    many = [random.normal(size=n).tolist() for n in (8, 6) for _ in range(900)]
+    vectors = [*many, many[0], many[900], [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [5.0], [7.0]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = near_vectors.near_vectors(table, 0.9999).toPandas().set_index("vec_id")
+    pairs = [(0, 1800), (900, 1801), (1802, 1803), (1804, 1805)]
+    assert all(found.n_links[b] == 1 and found.component_id[b] == a for a, b in pairs)
+    assert found.n_links.sum() == 2 * len(pairs)
+
+
 def test_licence_expressions_and_phrases():
     assert licences.evaluate("MIT OR GPL-2.0 AND Apache-2.0") == (["mit", "gpl-2.0", "apache-2.0"], 1.0)
     assert licences.evaluate("(MIT OR GPL-2.0) AND CC-BY-NC-4.0")[1] == 0.2
