@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.llm import licences, lines, near_vectors, ngram_join, packing, quality, records, sharding, word_encoding
+from equitylens.llm import (
+    lexical, licences, lines, near_vectors, ngram_join, packing, quality, records, sharding, toxicity, word_encoding,
+)
 from equitylens.llm.tokens import tokenizer_file
 from equitylens.settings import scratch_path
 
@@ -101,3 +103,18 @@ def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def ranked_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return lexical.ranked_documents(table(spark, root, "documents"), table(spark, root, "benchmark"), k=50)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, learnt from the labels of four fifths of the keys."""
+    documents = table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(documents, table(spark, root, "labels").where(~held_out))
+    return toxicity.scored(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
