@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from equitylens.llm.batches import with_text_columns
 from equitylens.llm.restoring import Reader, fitted_reader
+from equitylens.llm.storage import stored
 from equitylens.llm.words import mixed, slices, utf8, words
 
 #: Hashed features: each word, and its first 4 to 8 bytes.
@@ -21,6 +22,8 @@ SEPARATORS = np.ones(256, bool)
 SEPARATORS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 #: A feature tells something if so many toxic texts have it, so many standard deviations above chance.
 SIGHTINGS, DEVIATIONS = 3, 5.0
+#: Most labelled texts that the model is fitted on.
+SAMPLE = 20_000
 #: One in so many labelled texts sets the scale of scores instead of the evidence.
 ASIDE = 5
 
@@ -88,11 +91,14 @@ def fitted_scale(strength: np.ndarray, toxic: np.ndarray, clean: np.ndarray) ->
     return float(fit[0]), max(float(fit[1]), 0.0)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
-    """A model from all ``labels`` (key, ``label`` 1 for toxic texts and 0 for others).
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE
+) -> Model:
+    """A model from ``labels`` (key, ``label`` 1 for toxic texts and 0 for others).
 
-    The character language model counts all ``documents``; features are counted over
-    all labelled ones, a task at a time.  What reaches the driver is bounded by the
+    The character language model counts all ``documents``.  Features are counted over at
+    most ``sample`` labelled texts, picked by a hash of the key: few enough labels to send
+    to each task, so that no text travels.  What reaches the driver is bounded by the
     number of hashed features.  Null labels and keys are left out; of several labels
     for a key the highest counts.  Without toxic examples no text is told from others.
     """
@@ -100,6 +106,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, key: str = "doc_id", t
     known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(
         F.max(F.col(label)).cast("int").alias("toxic")
     )
+    known = F.broadcast(stored(known.orderBy(F.xxhash64("key"), "key").limit(sample), "labels"))
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(known, "key")
     aside = F.pmod(F.xxhash64("key"), F.lit(ASIDE)) == 0
 
