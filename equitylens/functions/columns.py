@@ -47,10 +47,10 @@ def _sql_number(x: float) -> str:
 
 
 def clipped_growth_sql(current: str, prior: str) -> str:
-    """SQL for growth as scored: 0 on a decline, else ``|current / prior - 1|``;
-    NULL when either value is NULL or the prior value is 0."""
-    return (f"CASE WHEN {current} IS NULL OR {prior} IS NULL OR {prior} = 0 THEN NULL "
-            f"WHEN {current} < {prior} THEN 0.0D "
+    """SQL for growth as scored: 0 on a decline, from 0 too, else
+    ``|current / prior - 1|``; NULL when either value is NULL, or on no decline
+    from 0."""
+    return (f"CASE WHEN {current} < {prior} THEN 0.0D "
             f"ELSE abs(try_divide({current}, {prior}) - 1.0D) END")
 
 

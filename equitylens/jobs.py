@@ -31,7 +31,7 @@ from equitylens.settings import BUSINESS_DATE, checkpointed, scratch_path
 from equitylens.sources import conform as cf
 from equitylens.sources.sinks import overwrite_table, read_snapshot, replace_snapshot
 from equitylens.sources.tables import Inputs
-from equitylens.streaming import deliveries as streams
+from equitylens.streaming import deliveries as streams, monthly
 
 BACKFILL_START = dt.date(2024, 12, 2)
 
@@ -449,3 +449,15 @@ def quote_feed_stream(spark: SparkSession, root: str, out: str | None = None) ->
     sources = {exchange: _source(root, table) for exchange, table in cf.FEED_TABLES.items()}
     streams.quote_feed_stream(spark, sources, f"{out}/quotes", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quotes").select(*streams.QUOTE_COLUMNS)
+
+
+def bars_stream_compaction(spark: SparkSession, root: str, out: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Stream the price deliveries of ``root`` into a bars table kept by month,
+    merge its small files and return the table's usable bars.  Under a given
+    ``out`` others may be reading, so replaced files stay for a day."""
+    keep = dt.timedelta(0) if out is None else dt.timedelta(days=1)
+    out = _out(spark, out, "monthly-bars")
+    monthly.monthly_bars_stream(spark, _source(root, "stock_prices"), f"{out}/bars",
+                                f"{out}/checkpoint", files_per_batch, keep=keep)
+    return monthly.read_bars(spark, f"{out}/bars")

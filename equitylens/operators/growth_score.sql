@@ -31,26 +31,26 @@ bal AS (
     WHERE k = 1
 ),
 gi AS (SELECT ticker, comtypecode,
-           CASE WHEN isa3 IS NULL OR p_isa3 IS NULL OR p_isa3 = 0 THEN NULL
-                WHEN isa3 < p_isa3 THEN 0 ELSE abs(isa3 / p_isa3 - 1) END AS g_isa3,
-           CASE WHEN isa5 IS NULL OR p_isa5 IS NULL OR p_isa5 = 0 THEN NULL
-                WHEN isa5 < p_isa5 THEN 0 ELSE abs(isa5 / p_isa5 - 1) END AS g_isa5,
-           CASE WHEN isa16 IS NULL OR p_isa16 IS NULL OR p_isa16 = 0 THEN NULL
-                WHEN isa16 < p_isa16 THEN 0 ELSE abs(isa16 / p_isa16 - 1) END AS g_isa16,
-           CASE WHEN isb27 IS NULL OR p_isb27 IS NULL OR p_isb27 = 0 THEN NULL
-                WHEN isb27 < p_isb27 THEN 0 ELSE abs(isb27 / p_isb27 - 1) END AS g_isb27,
-           CASE WHEN isb38 IS NULL OR p_isb38 IS NULL OR p_isb38 = 0 THEN NULL
-                WHEN isb38 < p_isb38 THEN 0 ELSE abs(isb38 / p_isb38 - 1) END AS g_isb38,
-           CASE WHEN isi64 IS NULL OR p_isi64 IS NULL OR p_isi64 = 0 THEN NULL
-                WHEN isi64 < p_isi64 THEN 0 ELSE abs(isi64 / p_isi64 - 1) END AS g_isi64,
-           CASE WHEN isi100 IS NULL OR p_isi100 IS NULL OR p_isi100 = 0 THEN NULL
-                WHEN isi100 < p_isi100 THEN 0 ELSE abs(isi100 / p_isi100 - 1) END AS g_isi100
+           CASE WHEN isa3 < p_isa3 THEN 0
+                WHEN p_isa3 = 0 THEN NULL ELSE abs(isa3 / p_isa3 - 1) END AS g_isa3,
+           CASE WHEN isa5 < p_isa5 THEN 0
+                WHEN p_isa5 = 0 THEN NULL ELSE abs(isa5 / p_isa5 - 1) END AS g_isa5,
+           CASE WHEN isa16 < p_isa16 THEN 0
+                WHEN p_isa16 = 0 THEN NULL ELSE abs(isa16 / p_isa16 - 1) END AS g_isa16,
+           CASE WHEN isb27 < p_isb27 THEN 0
+                WHEN p_isb27 = 0 THEN NULL ELSE abs(isb27 / p_isb27 - 1) END AS g_isb27,
+           CASE WHEN isb38 < p_isb38 THEN 0
+                WHEN p_isb38 = 0 THEN NULL ELSE abs(isb38 / p_isb38 - 1) END AS g_isb38,
+           CASE WHEN isi64 < p_isi64 THEN 0
+                WHEN p_isi64 = 0 THEN NULL ELSE abs(isi64 / p_isi64 - 1) END AS g_isi64,
+           CASE WHEN isi100 < p_isi100 THEN 0
+                WHEN p_isi100 = 0 THEN NULL ELSE abs(isi100 / p_isi100 - 1) END AS g_isi100
        FROM inc),
 gb AS (SELECT ticker,
-           CASE WHEN bsa53 IS NULL OR p_bsa53 IS NULL OR p_bsa53 = 0 THEN NULL
-                WHEN bsa53 < p_bsa53 THEN 0 ELSE abs(bsa53 / p_bsa53 - 1) END AS g_bsa53,
-           CASE WHEN bsa80 IS NULL OR p_bsa80 IS NULL OR p_bsa80 = 0 THEN NULL
-                WHEN bsa80 < p_bsa80 THEN 0 ELSE abs(bsa80 / p_bsa80 - 1) END AS g_bsa80
+           CASE WHEN bsa53 < p_bsa53 THEN 0
+                WHEN p_bsa53 = 0 THEN NULL ELSE abs(bsa53 / p_bsa53 - 1) END AS g_bsa53,
+           CASE WHEN bsa80 < p_bsa80 THEN 0
+                WHEN p_bsa80 = 0 THEN NULL ELSE abs(bsa80 / p_bsa80 - 1) END AS g_bsa80
        FROM bal),
 p AS (SELECT gi.ticker, comtypecode,
            CASE WHEN g_isa3 IS NULL THEN NULL WHEN g_isa3 >= 0.30 THEN 4 WHEN g_isa3 >= 0.15 THEN 3

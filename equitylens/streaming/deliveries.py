@@ -82,8 +82,8 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def _run(updates: DataFrame, checkpoint: str,
-         handler: Callable[[DataFrame, int], None], mode: str = "update") -> None:
+def run_batches(updates: DataFrame, checkpoint: str,
+                handler: Callable[[DataFrame, int], None], mode: str = "update") -> None:
     query = (updates.writeStream.outputMode(mode)
              .option("checkpointLocation", checkpoint)
              .foreachBatch(handler).trigger(availableNow=True).start())
@@ -101,7 +101,7 @@ def price_bars_upsert_stream(spark: SparkSession, source: str, bars_path: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, bars_path, batch_id)
 
-    _run(updates, checkpoint, merge)
+    run_batches(updates, checkpoint, merge)
 
 
 def indicators_since(bars: DataFrame, since: DataFrame, rsi_rows: int = 14) -> DataFrame:
@@ -153,7 +153,7 @@ def stock_indicator_stream(spark: SparkSession, source: str, bars_path: str,
         bars = read_current(batch.sparkSession, bars_path).select(*KEY, "close")
         write_batch(indicators_since(bars, since), indicators_path, batch_id)
 
-    _run(latest_deliveries(prices).select(*BAR_COLUMNS), checkpoint, merge)
+    run_batches(latest_deliveries(prices).select(*BAR_COLUMNS), checkpoint, merge)
 
 
 def read_indicators(spark: SparkSession, path: str) -> DataFrame:

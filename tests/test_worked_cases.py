@@ -175,7 +175,7 @@ def test_clipped_growth_points(spark):
     pts = [r[0] for r in df.select(growth_points(f"({clipped_growth_sql('cur', 'prior')})")
                                    ).collect()]
     # 115/100 - 1 is just under 0.15 in doubles, so it earns 2 points.
-    assert pts == [4, 2, 0, 4, 4, None, None, None]
+    assert pts == [4, 2, 0, 4, 4, None, 0, None]
 
 
 def test_growth_score_grade(spark):
