@@ -17,9 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.operators import fundamentals, quality, series, valuation
+from equitylens.operators import fundamentals, quality, risk, series, valuation
 from equitylens.operators.indicators import rolling_price_stats, stock_snapshot
-from equitylens.plans import industry, rating, stock
+from equitylens.plans import backtest, industry, publish, rating, stock
 from equitylens.plans.backfill import (
     industry_overview_history,
     liquidity_rank_history as liquidity_history,
@@ -157,6 +157,13 @@ def stock_rsi_as_of(spark: SparkSession, root: str,
     return stock.stock_rsi_as_of(_snapshot(_inputs(spark, root), as_of))
 
 
+def stock_risk_profile(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Volatility, deepest fall and beta of each stock over its last 240 bars."""
+    inp = _inputs(spark, root)
+    return risk.stock_risk_profile(cf.conform_price_bars(inp.stock_prices), ticker_industry_level2(spark, root),
+                                   cf.industry_series(inp.industry_indexes), as_of)
+
+
 def stale_tickers(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE) -> DataFrame:
     return quality.stale_tickers(_bars(_inputs(spark, root)), as_of)
 
@@ -252,6 +259,12 @@ def stock_growth_qoq(spark: SparkSession, root: str) -> DataFrame:
                                      inp.organizations, inp.icb_industries, basis="qoq")
 
 
+def industry_growth(spark: SparkSession, root: str) -> DataFrame:
+    inp = _inputs(spark, root)
+    return fundamentals.industry_growth(inp.income_statements, inp.balance_sheets,
+                                        inp.organizations, inp.icb_industries)
+
+
 def balance_growth(spark: SparkSession, root: str) -> DataFrame:
     return fundamentals.balance_growth(_inputs(spark, root).balance_sheets)
 
@@ -375,6 +388,77 @@ def statement_restatements(spark: SparkSession, root: str) -> DataFrame:
     return quality.statement_restatements(inp.income_statements, inp.balance_sheets)
 
 
+def bar_quote_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    inp = _inputs(spark, root)
+    return quality.bar_quote_reconciliation(cf.conform_price_bars(inp.stock_prices),
+                                            cf.exchange_quotes(_feeds(inp)))
+
+
+# --- published snapshots ----------------------------------------------------
+
+def _published_slice(df: DataFrame, out: str, name: str, as_of: dt.date) -> DataFrame:
+    """Replace date ``as_of``'s slice of table ``name`` under ``out`` and read it back."""
+    path = f"{out.rstrip('/')}/{name}"
+    replace_snapshot(df, path, as_of)
+    return read_snapshot(df.sparkSession, path, df.schema).where(
+        F.col("tradingdate") == F.lit(as_of)).select(*df.columns)
+
+
+def stock_overview_columns(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
+                           out: str | None = None) -> DataFrame:
+    """Replace the date's slice of the published stock overview and return it."""
+    return _published_slice(stock_overview(spark, root, as_of), _out(spark, out, "stock-overview"),
+                            "stock_overview", as_of)
+
+
+def stock_rating_columns(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
+                         out: str | None = None, today: dt.date | None = None) -> DataFrame:
+    """Replace the date's slice of the published stock rating and return it."""
+    return _published_slice(stock_rating(spark, root, as_of, today), _out(spark, out, "stock-rating"),
+                            "stock_rating", as_of)
+
+
+def industry_overview_columns(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
+                              out: str | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Replace the date's slice of the published industry overview and return it."""
+    return _published_slice(industry_overview(spark, root, as_of, now), _out(spark, out, "industry-overview"),
+                            "industry_overview", as_of)
+
+
+def _database(spark: SparkSession) -> str:
+    """A fresh catalog database whose tables lie in the shared scratch folder."""
+    path = scratch_path(spark, "published")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{path}'")
+    return name
+
+
+def publish_date_range(spark: SparkSession, root: str, start: dt.date = BACKFILL_START,
+                       end: dt.date = BUSINESS_DATE, database: str | None = None) -> DataFrame:
+    """Publish the three daily snapshots of each trading day in a range to catalog
+    tables of ``database`` (default: a fresh one); rows and mean scores read back."""
+    return publish.publish_date_range(_inputs(spark, root), start, end, database or _database(spark))
+
+
+#: Last day that ``published_rows_as_of`` publishes when it is given no database.
+PUBLISHED_UNTIL = dt.date(2024, 12, 24)
+
+
+def published_rows_as_of(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
+                         database: str | None = None) -> DataFrame:
+    """What a dashboard shows for a date: each ticker's newest published rows in
+    ``database``.  Without one, a range that reaches beyond the date is published first."""
+    if database is None:
+        database = _database(spark)
+        publish.publish_date_range(_inputs(spark, root), BACKFILL_START, PUBLISHED_UNTIL, database)
+    return publish.published_rows_as_of(spark, database, ticker_industry_level2(spark, root), as_of)
+
+
+def rating_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Later returns by rating grade, for ratings at every month's end."""
+    return backtest.rating_backtest(_inputs(spark, root))
+
+
 # --- many dates in one run --------------------------------------------------
 
 def liquidity_rank_history(spark: SparkSession, root: str, start: dt.date = BACKFILL_START,
@@ -408,7 +492,7 @@ def daily_refresh(spark: SparkSession, root: str, out: str | None = None,
                   ) -> DataFrame:
     """Produce all seven results for ``as_of`` under ``out`` (default: a fresh
     folder below the cluster's shared checkpoint folder) and return, per
-    result, the number of rows read back from what was written.
+    result, where it lies and the rows and dates read back from there.
     ``bucketed_table`` saves the de-duplicated bars as a catalog table bucketed
     by ticker, so the per-ticker windows read them without a shuffle."""
     return run_refresh(_inputs(spark, root), as_of, out, bucketed_table=bucketed_table)

@@ -31,11 +31,15 @@ from equitylens.sources.conform import (
 BANKS_L2, INSURERS_L2 = "8300", "8500"
 
 
+def quarter_end() -> Column:
+    """Last day of a statement row's calendar quarter."""
+    year_start = F.make_date(F.col("yearreport"), F.lit(1), F.lit(1))
+    return F.date_sub(F.add_months(year_start, F.col("lengthreport") * 3), 1)
+
+
 def quarter_ended_by(as_of: dt.date) -> Column:
     """True for statement rows whose fiscal quarter ended on or before ``as_of``."""
-    year_start = F.make_date(F.col("yearreport"), F.lit(1), F.lit(1))
-    end = F.date_sub(F.add_months(year_start, F.col("lengthreport") * 3), 1)
-    return end <= F.lit(as_of)
+    return quarter_end() <= F.lit(as_of)
 
 
 def with_prior_year(df: DataFrame, items: Sequence[str], prefix: str = "prior_") -> DataFrame:
@@ -90,6 +94,19 @@ def growth_rate(x: Column, prior: Column) -> Column:
     return safe_div(x, F.coalesce(prior, x)) - 1.0
 
 
+def company_quarters(income: DataFrame, balance: DataFrame, organizations: DataFrame,
+                     industries: DataFrame) -> DataFrame:
+    """Every active quarter with both statements and a known industry: the five
+    sector-aware items under the level-2 industry's code and name."""
+    inc = active_quarters(income)
+    bal = active_quarters(balance).select(*STATEMENT_KEY, "bsa78")
+    levels = industry_levels(industries).select("icbcode", "l2_code", "l2_name")
+    return (inc.join(bal, list(STATEMENT_KEY), "inner")
+            .join(organizations.select("ticker", "icbcode"), "ticker", "inner")
+            .join(levels, "icbcode", "inner")
+            .select(*STATEMENT_KEY, "l2_code", "l2_name", *sector_items(F.col("l2_code"))))
+
+
 def stock_growth(income: DataFrame, balance: DataFrame, organizations: DataFrame,
                  industries: DataFrame, basis: str = "yoy") -> DataFrame:
     """Growth of five sector-aware items for every active quarter.
@@ -99,13 +116,7 @@ def stock_growth(income: DataFrame, balance: DataFrame, organizations: DataFrame
     company's result depends on another company.  Returns ticker, yearreport,
     lengthreport, the five rates and the level-2 industry code and name.
     """
-    inc = active_quarters(income)
-    bal = active_quarters(balance).select(*STATEMENT_KEY, "bsa78")
-    levels = industry_levels(industries).select("icbcode", "l2_code", "l2_name")
-    rows = (inc.join(bal, list(STATEMENT_KEY), "inner")
-            .join(organizations.select("ticker", "icbcode"), "ticker", "inner")
-            .join(levels, "icbcode", "inner")
-            .select(*STATEMENT_KEY, "l2_code", "l2_name", *sector_items(F.col("l2_code"))))
+    rows = company_quarters(income, balance, organizations, industries)
     if basis == "yoy":
         rows = with_prior_year(rows, GROWTH_ITEMS)
     elif basis == "qoq":
@@ -119,6 +130,28 @@ def stock_growth(income: DataFrame, balance: DataFrame, organizations: DataFrame
     )
 
 
+def industry_growth(income: DataFrame, balance: DataFrame, organizations: DataFrame,
+                    industries: DataFrame) -> DataFrame:
+    """Year-on-year growth of each level-2 industry's total sales, net profit and
+    equity per quarter.
+
+    Totals take only companies that have the item in both years, so a company that
+    starts or stops reporting causes no growth; ``companies`` counts them all.  NULL
+    when no company has both, or their earlier total is 0.
+    """
+    items = ("netsale", "net_profit", "equity")
+    rows = with_prior_year(company_quarters(income, balance, organizations, industries), items)
+
+    def growth(item: str) -> Column:
+        both = F.col(item).isNotNull() & F.col(f"prior_{item}").isNotNull()
+        now, before = (F.sum(F.when(both, F.col(c))) for c in (item, f"prior_{item}"))
+        return (safe_div(now, before) - 1.0).alias(f"icb_{item}")
+
+    return rows.groupBy(F.col("l2_code").alias("icbcode"), F.col("l2_name").alias("icbname"),
+                        "yearreport", "lengthreport").agg(
+        F.count(F.lit(1)).alias("companies"), *[growth(x) for x in items])
+
+
 def balance_growth(balance: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Growth (in percent) of total assets and paid-in capital in each
     ticker's latest quarter against the same quarter of the prior available
@@ -165,19 +198,32 @@ def growth_score(income: DataFrame, balance: DataFrame,
                                          INCOME_ITEMS))
     bal = latest_quarter(with_prior_year(one_version_per_quarter(balance),
                                          BALANCE_ITEMS))
-    inc_pts = inc.select("ticker", "comtypecode", *[
-        growth_points(f"({clipped_growth_sql(c, f'prior_{c}')})").alias(f"p_{c}")
-        for c in INCOME_ITEMS])
-    bal_pts = bal.select("ticker", *[
+    return scored_growth(inc.join(bal.drop("yearreport", "lengthreport", "status"), "ticker"), ["ticker"])
+
+
+def quarter_points(statements: DataFrame, items: Sequence[str], lag_days: int) -> DataFrame:
+    """Every quarter of one statement table with its items and their prior values,
+    from the day it is known (``tradingdate``: ``lag_days`` after the quarter's end)
+    to the day before the ticker's next quarter is (``valid_until``)."""
+    rows = with_prior_year(one_version_per_quarter(statements), items)
+    known = F.date_add(quarter_end(), lag_days)
+    w = Window.partitionBy("ticker").orderBy("yearreport", "lengthreport")
+    return rows.withColumns({"tradingdate": known, "valid_until": F.date_sub(F.lead(known).over(w), 1)})
+
+
+def scored_growth(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Growth score and grade from rows holding a ticker's latest income and balance
+    items with their prior values."""
+    points = rows.select(*keys, "comtypecode", *[
         growth_points(f"({clipped_growth_sql(c, f'prior_{c}')})").alias(f"p_{c}")
-        for c in BALANCE_ITEMS])
+        for c in (*INCOME_ITEMS, *BALANCE_ITEMS)])
     t = F.col("comtypecode")
     p1 = (F.when(t == "NH", F.col("p_isb38")).when(t == "BH", F.col("p_isi64"))
           .otherwise(F.col("p_isa3")))
     p2 = (F.when(t == "NH", F.col("p_isb27")).when(t == "BH", F.col("p_isi100"))
           .otherwise(F.col("p_isa5")))
     total = p1 + p2 + F.col("p_isa16") + F.col("p_bsa53") + F.lit(2) * F.col("p_bsa80")
-    return inc_pts.join(bal_pts, "ticker", "inner").select(
-        "ticker", "comtypecode",
+    return points.select(
+        *keys, "comtypecode",
         (total.cast("double") / F.lit(6.0)).alias("growth"),
     ).withColumn("growth_grade", letter_grade("growth"))

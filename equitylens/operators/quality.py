@@ -148,3 +148,26 @@ def statement_restatements(income: DataFrame, balance: DataFrame) -> DataFrame:
             .select(F.lit(name).alias("statement"), *STATEMENT_KEY, "versions",
                     "active_versions"))
     return versions(income, "income").unionByName(versions(balance, "balance"))
+
+
+def bar_quote_reconciliation(bars: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Days on which clean bars and exchange quotes don't agree, one row a finding.
+
+    ``issue`` is the first that applies: ``no_quote`` or ``no_bar`` for a day that only
+    one side has, ``close`` for closes more than 0.005 apart and ``volume`` for unequal
+    volumes, or a value that just one side has.  A bar is compared with the quote of
+    each exchange.  UPCOM closes aren't adjusted, so they are shown but not compared.
+    """
+    left = bars.select("ticker", "tradingdate", F.col("close").alias("bar_close"),
+                       F.col("volume").alias("bar_volume"), F.lit(True).alias("_bar"))
+    right = quotes.select("ticker", "tradingdate", "exchange", F.col("close").alias("quote_close"),
+                          F.col("volume").alias("quote_volume"))
+    both = left.join(right, ["ticker", "tradingdate"], "full")
+    close, quoted = F.col("bar_close"), F.col("quote_close")
+    apart = (close.isNull() != quoted.isNull()) | F.coalesce(F.abs(close - quoted) > 0.005, F.lit(False))
+    issue = (F.when(F.col("exchange").isNull(), "no_quote").when(F.col("_bar").isNull(), "no_bar")
+             .when((F.col("exchange") != "UPCOM") & apart, "close")
+             .when(~F.col("bar_volume").eqNullSafe(F.col("quote_volume")), "volume"))
+    return both.withColumn("issue", issue).where(F.col("issue").isNotNull()).select(
+        "ticker", "tradingdate", "exchange", "issue", "bar_close", "quote_close",
+        "bar_volume", "quote_volume")

@@ -112,11 +112,13 @@ def stock_bar_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFram
     ).drop("_gain", "_loss")
 
 
-def stock_state_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def stock_state_history(bars: DataFrame, start: dt.date, end: dt.date,
+                        dates: DataFrame | None = None) -> DataFrame:
     """One row per (ticker, snapshot date) for every ticker with a bar through
     the date: its newest bar's statistics, smoothed closes only when that bar
-    is dated on the snapshot date, and the stock signals."""
-    dates = snapshot_dates(bars, start, end)
+    is dated on the snapshot date, and the stock signals.  ``dates`` names the
+    snapshot dates (default: all with a bar)."""
+    dates = snapshot_dates(bars, start, end) if dates is None else dates
     spread = spread_over_dates(stock_bar_history(bars, start, end), dates, start, end)
     on_day = F.col("tradingdate") == F.col(SNAP)
     emas = [F.when(on_day, F.col(c)).alias(c) for c in EMA_COLUMNS]
@@ -174,12 +176,12 @@ def stock_overview_history(inputs: Inputs, start: dt.date, end: dt.date) -> Data
         "book_value", "average_pe_12m", "average_pb_12m", "stock_valuation", "buy_zone",
         "attractive_zone", "tracking_zone", "sell_zone", "total_assets_growth",
         "paid_in_capital_growth", "peg",
-        F.col("uptrend_pos").alias("uptrend_rank_tmp"),
-        F.col("marcap_pos").alias("marcap_rank_tmp"),
-        F.col("average_price_10d_pos").alias("average_price_10d_rank_tmp"),
-        F.col("accumulate_point_pos").alias("accumulate_point_rank_tmp"),
-        F.col("cash_flow_momentum_pos").alias("cash_flow_momentum_rank_tmp"),
-        F.col("cash_flow_pos").alias("cash_flow_rank_tmp"),
+        F.col("uptrend_pos").cast("int").alias("uptrend_rank_tmp"),
+        F.col("marcap_pos").cast("int").alias("marcap_rank_tmp"),
+        F.col("average_price_10d_pos").cast("int").alias("average_price_10d_rank_tmp"),
+        F.col("accumulate_point_pos").cast("int").alias("accumulate_point_rank_tmp"),
+        F.col("cash_flow_momentum_pos").cast("int").alias("cash_flow_momentum_rank_tmp"),
+        F.col("cash_flow_pos").cast("int").alias("cash_flow_rank_tmp"),
         F.col("universe").alias("v_total_stock"),
         "liquidity", "marcap_rank", "buy_point", "uptrend_rank", "cash_flow_rank",
         "cash_flow_momentum_rank",
@@ -296,8 +298,16 @@ def stock_rating_history(inputs: Inputs, start: dt.date, end: dt.date) -> DataFr
     """The stock rating for every bar date in ``[start, end]``; growth and
     value scores do not depend on the date, momentum and ranks do."""
     bars = checkpointed(cf.bars_as_stored(inputs.stock_prices))
-    dates = snapshot_dates(bars, start, end)
-    state = stock_state_history(bars, start, end).select(
+    return rating_history(inputs, bars, snapshot_dates(bars, start, end), start, end,
+                          fundamentals.growth_score(inputs.income_statements, inputs.balance_sheets),
+                          valuation.value_score(inputs.daily_ratios))
+
+
+def rating_history(inputs: Inputs, bars: DataFrame, dates: DataFrame, start: dt.date, end: dt.date,
+                   growth: DataFrame, value: DataFrame) -> DataFrame:
+    """The stock rating as of each of ``dates``, from growth and value scores per
+    ticker, or per ticker and snapshot date."""
+    state = stock_state_history(bars, start, end, dates).select(
         "ticker", SNAP, "cash_flow_momentum", "rsi")
     keys = ["ticker", SNAP]
     cfm = ascending_ranks(state, ["ticker"], ["cash_flow_momentum"], groups=[SNAP],
@@ -312,11 +322,10 @@ def stock_rating_history(inputs: Inputs, start: dt.date, end: dt.date) -> DataFr
         *keys, F.when(F.col("rsi").isNotNull(),
                       F.lit(RANK_WEIGHT) * scaled("cash_flow_momentum_pos", "universe", 10)
                       + rsi_points + flow_point).alias("momentum"))
-    growth = fundamentals.growth_score(inputs.income_statements, inputs.balance_sheets)
-    value = valuation.value_score(inputs.daily_ratios)
+    on = [k for k in keys if k in growth.columns]
     rows = (momentum.join(growth.where(F.col("growth").isNotNull())
-                          .select("ticker", "growth", "growth_grade"), "ticker")
-            .join(value.select("ticker", "value", "value_grade"), "ticker"))
+                          .select(*on, "growth", "growth_grade"), on)
+            .join(value.select(*on, "value", "value_grade"), on))
     ranked = ascending_ranks(rows, ["ticker"], ["growth"], groups=[SNAP], suffix="_pos")
     # One row per snapshot date: bounded by the length of the range.
     quoted = F.broadcast(quoted_universe_history(quotes, start, end, dates))

@@ -47,13 +47,13 @@ def momentum_frame(snapshot: DataFrame, flows: DataFrame) -> DataFrame:
                     "ticker", "left")
 
 
-def with_momentum(ranked: DataFrame) -> DataFrame:
-    """Momentum from a ``momentum_frame`` carrying ``cash_flow_momentum_pos``
-    and ``universe`` (the cash-flow-momentum rank over every ticker)."""
+def with_momentum(ranked: DataFrame, cfm: F.Column | None = None) -> DataFrame:
+    """Momentum from a ``momentum_frame`` and ``cfm``, the cash-flow-momentum rank
+    score over every ticker (default: from ``cash_flow_momentum_pos`` and ``universe``)."""
     rsi_points = F.when(F.col("rsi") > RSI_CAP, F.lit(0.0)).otherwise(
         F.lit(RSI_WEIGHT) * F.col("rsi"))
     flow_point = F.when(F.col("money_flow") > FLOW_THRESHOLD, F.lit(1.0)).otherwise(F.lit(0.0))
-    cfm = scaled("cash_flow_momentum_pos", "universe", 10)
+    cfm = scaled("cash_flow_momentum_pos", "universe", 10) if cfm is None else cfm
     momentum = F.when(F.col("rsi").isNotNull(),
                       F.lit(RANK_WEIGHT) * cfm + rsi_points + flow_point)
     return ranked.select("*", cfm.alias("cfm_rank_score"), momentum.alias("momentum")
@@ -114,6 +114,18 @@ def composite_rating(growth: DataFrame, value: DataFrame, momentum: DataFrame,
     return _composite_columns(ranked.crossJoin(one_row(n)), as_of, today)
 
 
+def rating_from_overview(overview: DataFrame, snapshot: DataFrame, flows: DataFrame,
+                         growth: DataFrame, value: DataFrame, quoted: DataFrame, as_of: dt.date,
+                         today: dt.date | None = None) -> DataFrame:
+    """``composite_rating`` that takes the cash-flow-momentum rank score from the
+    published overview of the same date instead of ranking the market again."""
+    frame = (overview.select("ticker", "cash_flow_momentum_rank")
+             .join(snapshot.select("ticker", "rsi"), "ticker")
+             .join(flows.select("ticker", "money_flow"), "ticker"))
+    momentum = with_momentum(frame, F.col("cash_flow_momentum_rank"))
+    return composite_rating(growth, value, momentum, quoted, as_of, today)
+
+
 def rating_from_snapshot(snapshot: DataFrame, flows: DataFrame, growth: DataFrame,
                          value: DataFrame, quoted: DataFrame, as_of: dt.date,
                          today: dt.date | None = None) -> DataFrame:
@@ -142,12 +154,13 @@ def rating_from_snapshot(snapshot: DataFrame, flows: DataFrame, growth: DataFram
 
 
 def stock_rating(rating: DataFrame) -> DataFrame:
-    """The composite rating under the published serving table's column names."""
+    """The composite rating under the published serving table's column names; its
+    date is a timestamp there, midnight in the session's time zone."""
     return rating.select(
         "id", "ticker", "date_create", "growth", "value", "momentum", "dsc_rating",
         F.col("growth_grade").alias("growth_ranking"),
         F.col("momentum_grade").alias("momentum_ranking"),
         F.col("value_grade").alias("value_ranking"),
         F.col("rating_grade").alias("dsc_rating_ranking"),
-        "tradingdate",
+        F.col("tradingdate").cast("timestamp").alias("tradingdate"),
     )

@@ -169,12 +169,12 @@ def stock_overview(bars: DataFrame, ratios: DataFrame, organizations: DataFrame,
         "book_value", "average_pe_12m", "average_pb_12m", "stock_valuation", "buy_zone",
         "attractive_zone", "tracking_zone", "sell_zone", "total_assets_growth",
         "paid_in_capital_growth", "peg",
-        F.col("uptrend_pos").alias("uptrend_rank_tmp"),
-        F.col("marcap_pos").alias("marcap_rank_tmp"),
-        F.col("average_price_10d_pos").alias("average_price_10d_rank_tmp"),
-        F.col("accumulate_point_pos").alias("accumulate_point_rank_tmp"),
-        F.col("cash_flow_momentum_pos").alias("cash_flow_momentum_rank_tmp"),
-        F.col("cash_flow_pos").alias("cash_flow_rank_tmp"),
+        F.col("uptrend_pos").cast("int").alias("uptrend_rank_tmp"),
+        F.col("marcap_pos").cast("int").alias("marcap_rank_tmp"),
+        F.col("average_price_10d_pos").cast("int").alias("average_price_10d_rank_tmp"),
+        F.col("accumulate_point_pos").cast("int").alias("accumulate_point_rank_tmp"),
+        F.col("cash_flow_momentum_pos").cast("int").alias("cash_flow_momentum_rank_tmp"),
+        F.col("cash_flow_pos").cast("int").alias("cash_flow_rank_tmp"),
         F.col("universe").alias("v_total_stock"),
         "liquidity", "marcap_rank", "buy_point", "uptrend_rank", "cash_flow_rank",
         "cash_flow_momentum_rank",

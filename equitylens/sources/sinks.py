@@ -11,11 +11,14 @@ the date.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from equitylens.settings import checkpointed
+
 LEGACY_PARQUET = {
     "spark.sql.parquet.writeLegacyFormat": "true",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
@@ -75,6 +78,33 @@ def replace_snapshot(df: DataFrame, target: str, as_of: dt.date,
     return target
 
 
+def replace_dates(df: DataFrame, table: str, dates: list[dt.date],
+                  date_col: str = "tradingdate") -> None:
+    """Replace the slices of all ``dates`` in the catalog table ``table`` with the rows
+    of ``df``, creating the table if absent; a date without rows is cleared.  Other
+    dates are untouched, and rows of other dates aren't written.
+
+    ``df`` is computed before anything is replaced.  All dates with rows are then
+    replaced by one statement.
+    """
+    spark = df.sparkSession
+    rows = checkpointed(df.where(F.col(date_col).cast("date").isin(dates)))
+    held = {x[0] for x in rows.select(F.col(date_col).cast("date")).distinct().collect()}
+    if not spark.catalog.tableExists(table):
+        rows.limit(0).write.partitionBy(date_col).saveAsTable(table)
+    columns = [c for c in rows.columns if c != date_col]
+    view = f"equitylens_dates_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    names = ", ".join(f"`{c}`" for c in columns)
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({date_col}) "
+                  f"SELECT /*+ REBALANCE({date_col}) */ {names}, {date_col} FROM {view}")
+    for day in sorted(set(dates) - held):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({date_col} = DATE'{day}') "
+                  f"SELECT {names} FROM {view} WHERE false")
+    spark.catalog.dropTempView(view)
+
+
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a snapshot table; ``tradingdate`` comes from the partition folders.
     A known ``schema`` (including the date column) skips schema inference."""
@@ -94,12 +124,10 @@ def latest_published(spark: SparkSession, path: str, keys: list[str], as_of: dt.
 
 
 @contextmanager
-def legacy_parquet(spark: SparkSession):
-    """Within the block, write Parquet in the legacy layout with corrected
-    INT96 dates, for older readers; the session's own settings come back
-    afterwards."""
-    before = {k: spark.conf.get(k, None) for k in LEGACY_PARQUET}
-    for k, v in LEGACY_PARQUET.items():
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that hold within the block; the former ones come back after it."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
         spark.conf.set(k, v)
     try:
         yield
@@ -109,3 +137,9 @@ def legacy_parquet(spark: SparkSession):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def legacy_parquet(spark: SparkSession):
+    """Within the block, write Parquet in the legacy layout with corrected
+    INT96 dates, for older readers."""
+    return settings(spark, LEGACY_PARQUET)

@@ -39,15 +39,15 @@ def test_replace_snapshot_is_idempotent_and_clears_empty_dates(spark, tmp_path):
 def test_daily_refresh_writes_seven_results(spark, tmp_path):
     root = f"{tmp_path}/refresh"
     from tests.conftest import data_dir
-    out = {r["result"]: r["rows"] for r in
+    out = {r["result"]: r["row_count"] for r in
            jobs.daily_refresh(spark, f"{data_dir()}/sf0.001", root).collect()}
     assert set(out) == {"stock_ema", "stock_rsi", "industry_ema", "stock_growth",
                         "stock_overview", "stock_rating", "industry_overview"}
     assert out["stock_overview"] > 0 and out["stock_ema"] > 0
-    again = {r["result"]: r["rows"] for r in
+    again = {r["result"]: r["row_count"] for r in
              jobs.daily_refresh(spark, f"{data_dir()}/sf0.001", root).collect()}
     assert again == out
-    bucketed = {r["result"]: r["rows"] for r in
+    bucketed = {r["result"]: r["row_count"] for r in
                 jobs.daily_refresh(spark, f"{data_dir()}/sf0.001", f"{tmp_path}/bucketed",
                                    bucketed_table="refresh_bars_test").collect()}
     assert bucketed == out
