@@ -45,6 +45,20 @@ def _among(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.searchsorted(known, tokens, "right") > np.searchsorted(known, tokens)
 
 
+def _reached(links: list[tuple[int, int]]) -> set[int]:
+    """Places that links join to place 0."""
+    beside = {}
+    for a, b in links:
+        beside.setdefault(a, []).append(b)
+        beside.setdefault(b, []).append(a)
+    reached, ahead = {0}, [0]
+    while ahead:
+        new = [x for x in beside.get(ahead.pop(), []) if x not in reached]
+        reached.update(new)
+        ahead += new
+    return reached
+
+
 def near_duplicates(
     documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -63,7 +77,8 @@ def near_duplicates(
        A somewhat longer start shares several, which leaves out most others.
     3. Texts that share such a shingle form a group, and a signature tree finds
        the links within it.  Groups with the same first member are one.  A large
-       group is cut into blocks that meet pairwise.
+       group is cut into parts that each meet its first member; only texts that
+       aren't joined to it so meet the other parts.
 
     A text without words, or null, is linked with nothing, nor is a null key.
     """
@@ -97,37 +112,33 @@ def near_duplicates(
 
     heads = with_text_columns(rows, "text", "head array<long>, a long, least int", head)
     firsts = same.select(F.col("first").alias("id"), "a")
-    entries = heads.join(firsts, ["id", "a"]).select("id", "least", F.explode("head").alias("token"))
-    entries = stored(entries, "heads")
+    heads = stored(heads.join(firsts, ["id", "a"]).select("id", "least", "head"), "heads")
 
     def shared(rows: DataFrame) -> DataFrame:
-        """Rows whose shingle others have too, with the ``leader``, the first of all that have it."""
-        leaders = rows.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-        return rows.join(leaders.select("token", "leader"), "token")
+        """Rows (id, token) whose token others have too, with the ``leader``, the first of all that have it.
+
+        Counting and joining read the same rows, dealt by token once.
+        """
+        dealt = rows.repartition("token")
+        leaders = dealt.groupBy("token").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
+        return dealt.join(leaders.select("token", "leader"), "token")
 
     # A text that shares fewer shingles with all others than it would with one similar text drops out.
-    near = stored(shared(entries), "shared")
-    likely = near.groupBy("id", "least").agg(F.count_distinct("token").alias("n")).where("n >= least").select("id")
+    near = stored(shared(heads.select("id", F.explode("head").alias("token"))).select("id", "token"), "shared")
+    likely = near.groupBy("id").agg(F.count_distinct("token").alias("n")).join(heads.select("id", "least"), "id").where("n >= least")
     # A group goes by its first member, so that groups with much the same members become one.
-    members = stored(shared(near.drop("leader").join(likely, "id")).select("leader", "id").distinct(), "groups")
-    held = members.groupBy("leader").agg(F.count("*").alias("held"))
-
-    # Which blocks of its group a text goes to: its own with each other one.
-    parts = F.ceil(F.col("held") / BLOCK)
-    own = F.pmod(F.xxhash64("id"), parts)
-    meets = F.transform(
-        F.sequence(F.lit(0).cast("long"), parts - 1), lambda x: F.xxhash64("leader", F.least(x, own), F.greatest(x, own))
-    )
-    wanted = members.join(held, "leader").withColumn("block", F.explode(meets)).groupBy("id").agg(F.collect_list("block").alias("blocks"))
+    members = shared(near.join(likely.select("id"), "id")).select("leader", "id").distinct()
+    members = stored(members, "groups")
+    held = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    members = members.join(held, "leader").withColumn("own", F.pmod(F.xxhash64("id"), "parts"))
     bundles = max(members.count() // BUNDLE, 1)
-    # Texts travel, not their sets: these are larger, and quickly made again.
-    texts = rows.join(wanted, "id").select("id", "text", F.explode("blocks").alias("block"))
 
     def search(bundle: pa.Table) -> pa.Table:
-        bundle = bundle.sort_by("block")
-        ids, block = bundle["id"].to_numpy(), bundle["block"].to_numpy()
+        """Links within each block; without b, a member of a larger group that they don't join to its leader."""
+        bundle = bundle.sort_by([("block", "ascending"), ("id", "ascending")])
+        ids, block, parted = (bundle[x].to_numpy() for x in ("id", "block", "parted"))
         cuts = np.flatnonzero(np.append(True, block[1:] != block[:-1])).tolist() + [len(ids)]
-        links = []
+        links, apart = [], []
         for a, b in zip(cuts, cuts[1:]):
             sets = []
             for batch in bundle.slice(a, b - a).select(["text"]).to_batches():
@@ -135,11 +146,41 @@ def near_duplicates(
                     sets += shingle_sets(part["text"], size)
             places = [k for k, x in enumerate(sets) if len(x)]
             found = linked([sets[k] for k in places], percent) if len(places) > 1 else []
-            links += [(ids[a + places[x]], ids[a + places[y]]) for x, y in found]
-        pairs = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
-
-    found = texts.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle")).applyInArrow(search, "a long, b long")
+            found = [(places[x], places[y]) for x, y in found]
+            links += [(ids[a + x], ids[a + y]) for x, y in found]
+            if parted[a]:
+                reached = _reached(found)
+                apart += [(ids[a], ids[a + k]) for k in range(1, b - a) if k not in reached]
+        pairs, left = np.array(links, np.int64).reshape(-1, 2), np.array(apart, np.int64).reshape(-1, 2)
+        none = pa.nulls(len(pairs), pa.int64()), pa.nulls(len(left), pa.int64())
+        return pa.table({
+            "a": np.append(pairs[:, 0], left[:, 1]), "b": pa.chunked_array([pairs[:, 1], none[1]]),
+            "leader": pa.chunked_array([none[0], left[:, 0]]),
+        })
+
+    def searched(wanted: DataFrame) -> DataFrame:
+        """``search`` in blocks of texts, from (id, block, parted)."""
+        blocks = wanted.groupBy("id").agg(F.collect_list(F.struct("block", "parted")).alias("blocks"))
+        # Texts travel, not their sets: these are larger, and quickly made again.
+        texts = rows.join(blocks, "id").select("id", "text", F.inline("blocks"))
+        return texts.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle")).applyInArrow(search, "a long, b long, leader long")
+
+    # First each part of a group meets the group's leader, which goes to all parts.
+    every = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
+    places = F.when(F.col("id") == F.col("leader"), every).otherwise(F.array("own"))
+    first = members.select("id", "leader", "parts", F.explode(places).alias("part")).select(
+        "id", F.xxhash64("leader", "part").alias("block"), (F.col("parts") > 1).alias("parted")
+    )
+    found = stored(searched(first), "links")
+    # Then members that no links join to the leader meet all other parts; those joined to it needn't meet each other.
+    apart = found.where("b is null").select("leader", F.col("a").alias("id"), F.lit(True).alias("apart"))
+    left = members.join(apart, ["leader", "id"], "left")
+    open_parts = left.where("apart").groupBy("leader").agg(F.collect_set("own").alias("open"))
+    others = F.filter(F.when(F.col("apart"), every).otherwise(F.col("open")), lambda x: x != F.col("own"))
+    second = left.join(open_parts, "leader").select("id", "leader", "own", F.explode(others).alias("part")).select(
+        "id", F.xxhash64("leader", F.least("own", "part"), F.greatest("own", "part")).alias("block"), F.lit(False).alias("parted")
+    )
+    found = found.where("b is not null").select("a", "b").union(searched(second).select("a", "b"))
     merged = components(copies.union(found)).withColumnRenamed("node", "id")
     return described.join(merged, "id", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id")
