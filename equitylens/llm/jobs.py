@@ -64,8 +64,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grades(labels: DataFrame) -> DataFrame:
-    """0 for poor texts, 1 for good but toxic ones, 2 for good ones; null where a label is."""
-    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    """0 for toxic texts, 1 for poor ones, 2 for good ones; null where a label is."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
     return labels.select("doc_id", grade.alias("grade"))
 
 

@@ -24,11 +24,10 @@ HELD_OUT, KEPT = 5, 0.99
 
 
 class Model(NamedTuple):
-    """P(grade > k, if it is k or more) = logistic(weights[k] . features + biases[k]).
+    """P(grade > k) = logistic(weights . features + biases[k]), biases falling with k.
 
-    Each step has weights of its own, as what sets good texts apart from poor
-    ones says little about what sets them apart from toxic ones.  Texts with a
-    chance of grade k + 1 or more of at least ``chances[k]`` are accepted.
+    All grades share the weights; only the thresholds between them differ.  Texts with
+    a chance of grade k + 1 or more of at least ``chances[k]`` are accepted.
     """
 
     weights: np.ndarray
@@ -37,8 +36,7 @@ class Model(NamedTuple):
 
     def tails(self, hashed: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """For each text, the chances that its grade is 1 or more, 2 or more and so on."""
-        steps = [logistic(scores(w, hashed, counts) + b) for w, b in zip(self.weights, self.biases)]
-        return np.cumprod(np.stack(steps, 1), 1)
+        return logistic(scores(self.weights, hashed, counts)[:, None] + self.biases)
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,50 +69,73 @@ def scores(weights: np.ndarray, hashed: np.ndarray, counts: np.ndarray) -> np.nd
     return (sums[ends] - sums[ends - EACH * counts]) / np.sqrt(np.maximum(counts, 1))
 
 
-def fitted_step(texts: list[np.ndarray], better: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias that tell the ``better`` texts (1) from the others (0), by
-    adaptive gradient steps on the log-likelihood.
+class Text(NamedTuple):
+    """Distinct features of a text and how often each occurs, over the root of its length."""
 
-    A feature's steps are as long as its evidence, the log odds that a text with
-    it is better or not: so a few telling words outweigh the many that say nothing.
+    index: np.ndarray
+    share: np.ndarray
+
+
+def likelihood_slopes(score: np.ndarray, biases: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How the log-likelihood of each text's grade changes with its score and with each bias.
+
+    A grade's chance is the difference between the chances of that grade or more and of
+    more than it.
     """
-    n, share = len(texts), (better.sum() + 1) / (len(texts) + 2)
-    held = np.outer([1 - share, share], np.full(WEIGHTS, float(PRIOR)))
-    for text, side in zip(texts, better):
-        held[side, np.unique(text)] += 1
-    rate = RATE * np.abs(np.log(held[1] / held[0] * (1 - share) / share))
-    weights, seen = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-4)
-    bias, moved = np.log(share / (1 - share)), 1.0
+    above = np.pad(logistic(score[:, None] + biases), ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
+    each = np.arange(len(grades))
+    upper, lower = above[each, grades], above[each, grades + 1]
+    chance = np.maximum(upper - lower, 1e-9)
+    slopes = np.zeros(above.shape)
+    slopes[each, grades] += upper * (1 - upper) / chance
+    slopes[each, grades + 1] -= lower * (1 - lower) / chance
+    return 1 - upper - lower, slopes[:, 1:-1]
+
+
+def fitted_weights(texts: list[Text], grades: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shared weights and ordered biases, by adaptive gradient steps on the log-likelihood.
+
+    A feature's steps are as long as its evidence, the log odds that a text with it lies
+    above a threshold or not: so a few telling words outweigh the many that say nothing.
+    """
+    n, evidence, biases = len(texts), np.zeros(WEIGHTS), np.zeros(levels - 1)
+    held = np.zeros((levels, WEIGHTS))
+    for text, grade in zip(texts, grades):
+        held[grade, text.index] += 1
+    for k in range(levels - 1):
+        share = ((grades > k).sum() + 1) / (n + 2)
+        better, worse = held[k + 1 :].sum(0) + PRIOR * share, held[: k + 1].sum(0) + PRIOR * (1 - share)
+        evidence = np.maximum(evidence, np.abs(np.log(better / worse * (1 - share) / share)))
+        biases[k] = np.log(share / (1 - share))
+    weights, seen, moved = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-4), np.ones(levels - 1)
     random = np.random.default_rng(0)
     for _ in range(EPOCHS):
         order = random.permutation(n)
         for rows in (order[i : i + BATCH] for i in range(0, n, BATCH)):
-            index = np.concatenate([texts[r] for r in rows])
-            counts = np.array([len(texts[r]) // EACH for r in rows])
-            off = (logistic(scores(weights, index, counts) + bias) - better[rows]) / len(rows)
-            pull = off / np.sqrt(np.maximum(counts, 1))
-            step = np.bincount(index, np.repeat(pull, EACH * counts), WEIGHTS) + DECAY * weights
+            index, share = (np.concatenate([texts[r][j] for r in rows]) for j in (0, 1))
+            text = np.repeat(np.arange(len(rows)), [len(texts[r].index) for r in rows])
+            score = np.bincount(text, weights[index] * share, len(rows))
+            up, turn = likelihood_slopes(score, biases, grades[rows])
+            step = np.bincount(index, up[text] * share, WEIGHTS) / len(rows) - DECAY * weights
             seen += step**2
-            weights -= rate * step / np.sqrt(seen)
-            moved += off.sum() ** 2
-            bias -= RATE * off.sum() / np.sqrt(moved)
-    return weights.astype(np.float32), bias
+            weights += RATE * evidence * step / np.sqrt(seen)
+            turn = turn.sum(0) / len(rows)
+            moved += turn**2
+            biases = np.sort(biases + RATE * turn / np.sqrt(moved))[::-1]
+    return weights.astype(np.float32), biases
 
 
-def fitted(hashed: np.ndarray, counts: np.ndarray, grades: np.ndarray, levels: int) -> Model:
-    """A model whose steps are fitted on most texts, and its chances set on the others."""
-    texts = np.split(hashed, EACH * np.cumsum(counts)[:-1]) if len(counts) else []
+def fitted(texts: list[Text], grades: np.ndarray, levels: int) -> Model:
+    """A model fitted on most texts, and its chances set on the others."""
     # Every fifth text of each grade.
     aside = np.zeros(len(grades), bool)
     aside[np.argsort(grades, kind="stable")[HELD_OUT // 2 :: HELD_OUT]] = True
-    steps = []
-    for k in range(levels - 1):
-        rows = np.flatnonzero(~aside & (grades >= k))
-        steps.append(fitted_step([texts[r] for r in rows], (grades[rows] > k).astype(int)))
-    model = Model(np.stack([w for w, _ in steps]), np.array([b for _, b in steps]), np.zeros(levels - 1))
-    tails = model.tails(hashed[np.repeat(aside, EACH * counts)], counts[aside])
+    most = np.flatnonzero(~aside)
+    weights, biases = fitted_weights([texts[r] for r in most], grades[most], levels)
+    model, others = Model(weights, biases, np.zeros(levels - 1)), [r for r in np.flatnonzero(aside) if len(texts[r].index)]
+    score = np.array([weights[texts[r].index] @ texts[r].share for r in others])
     for k in range(levels - 1):
-        good = tails[(grades[aside] > k) & (counts[aside] > 0), k]
+        good = logistic(score[grades[others] > k] + biases[k]) if others else score
         model.chances[k] = np.quantile(good, 1 - KEPT, method="lower") if len(good) else 0.0
     return model
 
@@ -136,17 +157,16 @@ def fit_quality(
     )
     examples = documents.select(key, text).join(picked, key)
 
-    def hashed(rows: pa.RecordBatch) -> list:
+    def counted(rows: pa.RecordBatch) -> list:
+        """No more than WEIGHTS entries for a text, however long it is."""
         index, counts = features(rows[text])
-        offsets = np.append(0, EACH * np.cumsum(counts)).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, index), counts]
-
-    table = with_text_columns(examples, text, "hashed array<int>, words long", hashed).toArrow()
-    index = table["hashed"].combine_chunks()
-    index = index.flatten() if isinstance(index, pa.Array) else pa.concat_arrays([x.flatten() for x in index.chunks])
-    return fitted(
-        index.to_numpy(zero_copy_only=False), table["words"].to_numpy(), table["grade"].to_numpy(), levels
-    )
+        cuts = EACH * np.append(0, np.cumsum(counts))
+        each = [np.unique(index[a:b], return_counts=True) for a, b in zip(cuts, cuts[1:])]
+        return [[x for x, _ in each], [n / np.sqrt(max(c, 1)) for (_, n), c in zip(each, counts)]]
+
+    table = with_text_columns(examples, text, "features array<int>, share array<float>", counted).toArrow()
+    texts = [Text(np.asarray(x.values, np.int64), np.asarray(y.values, np.float64)) for x, y in zip(table["features"], table["share"])]
+    return fitted(texts, table["grade"].to_numpy(), levels)
 
 
 def graded(

@@ -86,6 +86,29 @@ def test_near_texts_equal_all_pairs(documents, empty, rows, size, percent):
     assert ngram_join.near_duplicates(empty, size, percent).count() == 0
 
 
+@pytest.mark.parametrize("block", [7, 512])
+def test_large_groups_lose_no_link(spark, monkeypatch, block):
+    """Copies with few to many changed words, so that some link only through others."""
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
+    random = np.random.default_rng(1)
+    said = [f"w{k}" for k in range(300)]
+    base, texts = random.choice(said, 60), []
+    for _ in range(90):
+        text = base.copy()
+        text[random.choice(60, int(random.integers(0, 8)), replace=False)] = random.choice(said)
+        texts.append(text.tolist())
+    sets = [{tuple(x[k : k + 3]) for k in range(58)} for x in texts]
+    root = list(range(90))
+    for _ in range(3):
+        for a in range(90):
+            for b in range(90):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    root[a] = root[b] = min(root[a], root[b])
+    documents = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    found = ngram_join.near_duplicates(documents, 3, 80).orderBy("doc_id").toPandas()
+    assert found.component_id.tolist() == root and 1 < len(set(root)) < 60
+
+
 def test_near_vectors_equal_all_pairs(spark):
     random = np.random.default_rng(2)
     base = random.normal(size=(300, 8))
