@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from equitylens.llm.words import mixed, shingles, slices, words
 FEW, COMMON = 8, 200_000
 #: Most texts of a group that meet in one task, twice; texts in one bundle of groups, on average.
 BLOCK, BUNDLE = 512, 1000
+#: Bits of the bitmap of keys that a join with texts wants.
+MARKS = 1 << 26
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,6 +62,25 @@ def _reached(links: list[tuple[int, int]]) -> set[int]:
     return reached
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, so that a join with it
+    shuffles less.  None that it needs goes.
+
+    A bitmap of MARKS hashed keys goes to each task, however many keys are wanted.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(mark % 64 as int))")).alias("bits")
+    held = wanted.select(mark.alias("mark")).groupBy(F.expr("mark div 64").alias("word")).agg(bits).toArrow()
+    marks = np.zeros(MARKS // 64, np.int64)
+    marks[held["word"].to_numpy()] = held["bits"].to_numpy()
+
+    def marked(values: pd.Series) -> pd.Series:
+        place = values.to_numpy()
+        return pd.Series(marks[place // 64] >> (place % 64) & 1 == 1)
+
+    return rows.where(F.pandas_udf(marked, "boolean")(mark))
+
+
 def near_duplicates(
     documents: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -162,7 +184,7 @@ def near_duplicates(
         """``search`` in blocks of texts, from (id, block, parted)."""
         blocks = wanted.groupBy("id").agg(F.collect_list(F.struct("block", "parted")).alias("blocks"))
         # Texts travel, not their sets: these are larger, and quickly made again.
-        texts = rows.join(blocks, "id").select("id", "text", F.inline("blocks"))
+        texts = likely_rows(rows, wanted, "id").join(blocks, "id").select("id", "text", F.inline("blocks"))
         return texts.groupBy(F.pmod("block", F.lit(bundles)).alias("bundle")).applyInArrow(search, "a long, b long, leader long")
 
     # First each part of a group meets the group's leader, which goes to all parts.
