@@ -19,6 +19,8 @@ from equitylens.llm.words import mixed, shingles, slices, words
 FEW, COMMON = 8, 200_000
 #: Most texts of a group that meet in one task, twice; texts in one bundle of groups, on average.
 BLOCK, BUNDLE = 512, 1000
+#: Bytes of text that a task turns into shingles at once, and what its writer buffers of them.
+SLICE_BYTES, WRITER = 1 << 18, {"parquet.block.size": str(1 << 24), "parquet.enable.dictionary": "false"}
 #: Bits of the bitmap of keys that a join with texts wants.
 MARKS = 1 << 26
 
@@ -114,7 +116,7 @@ def near_duplicates(
         return [[len(x) for x in sets], sums, scrambled, early]
 
     ddl = "n_shingles long, a long, b long, early array<long>"
-    described = stored(with_text_columns(rows, "text", ddl, describe), "shingle-sets")
+    described = stored(with_text_columns(rows, "text", ddl, describe, slice_bytes=SLICE_BYTES), "shingle-sets", **WRITER)
     seen = described.select(F.explode("early").alias("token")).groupBy("token").count()
     top = seen.where(F.col("count") > FEW).orderBy(F.desc("count"), "token").limit(COMMON).select("token").toArrow()
     common = np.sort(top["token"].to_numpy().astype(np.int64).view(np.uint64))
@@ -132,9 +134,9 @@ def near_duplicates(
             sums.append(int(_signed(tokens.sum(keepdims=True, dtype=np.uint64))[0]))
         return [found, sums, least]
 
-    heads = with_text_columns(rows, "text", "head array<long>, a long, least int", head)
+    heads = with_text_columns(rows, "text", "head array<long>, a long, least int", head, slice_bytes=SLICE_BYTES)
     firsts = same.select(F.col("first").alias("id"), "a")
-    heads = stored(heads.join(firsts, ["id", "a"]).select("id", "least", "head"), "heads")
+    heads = stored(heads.join(firsts, ["id", "a"]).select("id", "least", "head"), "heads", **WRITER)
 
     def shared(rows: DataFrame) -> DataFrame:
         """Rows (id, token) whose token others have too, with the ``leader``, the first of all that have it.
@@ -164,7 +166,7 @@ def near_duplicates(
         for a, b in zip(cuts, cuts[1:]):
             sets = []
             for batch in bundle.slice(a, b - a).select(["text"]).to_batches():
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", SLICE_BYTES):
                     sets += shingle_sets(part["text"], size)
             places = [k for k, x in enumerate(sets) if len(x)]
             found = linked([sets[k] for k in places], percent) if len(places) > 1 else []
