@@ -17,7 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from equitylens.operators import fundamentals, quality, risk, series, valuation
+from equitylens.operators import (
+    distribution, fundamentals, market, quality, risk, series, snapshots, valuation,
+)
 from equitylens.operators.indicators import rolling_price_stats, stock_snapshot
 from equitylens.plans import backtest, industry, publish, rating, stock
 from equitylens.plans.backfill import (
@@ -31,7 +33,7 @@ from equitylens.settings import BUSINESS_DATE, checkpointed, scratch_path
 from equitylens.sources import conform as cf
 from equitylens.sources.sinks import overwrite_table, read_snapshot, replace_snapshot
 from equitylens.sources.tables import Inputs
-from equitylens.streaming import deliveries as streams, monthly
+from equitylens.streaming import deliveries as streams, matching, monthly, silence
 
 BACKFILL_START = dt.date(2024, 12, 2)
 
@@ -127,6 +129,35 @@ def rolling_indicator_history(spark: SparkSession, root: str) -> DataFrame:
     return rolling_price_stats(_bars(_inputs(spark, root)))
 
 
+def intraday_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Quarter-hour bars of the tickers that deliver snapshots during the day."""
+    return snapshots.intraday_bars(_inputs(spark, root).stock_prices)
+
+
+def price_distribution(spark: SparkSession, root: str, first: dt.date = dt.date(2015, 1, 1),
+                       last: dt.date = dt.date(2024, 12, 1), out: str | None = None) -> DataFrame:
+    """Write the monthly price summaries under ``out``; return each ticker's price
+    quantiles from the month of ``first`` to that of ``last``, read from them."""
+    summaries = distribution.monthly_price_summaries(_inputs(spark, root).stock_prices)
+    stored = _published(summaries, _out(spark, out, "price-summaries"), "monthly_price_summaries")
+    return distribution.price_distribution(stored, first, last)
+
+
+# --- the market day by day --------------------------------------------------
+
+def market_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Rising and falling stocks, new highs and lows per day, industry and market."""
+    return market.market_breadth(cf.conform_price_bars(_inputs(spark, root).stock_prices),
+                                 ticker_industry_level2(spark, root))
+
+
+def industry_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """A daily price index of each level-2 industry from its companies' bars."""
+    inp = _inputs(spark, root)
+    return market.industry_price_index(cf.conform_price_bars(inp.stock_prices), cf.conform_daily_ratios(inp.daily_ratios),
+                                       ticker_industry_level2(spark, root))
+
+
 # --- business-date series ---------------------------------------------------
 
 def last_n_bars(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE,
@@ -236,6 +267,19 @@ def point_in_time_value_score(spark: SparkSession, root: str,
     return valuation.value_score(_inputs(spark, root).daily_ratios, as_of)
 
 
+#: Days after a quarter's end by which its statements are known.
+PUBLISHING_LAG = dt.timedelta(45)
+
+
+def profitability_valuation(spark: SparkSession, root: str, as_of: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Price-to-book of each stock against what its industry pays for its profitability."""
+    inp = _inputs(spark, root)
+    known = fundamentals.quarter_ended_by(as_of - PUBLISHING_LAG)
+    return valuation.profitability_valuation(
+        cf.align_statements(inp.income_statements.where(known), inp.balance_sheets.where(known)),
+        valuation.latest_stock_ratios(inp.daily_ratios, as_of), ticker_industry_level2(spark, root))
+
+
 # --- fundamentals -----------------------------------------------------------
 
 def stock_growth(spark: SparkSession, root: str, now: dt.datetime | None = None,
@@ -394,6 +438,12 @@ def bar_quote_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                                             cf.exchange_quotes(_feeds(inp)))
 
 
+def restated_snapshots(spark: SparkSession, root: str, start: dt.date = BACKFILL_START,
+                       end: dt.date = BUSINESS_DATE) -> DataFrame:
+    """Published figures of a range of dates that later deliveries have changed."""
+    return snapshots.restated_snapshots(_inputs(spark, root).stock_prices, start, end)
+
+
 # --- published snapshots ----------------------------------------------------
 
 def _published_slice(df: DataFrame, out: str, name: str, as_of: dt.date) -> DataFrame:
@@ -545,3 +595,20 @@ def bars_stream_compaction(spark: SparkSession, root: str, out: str | None = Non
     monthly.monthly_bars_stream(spark, _source(root, "stock_prices"), f"{out}/bars",
                                 f"{out}/checkpoint", files_per_batch, keep=keep)
     return monthly.read_bars(spark, f"{out}/bars")
+
+
+def silent_ticker_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Watch the price deliveries of ``root`` for tickers that fall silent; return all
+    silences.  The alerts as they were raised lie under ``out``."""
+    out = _out(spark, out, "silent-tickers")
+    silence.silent_ticker_stream(spark, _source(root, "stock_prices"), f"{out}/silences", f"{out}/checkpoint")
+    return silence.read_silences(spark, f"{out}/silences")
+
+
+def quote_delivery_match_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Match the exchange quotes of ``root`` with the price deliveries as both arrive;
+    quotes without a delivery in time have none."""
+    out = _out(spark, out, "quote-matches")
+    quotes = {exchange: _source(root, table) for exchange, table in cf.FEED_TABLES.items()}
+    matching.quote_delivery_match_stream(spark, _source(root, "stock_prices"), quotes, f"{out}/matches", f"{out}/checkpoint")
+    return matching.read_matches(spark, f"{out}/matches", cf.exchange_quotes(_feeds(_inputs(spark, root))))

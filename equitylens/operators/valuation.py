@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.functions.columns import band_points, letter_grade, safe_div
@@ -126,3 +126,35 @@ def value_score(ratios: DataFrame, as_of: dt.date | None = None,
     value = (band_points("pe", "pe_mean", "pe_sd") + band_points("pb", "pb_mean", "pb_sd")) / 2.0
     return stats.select("*", value.cast("double").alias("value")).withColumn(
         "value_grade", letter_grade("value"))
+
+
+def profitability_valuation(statements: DataFrame, ratios: DataFrame, ticker_industry: DataFrame,
+                            fewest: int = 3) -> DataFrame:
+    """How dear each stock is for its return on equity, compared with its industry.
+
+    ``statements`` are conformed quarters that were known on the business date, and
+    ``ratios`` the latest ones on it.  ``roe`` is the net profit of the newest four
+    calendar quarters, all of which must be there, over the newest equity.  A straight
+    line through each level-2 industry's companies gives the price-to-book ratio that
+    fits a company's ``roe``; ``premium`` is how far its own lies above.  No line goes
+    through fewer than ``fewest`` companies or through equal returns.
+    """
+    number = F.col("year") * 4 + F.col("quarter")
+    newest = F.max(number).over(Window.partitionBy("ticker"))
+    year = statements.select("ticker", "net_profit", "equity", number.alias("number"), newest.alias("newest")).where(
+        "number > newest - 4").groupBy("ticker").agg(
+        F.count("net_profit").alias("quarters"), F.sum("net_profit").alias("profit"),
+        F.max_by("equity", "number").alias("equity"))
+    companies = (
+        year.where("quarters = 4 AND equity > 0")
+        .select("ticker", (F.col("profit") / F.col("equity")).alias("roe"))
+        .join(ratios.where("pb > 0").select("ticker", "pb"), "ticker")
+        .join(ticker_industry.where("l2_code <> ''").select("ticker", "l2_code"), "ticker"))
+    fits = F.col("companies") >= fewest
+    lines = companies.groupBy("l2_code").agg(
+        F.count("*").alias("companies"), F.regr_slope("pb", "roe").alias("slope"), F.avg("roe").alias("mean_roe"),
+        F.avg("pb").alias("mean_pb"), (F.min("roe") < F.max("roe")).alias("differ"))
+    fitted = F.when(fits & F.col("differ"), F.col("mean_pb") + F.col("slope") * (F.col("roe") - F.col("mean_roe")))
+    return companies.join(lines, "l2_code").withColumn("fitted_pb", fitted).select(
+        "ticker", "l2_code", "companies", "roe", "pb", "fitted_pb",
+        F.when(F.col("fitted_pb") > 0, F.col("pb") / F.col("fitted_pb") - 1.0).alias("premium"))

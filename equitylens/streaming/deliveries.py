@@ -82,6 +82,12 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made, on whatever file system it lies."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_batches(updates: DataFrame, checkpoint: str,
                 handler: Callable[[DataFrame, int], None], mode: str = "update") -> None:
     query = (updates.writeStream.outputMode(mode)
@@ -163,10 +169,10 @@ def read_indicators(spark: SparkSession, path: str) -> DataFrame:
 QUOTE_COLUMNS = ("ticker", "tradingdate", "exchange", "open", "high", "low", "close", "volume")
 
 
-def quote_stream(spark: SparkSession, sources: dict[str, str],
-                 files_per_batch: int | None = None) -> DataFrame:
-    """The exchange feeds (exchange: source) as one tagged stream of active
-    quotes, exact repeats within a feed dropped by the state store."""
+def active_quotes(spark: SparkSession, sources: dict[str, str],
+                  files_per_batch: int | None = None) -> DataFrame:
+    """The exchange feeds (exchange: source) as one tagged stream of active quotes,
+    repeats included."""
     parts = []
     for exchange, source in sources.items():
         quotes = stream_table(spark, source, FEED_TABLES[exchange], files_per_batch)
@@ -178,7 +184,15 @@ def quote_stream(spark: SparkSession, sources: dict[str, str],
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.dropDuplicates(["ticker", "tradingdate", "exchange"])
+    return out
+
+
+def quote_stream(spark: SparkSession, sources: dict[str, str],
+                 files_per_batch: int | None = None) -> DataFrame:
+    """Active quotes of the exchange feeds, exact repeats within a feed dropped by
+    the state store."""
+    quotes = active_quotes(spark, sources, files_per_batch)
+    return quotes.dropDuplicates(["ticker", "tradingdate", "exchange"])
 
 
 def quote_feed_stream(spark: SparkSession, sources: dict[str, str],

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from equitylens.functions.columns import normalize_ticker
 from equitylens.sources.conform import BAR_COLUMNS, latest_deliveries, rejection_reason
 from equitylens.sources.tables import stream_table
-from equitylens.streaming.deliveries import BATCH, KEY, run_batches
+from equitylens.streaming.deliveries import BATCH, KEY, delete_folder, run_batches
 
 BARS = ("ticker string, tradingdate date, open double, high double, low double, close double, "
         f"volume long, updated_at timestamp, {BATCH} long, month date")
@@ -163,10 +163,8 @@ class Writer:
         """Delete this writer's own folders that were replaced at least ``keep`` ago."""
         before = time.time() - self.keep.total_seconds()
         gone = [x for x, at in self.replaced.items() if at <= before and x in self.made]
-        jvm = self.spark.sparkContext._jvm
         for folder in gone:
-            path = jvm.org.apache.hadoop.fs.Path(f"{self.table}/rows/{folder}")
-            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            delete_folder(self.spark, f"{self.table}/rows/{folder}")
             del self.replaced[folder]
         return gone
 
