@@ -37,14 +37,13 @@ def _suffixes(documents: DataFrame, run: int, line_words: int, key: str, text: s
 
 def _sorted_by(suffixes: DataFrame, parts: list[str]) -> DataFrame:
     """The suffixes whose ``parts`` occur more than once, with ``rank``: the order
-    of these parts among all that repeat.  Ranks spread over 62 bits, as the
-    ids do, so that their leading bits cut the order into even buckets."""
+    of these parts among all that repeat."""
     repeated = suffixes.groupBy(*parts).agg(F.count("*").alias("held")).where("held > 1").drop("held")
-    order = stored(
-        with_rank(repeated.withColumn("bucket", F.shiftright(parts[0], 50)), [], parts, "order"), "ranks"
-    )
-    width = (1 << 62) // max(order.count(), 1)
-    ranks = order.select(*parts, (F.col("order") * F.lit(width)).alias("rank_now"))
+    # Ranges of all parts together, so that a very common first part is cut too.
+    ranges = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = repeated.repartitionByRange(ranges, *parts).withColumn("bucket", F.spark_partition_id())
+    order = with_rank(stored(cut, "ranges"), [], parts, "order")
+    ranks = order.select(*parts, F.col("order").alias("rank_now"))
     ranked = suffixes.join(ranks, parts).select("doc", "at", "lines", "long", F.col("rank_now").alias("rank"))
     return stored(ranked.dropDuplicates(["doc", "at"]), "suffixes")
 
