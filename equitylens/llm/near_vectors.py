@@ -17,6 +17,8 @@ from equitylens.llm.storage import stored
 SAMPLE = 20_000
 #: Vectors that a cell should hold on average, and most that one task compares with as many.
 CELL, BLOCK = 200, 4096
+#: A vector whose copies are more than one in SHARES of all rows is joined by broadcast.
+SHARES = 1000
 #: Share of links at the very threshold that one side's traversal finds; a link
 #: is found from either side.
 RECALL = 0.98
@@ -130,24 +132,31 @@ def near_vectors(
     are compared; each length that many vectors have gets an index of its own.
 
     A vector links with nothing if it is null, zero, holds a null, NaN or
-    infinity, or has a null key.  Rows that repeat both key and vector are one
-    vector.
+    infinity, or has a null key; it keeps its own key as component.  Rows that
+    repeat both key and vector are one vector.  Equal vectors enter the index once
+    and count as often as they occur, so that any number of copies costs as
+    much as one.
     """
     named = vectors.select(F.col(key).alias("id"), F.xxhash64(column).alias("version"), F.col(column).alias("vector"))
-    sound = (
+    sound = F.coalesce(
         F.col("id").isNotNull()
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0)
+        & F.exists("vector", lambda x: x != 0), F.lit(False),
     )
     rows = named.where(sound)
+    alone = [F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")]
     if rows.isEmpty():
-        return named.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+        return named.select(*alone)
     # Fewer vectors than fill four cells get a single one, whose number is the length below zero.
-    common = rows.groupBy(F.size("vector").alias("n")).count().where((F.col("count") >= 4 * CELL) & (F.col("n") > 1)).orderBy("n").collect()
-    rows = rows.dropDuplicates(["id", "version"])
+    common = rows.groupBy(F.size("vector").alias("n")).agg(F.count_distinct("version").alias("count"))
+    common = common.where((F.col("count") >= 4 * CELL) & (F.col("n") > 1)).orderBy("n").collect()
+    members = stored(rows.select("id", "version").distinct(), "members")
+    # A vector goes by its smallest key.
+    leaders = stored(members.groupBy("version").agg(F.min("id").alias("leader"), F.count("*").alias("copies")), "leaders")
+    rows = rows.select("version", "vector").dropDuplicates(["version"])
     indexes, first, used = {}, {}, 0
     for length, total in common:
-        own = rows.where(F.size("vector") == length).orderBy(F.xxhash64("id", "version"))
+        own = rows.where(F.size("vector") == length).orderBy(F.xxhash64("version"))
         sample = own.limit(SAMPLE).select("vector").toArrow()
         indexes[length] = fitted_index(unit(_matrix(sample["vector"], sample.num_rows)), total, cosine, recall)
         first[length] = used
@@ -162,11 +171,12 @@ def near_vectors(
                 found[row] = visited + first.get(length, -length)
         return pd.Series(found, dtype=object)
 
+    rows = rows.join(leaders, "version").withColumnRenamed("leader", "id")
     placed = stored(rows.withColumn("cells", F.pandas_udf(cells, "array<int>")("vector")), "cells")
     # Each vector looks into all its cells and lies in the first one.
     looks = F.transform("cells", lambda x: F.struct(x.alias("cell"), F.lit(False).alias("lies")))
     lies = F.array(F.struct(F.get("cells", F.lit(0)).alias("cell"), F.lit(True).alias("lies")))
-    visits = placed.select("id", "version", "vector", F.explode(F.concat(lies, looks)).alias("visit")).select("*", "visit.*").drop("visit")
+    visits = placed.select("id", "version", "copies", "vector", F.explode(F.concat(lies, looks)).alias("visit")).select("*", "visit.*").drop("visit")
     # One row a cell; both sides of a crowded cell are cut, and each part meets all of the other side.
     crowd = visits.groupBy("cell").agg(
         F.ceil(F.count_if("lies") / BLOCK).alias("lying"), F.ceil(F.count_if(~F.col("lies")) / BLOCK).alias("looking")
@@ -175,11 +185,11 @@ def near_vectors(
     others = F.sequence(F.lit(0).cast("long"), F.when(F.col("lies"), F.col("looking")).otherwise(F.col("lying")) - 1)
     blocks = visits.join(crowd, "cell").withColumn("own", own).withColumn("other", F.explode(others)).select(
         "cell", F.when(F.col("lies"), F.col("own")).otherwise(F.col("other")).alias("row"),
-        F.when(F.col("lies"), F.col("other")).otherwise(F.col("own")).alias("column"), "id", "version", "lies", "vector",
+        F.when(F.col("lies"), F.col("other")).otherwise(F.col("own")).alias("column"), "id", "version", "copies", "lies", "vector",
     )
 
     def compare(block: pa.Table) -> pa.Table:
-        ids, version = block["id"].to_numpy(), block["version"].to_numpy()
+        ids, version, copies = (block[x].to_numpy() for x in ("id", "version", "copies"))
         vector, lying = unit(_matrix(block["vector"], len(ids))), block["lies"].to_numpy()
         index = indexes.get(vector.shape[1]) or _one_cell(vector.shape[1])
         names, node = np.unique(ids, return_inverse=True)
@@ -189,12 +199,12 @@ def near_vectors(
         for part in (here[k : k + 512] for k in range(0, len(here) if len(there) else 0, 512)):
             a, b = np.nonzero(vector[part] @ vector[there].T >= cosine)
             a, b = part[a], there[b]
-            other = (ids[a] != ids[b]) | (version[a] != version[b])
+            other = version[a] != version[b]
             a, b = a[other], b[other]
-            links += np.bincount(a, minlength=len(ids))
+            np.add.at(links, a, copies[b])
             # The far side counts the pair itself if it looks into the near side's cell.
             unseen = far[0][b, home[0][a]] + far[1][b, home[1][a]] > index.radius
-            links += np.bincount(b[unseen], minlength=len(ids))
+            np.add.at(links, b[unseen], copies[a[unseen]])
             roots = _joined(roots, node[a], node[b])
         found = np.flatnonzero((links > 0) | (roots[node] != node))
         return pa.table([ids[found], version[found], links[found], names[roots[node[found]]]], names=["id", "version", "links", "root"])
@@ -203,13 +213,23 @@ def near_vectors(
     found = stored(
         blocks.groupBy("cell", "row", "column").applyInArrow(compare, f"id {kind}, version long, links long, root {kind}"), "links"
     )
-    counts = found.groupBy("id", "version").agg(F.sum("links").alias("n_links"))
-    groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    return (
-        named.drop("vector").join(counts, ["id", "version"], "left")
-        .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select(
-            F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
-        )
+    # A key with several vectors joins these vectors' groups.
+    several = members.groupBy("id").agg(F.count("*").alias("held")).where("held > 1").select("id")
+    several = several.join(members, "id").join(leaders, "version").select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")).union(several))
+    counts = found.groupBy("version").agg(F.sum("links").alias("links"))
+    about = stored(
+        leaders.join(counts, "version", "left").join(groups.withColumnRenamed("node", "leader"), "leader", "left").select(
+            "version", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "leader").alias("component_id"),
+        ), "vectors",
     )
+    # At most SHARES vectors can each hold so large a share of all rows; the copies
+    # of such a vector stay where they are, and all others meet theirs in a shuffle.
+    large = F.col("copies") > members.count() / SHARES
+    often, seldom = about.where(large).drop("copies"), about.where(~large).drop("copies")
+    ids = named.where(sound).select("id", "version")
+    few = ids.join(F.broadcast(often.select("version")), "version", "left_anti").join(seldom, "version")
+    many = ids.join(F.broadcast(often), "version")
+    linked = few.unionByName(many).select(F.col("id").alias(key), "n_links", "component_id")
+    return linked.unionByName(named.where(~sound).select(*alone))
