@@ -21,6 +21,9 @@ HEAD, CHECK = struct.Struct("<QI"), struct.Struct("<I")
 # A body is: 1 if there is a key (1 byte), the key (8), bytes of an id, 2 or 4 (1), the ids.
 BODY = struct.Struct("<BqB")
 
+#: Bytes of text that a file takes, about.
+FILE_BYTES = 32 << 20
+
 INDEX = "file string, offset long, length long, doc_id long, before long, n_tokens long, ids_crc32 long"
 
 
@@ -61,8 +64,9 @@ def write_records(
     """Each text's ids and ``end_id``, in ascending order of ``key`` (null first),
     as record files in ``path``/records; returns the index in ``path``/index.
 
-    Rows are dealt to files by ranges of the key, as many as the session has
-    shuffle partitions, and encoded there.  Ids take two bytes each where the
+    Rows are dealt to files by ranges of the key and encoded there.  There are as
+    many as the session has shuffle partitions, or more, so that a file takes about
+    FILE_BYTES of text however large the table is.  Ids take two bytes each where the
     vocabulary allows.  A null text is empty.  ``vocabulary`` is the tokenizers
     library's JSON.  ``path`` has to be new.
     """
@@ -75,7 +79,8 @@ def write_records(
 
     spark = documents.sparkSession
     order = [F.col("key"), F.xxhash64("text")]
-    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    files = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-held // FILE_BYTES))
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
     # The text writer copies the bytes as they are and ends each record with a line break.
