@@ -114,3 +114,30 @@ def test_unmatched_quotes_are_reported_once_their_time_has_passed(spark, tmp_pat
     matching.quote_delivery_match_stream(spark, f"{tmp_path}/prices", {"UPCOM": f"{tmp_path}/quotes"}, f"{tmp_path}/t", f"{tmp_path}/c")
     found = spark.read.parquet(f"{tmp_path}/t").orderBy("tradingdate").collect()
     assert [((x.tradingdate - DAY).days, x.delivered_close) for x in found] == [(0, None), (1, 10.0), (60, 10.0)]
+
+
+def test_waiting_rows_are_those_of_recent_days(spark, tmp_path):
+    """Each file is a batch.  What may still match waits beside the table, not in a store
+    of all rows; quotes wait as long as deliveries lag behind, and copies count once."""
+    table, days = f"{tmp_path}/t", lambda rows: sorted(((x.tradingdate - DAY).days, x.delivered_close) for x in rows.collect())
+    run = lambda: matching.quote_delivery_match_stream(
+        spark, f"{tmp_path}/prices", {"UPCOM": f"{tmp_path}/quotes"}, table, f"{tmp_path}/c", 1)
+    waiting = lambda: spark.read.parquet(max(glob.glob(f"{table}/_waiting/batch=*"), key=lambda x: int(x.rsplit("=")[-1])))
+
+    def quote(*numbers: int):
+        rows = [{"ticker": "AAA", "tradingdate": DAY + dt.timedelta(k), "closeprice": 5.0, "status": 1} for k in numbers]
+        spark.createDataFrame(rows, RAW_TABLES["upcom_quotes"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/quotes")
+        return cf.exchange_quotes({"UPCOM": spark.read.parquet(f"{tmp_path}/quotes")})
+
+    quotes = quote(0, 1, 2, 90)
+    deliver(spark, tmp_path / "prices", ("AAA", 1), ("AAA", 3))
+    run()
+    assert days(spark.read.parquet(table)) == [(1, 10.0)]
+    assert days(matching.read_matches(spark, table, quotes)) == [(0, None), (1, 10.0), (2, None), (90, None)]
+    deliver(spark, tmp_path / "prices", ("AAA", 1), ("AAA", 2), ("AAA", 90))
+    quotes = quote(1, 3)
+    run()
+    expected = [(0, None), (1, 10.0), (2, 10.0), (3, 10.0), (90, 10.0)]
+    assert days(spark.read.parquet(table)) == expected
+    assert days(matching.read_matches(spark, table, quotes)) == expected
+    assert {(x.tradingdate - DAY).days for x in waiting().collect()} == {90}
