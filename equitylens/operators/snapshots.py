@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from equitylens.functions.columns import normalize_ticker
-from equitylens.operators.series import spread_over_dates
 
 
 def utc_day(time: str) -> Column:
@@ -44,6 +43,34 @@ MEAN_BARS, VOLUME_BARS = 50, 20
 FIGURES = ("closeprice", "average_price_50d", "total_volume_20d")
 
 
+def _reach(prices: DataFrame, first: dt.date, arrived: Column) -> DataFrame:
+    """For each ticker the month from which on its bars count: that of the oldest of the
+    newest ``MEAN_BARS`` bars dated before ``first`` and known by then.
+
+    Days are counted as the bits of one number a month, so rows are combined before
+    the shuffle and no history is sorted.
+    """
+    known = (F.col("tradingdate") < F.lit(first)) & (arrived <= F.lit(first))
+    months = prices.groupBy("ticker", F.trunc("tradingdate", "month").alias("month")).agg(
+        F.bit_count(F.bit_or(F.when(known, F.expr("shiftleft(1, day(tradingdate) - 1)")))).alias("bars"))
+    newer = F.sum("bars").over(Window.partitionBy("ticker").orderBy(F.desc("month")))
+    return months.select("ticker", "month", newer.alias("newer")).groupBy("ticker").agg(
+        F.coalesce(F.max(F.when(F.col("newer") >= MEAN_BARS, F.col("month"))), F.min("month")).alias("reach"))
+
+
+def _figures(bars: str) -> Column:
+    """Newest close, mean close and total volume of an array of bars, newest first."""
+    def total(values: str, zero: str) -> str:
+        return f"aggregate({values}, {zero}, (total, x) -> total + x)"
+
+    closes = f"filter(transform(slice({bars}, 1, {MEAN_BARS}), x -> x.closeprice), x -> x IS NOT NULL)"
+    volumes = f"filter(transform(slice({bars}, 1, {VOLUME_BARS}), x -> x.volume), x -> x IS NOT NULL)"
+    return F.expr(f"""struct(
+        get({bars}, 0).closeprice AS closeprice,
+        try_divide({total(closes, "0D")}, size({closes})) AS average_price_50d,
+        IF(size({volumes}) > 0, {total(volumes, "0L")}, NULL) AS total_volume_20d)""")
+
+
 def restated_snapshots(prices: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Trailing figures of the dates in a range that deliveries after the date changed.
 
@@ -51,48 +78,29 @@ def restated_snapshots(prices: DataFrame, start: dt.date, end: dt.date) -> DataF
     total volume, as that evening's run saw them (``_then``), differ from those of all
     deliveries (``_now``).
 
-    Deliveries are first reduced to one version of a bar for each day on which it
-    changed.  Only tickers with a version from after ``start`` can differ, and of these
-    only the bars that a figure of the range may reach are compared.
+    Only bars that a figure of the range may reach are read in full.  They are reduced
+    to one version for each day of the range on which they changed, and a ticker's
+    versions then form one array, from which each date takes its two views.
     """
-    first = F.lit(start)
-    arrived = F.greatest(F.date_from_unix_date(utc_day("updated_at")), "tradingdate", first)
-    dates = prices.where(F.col("tradingdate").between(first, F.lit(end))).select(
-        F.col("tradingdate").alias("snapshot_date")).distinct()
-    versions = prices.where(F.col("tradingdate") <= F.lit(end)).groupBy(
-        "ticker", "tradingdate", arrived.alias("arrived")).agg(
-        F.max_by(F.struct("closeprice", "volume"), "updated_at").alias("bar"))
-    # All of a ticker's steps share one partitioning.
-    versions = versions.repartition("ticker")
-    bar = Window.partitionBy("ticker", "tradingdate")
-    of_ticker = Window.partitionBy("ticker")
-    old = (F.min("arrived").over(bar) <= first) & (F.col("tradingdate") < first)
-    aged = versions.select(
-        "*", old.alias("old"), F.date_sub(F.lead("arrived").over(bar.orderBy("arrived")), 1).alias("replaced"),
-        F.max(F.col("arrived") > F.greatest("tradingdate", first)).over(of_ticker).alias("restated"),
-    ).where("restated")
-    # Known bars older than the mean's reach on the first date stay out of reach later.
-    depth = F.dense_rank().over(Window.partitionBy("ticker", "old").orderBy(F.desc("tradingdate")))
-    reach = aged.withColumn("depth", depth).where(~F.col("old") | (F.col("depth") <= MEAN_BARS))
-    then = reach.select("ticker", "tradingdate", "bar", F.col("arrived").alias("since"), F.col("replaced").alias("until"),
-                        F.lit("then").alias("seen"))
-    now = reach.where("replaced IS NULL").select(
-        "ticker", "tradingdate", "bar", F.greatest("tradingdate", first).alias("since"),
-        F.lit(None).cast("date").alias("until"), F.lit("now").alias("seen"))
-    rows = spread_over_dates(then.unionByName(now), dates, start, end, date_col="since", until="until")
-    rank = F.row_number().over(
-        Window.partitionBy("ticker", "snapshot_date", "seen").orderBy(F.desc("tradingdate")))
-    ranked = rows.withColumn("rn", rank).where(F.col("rn") <= MEAN_BARS)
-
-    def figures(seen: str) -> list[Column]:
-        own = F.col("seen") == seen
-        return [
-            F.max(F.when(own & (F.col("rn") == 1), F.col("bar.closeprice"))).alias(f"closeprice_{seen}"),
-            F.avg(F.when(own, F.col("bar.closeprice"))).alias(f"average_price_50d_{seen}"),
-            F.sum(F.when(own & (F.col("rn") <= VOLUME_BARS), F.col("bar.volume"))).alias(f"total_volume_20d_{seen}"),
-        ]
-
-    both = ranked.groupBy("snapshot_date", "ticker").agg(*figures("then"), *figures("now"))
+    first, last = F.lit(start), F.lit(end)
+    prices = prices.where(F.col("tradingdate") <= last)
+    # What arrives after the range is seen by none of its evenings.
+    arrived = F.least(F.greatest(F.date_from_unix_date(utc_day("updated_at")), "tradingdate", first), F.date_add(last, 1))
+    dates = prices.where(F.col("tradingdate") >= first).select(F.col("tradingdate").alias("snapshot_date")).distinct()
+    versions = prices.join(_reach(prices, start, arrived), "ticker").where(F.col("tradingdate") >= F.col("reach")).groupBy(
+        "ticker", "tradingdate", arrived.alias("since")).agg(
+        *[F.max_by(c, "updated_at").alias(c) for c in ("closeprice", "volume")])
+    following = F.lead("since").over(Window.partitionBy("ticker", "tradingdate").orderBy("since"))
+    bars = versions.repartition("ticker").withColumn("until", following).groupBy("ticker").agg(
+        F.sort_array(F.collect_list(F.struct("tradingdate", "since", "until", "closeprice", "volume")), asc=False).alias("bars"))
+    # A date can differ only where a bar dated by then has a version from after it.
+    views = bars.crossJoin(F.broadcast(dates)).where(
+        "exists(bars, x -> x.tradingdate <= snapshot_date AND x.since > snapshot_date)").select(
+        "ticker", "snapshot_date",
+        F.expr("filter(bars, x -> x.since <= snapshot_date AND (x.until IS NULL OR x.until > snapshot_date))").alias("then"),
+        F.expr("filter(bars, x -> x.tradingdate <= snapshot_date AND x.until IS NULL)").alias("now"))
+    both = views.select("ticker", "snapshot_date", _figures("then").alias("then"), _figures("now").alias("now")).select(
+        "ticker", "snapshot_date", *[F.col(f"{seen}.{c}").alias(f"{c}_{seen}") for c in FIGURES for seen in ("then", "now")])
     mean_then, mean_now = F.col("average_price_50d_then"), F.col("average_price_50d_now")
     # Sums in another order differ by rounding only.
     near = F.coalesce(F.abs(mean_then - mean_now) < 1e-9 * F.abs(mean_now), F.lit(False))
