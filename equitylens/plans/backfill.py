@@ -42,6 +42,8 @@ from equitylens.sources import conform as cf
 from equitylens.sources.tables import Inputs
 
 SNAP = "snapshot_date"
+#: Bars of the longest mean or total of a snapshot.
+LONGEST_FRAME = 50
 
 
 def snapshot_dates(df: DataFrame, start: dt.date, end: dt.date,
@@ -83,14 +85,23 @@ def stock_bar_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFram
     earlier = F.when(F.col("tradingdate") >= F.lit(start), F.try_divide(
         F.coalesce("_sum", F.lit(0.0)) + F.coalesce(F.sum(inside).over(past), F.lit(0.0)),
         (F.coalesce("_count", F.lit(0)) + F.count(inside).over(past)).cast("double")))
-    close6 = F.lag("close", 5).over(w)
-    staged = rows.select(
-        "ticker", "tradingdate",
-        F.col("open").alias("openprice"), F.col("close").alias("closeprice"), "volume",
-        close6.alias("perfomance_6"),
+    # Frames are summed anew for each row, so they run over the rows they need only.
+    outside = F.lead("tradingdate", LONGEST_FRAME).over(w) < F.lit(start)
+    near = rows.select(
+        "*",
+        F.lag("close", 5).over(w).alias("perfomance_6"),
         F.lag("close", 20).over(w).alias("perfomance_21"),
         F.lag("close", 119).over(w).alias("perfomance_120"),
         F.lag("close", 239).over(w).alias("perfomance_240"),
+        F.least(F.row_number().over(w), F.lit(MAX_LOOKBACK)).cast("long").alias("barindex"),
+        gain.alias("_gain"), loss.alias("_loss"),
+        F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
+        F.coalesce(outside, F.lit(False)).alias("_outside"),
+    ).where(~F.col("_outside"))
+    staged = near.select(
+        "ticker", "tradingdate",
+        F.col("open").alias("openprice"), F.col("close").alias("closeprice"), "volume",
+        "perfomance_6", "perfomance_21", "perfomance_120", "perfomance_240",
         F.avg(close).over(last(10)).alias("average_price_10d"),
         F.stddev_samp(close).over(last(10)).alias("stddev_close_10d"),
         F.avg("close").over(last(20)).alias("average_price_20d"),
@@ -98,10 +109,9 @@ def stock_bar_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFram
         F.avg("volume").over(last(20)).alias("average_volume_20d"),
         F.avg("volume").over(last(50)).alias("average_volume_50d"),
         F.sum("volume").over(last(20)).alias("total_volume_20d"),
-        F.least(F.row_number().over(w), F.lit(MAX_LOOKBACK)).cast("long").alias("barindex"),
+        "barindex",
         *[blend(close, earlier, n).alias(f"ema_{n}") for n in EMA_PERIODS],
-        gain.alias("_gain"), loss.alias("_loss"),
-        F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
+        "_gain", "_loss", "valid_until",
     )
     perf = F.when(F.col("closeprice").isNotNull() & F.col("perfomance_6").isNotNull(),
                   F.lit(100.0) * (F.try_divide(F.col("closeprice"), F.col("perfomance_6")) - 1.0)
@@ -131,17 +141,18 @@ def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, e
     """Latest daily ratios and sector multiples as of every snapshot date."""
     deduped = ratios.dropDuplicates(["ticker", "tradingdate"])
     w = Window.partitionBy("ticker").orderBy("tradingdate")
-    frame = w.rowsBetween(1 - rows, 0)
-    per_row = rows_for_range(deduped, start, end, rows).select(
+    recent = rows_for_range(deduped, start, end, rows).select(
         "ticker", "tradingdate",
         *[F.col(c).alias(n) for c, n in valuation.STOCK_RATIO_NAMES],
-        F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"),
-        F.avg("rtd21").over(frame).alias("_pe"),
-        F.avg("rtd25").over(frame).alias("_pb"),
-        F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
+        F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"), "rtd21", "rtd25",
+        F.date_sub(F.lead("tradingdate", rows).over(w), 1).alias("valid_until"),
     )
-    spread = spread_over_dates(per_row, dates, start, end).join(
-        organizations.select("ticker", "comtypecode"), "ticker", "left")
+    # A row counts in the means until ``rows`` newer ones exist.
+    newest = [*[n for _, n in valuation.STOCK_RATIO_NAMES], "peg"]
+    spread = spread_over_dates(recent, dates, start, end).groupBy("ticker", SNAP).agg(
+        *[F.max_by(c, "tradingdate").alias(c) for c in newest],
+        F.avg("rtd21").alias("_pe"), F.avg("rtd25").alias("_pb"),
+    ).join(organizations.select("ticker", "comtypecode"), "ticker", "left")
     fin = valuation.is_financial(F.col("comtypecode"))
     return spread.select(
         "ticker", SNAP, *[n for _, n in valuation.STOCK_RATIO_NAMES], "peg", "comtypecode",
@@ -150,13 +161,20 @@ def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, e
     )
 
 
-def stock_overview_history(inputs: Inputs, start: dt.date, end: dt.date) -> DataFrame:
+def stock_states(inputs: Inputs, start: dt.date, end: dt.date) -> DataFrame:
+    """The materialised states of ``stock_state_history``, from which both the overview
+    and the rating of a range start."""
+    # Read several times (dates, rows before and in the range): materialise once.
+    return checkpointed(stock_state_history(checkpointed(cf.bars_as_stored(inputs.stock_prices)), start, end))
+
+
+def stock_overview_history(inputs: Inputs, start: dt.date, end: dt.date,
+                           state: DataFrame | None = None) -> DataFrame:
     """The stock overview for every bar date in ``[start, end]``; each date's
-    rows equal a single-date run for that date."""
-    # Read three times (dates, per-bar history, ratio dates): materialise once.
-    bars = checkpointed(cf.bars_as_stored(inputs.stock_prices))
-    dates = snapshot_dates(bars, start, end)
-    state = stock_state_history(bars, start, end)
+    rows equal a single-date run for that date.  ``state`` holds the range's
+    ``stock_states`` if they exist already."""
+    state = stock_states(inputs, start, end) if state is None else state
+    dates = state.select(SNAP).distinct()
     ratios = ratio_history(inputs.daily_ratios, inputs.organizations, start, end, dates)
     keys = ["ticker", SNAP]
     joined = (state.withColumn("close", F.col("closeprice"))
@@ -294,21 +312,22 @@ def quoted_universe_history(quotes: DataFrame, start: dt.date, end: dt.date,
     return spread_over_dates(cumulative, dates, start, end).select(SNAP, "universe")
 
 
-def stock_rating_history(inputs: Inputs, start: dt.date, end: dt.date) -> DataFrame:
+def stock_rating_history(inputs: Inputs, start: dt.date, end: dt.date,
+                         state: DataFrame | None = None) -> DataFrame:
     """The stock rating for every bar date in ``[start, end]``; growth and
-    value scores do not depend on the date, momentum and ranks do."""
-    bars = checkpointed(cf.bars_as_stored(inputs.stock_prices))
-    return rating_history(inputs, bars, snapshot_dates(bars, start, end), start, end,
+    value scores do not depend on the date, momentum and ranks do.  ``state``
+    as in ``stock_overview_history``."""
+    state = stock_states(inputs, start, end) if state is None else state
+    return rating_history(inputs, state, state.select(SNAP).distinct(), start, end,
                           fundamentals.growth_score(inputs.income_statements, inputs.balance_sheets),
                           valuation.value_score(inputs.daily_ratios))
 
 
-def rating_history(inputs: Inputs, bars: DataFrame, dates: DataFrame, start: dt.date, end: dt.date,
+def rating_history(inputs: Inputs, state: DataFrame, dates: DataFrame, start: dt.date, end: dt.date,
                    growth: DataFrame, value: DataFrame) -> DataFrame:
-    """The stock rating as of each of ``dates``, from growth and value scores per
-    ticker, or per ticker and snapshot date."""
-    state = stock_state_history(bars, start, end, dates).select(
-        "ticker", SNAP, "cash_flow_momentum", "rsi")
+    """The stock rating as of each of ``dates``, from each ticker's state on it, and from
+    growth and value scores per ticker, or per ticker and snapshot date."""
+    state = state.select("ticker", SNAP, "cash_flow_momentum", "rsi")
     keys = ["ticker", SNAP]
     cfm = ascending_ranks(state, ["ticker"], ["cash_flow_momentum"], groups=[SNAP],
                           suffix="_pos", size_col="universe")

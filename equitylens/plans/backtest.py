@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from equitylens.functions.columns import band_points, letter_grade, safe_div
 from equitylens.operators import fundamentals
 from equitylens.operators.series import spread_over_dates
-from equitylens.plans.backfill import SNAP, rating_history
+from equitylens.plans.backfill import SNAP, rating_history, stock_state_history
 from equitylens.settings import MAX_LOOKBACK, checkpointed
 from equitylens.sources import conform as cf
 from equitylens.sources.tables import Inputs
@@ -20,19 +20,24 @@ from equitylens.sources.tables import Inputs
 PUBLISHING_DAYS, HORIZON = 45, 20
 
 
-def value_history(ratios: DataFrame, dates: DataFrame, start: dt.date, end: dt.date,
-                  rows: int = MAX_LOOKBACK) -> DataFrame:
-    """The value score of every ticker as of each date, from ratios through it."""
+def value_history(ratios: DataFrame, dates: DataFrame, rows: int = MAX_LOOKBACK) -> DataFrame:
+    """The value score of every ticker as of each date, from its newest ``rows`` ratios
+    through it.
+
+    A ratio counts from its date until ``rows`` newer ones exist, so only the snapshot
+    dates are averaged over, not a frame for each ratio.
+    """
     w = Window.partitionBy("ticker").orderBy("tradingdate")
-    frame = w.rowsBetween(1 - rows, 0)
-    stats = ratios.dropDuplicates(["ticker", "tradingdate"]).select(
-        "ticker", "tradingdate", F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
-        *[f.alias(f"{name}{suffix}") for code, name in (("rtd21", "pe"), ("rtd25", "pb"))
-          for f, suffix in ((F.col(code), ""), (F.avg(code).over(frame), "_mean"),
-                            (F.stddev_samp(code).over(frame), "_sd"))])
+    counted = ratios.dropDuplicates(["ticker", "tradingdate"]).select(
+        "ticker", "tradingdate", F.col("rtd21").alias("pe"), F.col("rtd25").alias("pb"),
+        F.lead("tradingdate", rows).over(w).alias("outdated"))
+    # One date a snapshot: bounded by the calendar.
+    inside = (F.col("tradingdate") <= F.col(SNAP)) & (F.col("outdated").isNull() | (F.col("outdated") > F.col(SNAP)))
+    stats = counted.join(F.broadcast(dates), inside).groupBy("ticker", SNAP).agg(
+        *[f(c).alias(f"{c}{suffix}") for c in ("pe", "pb")
+          for f, suffix in ((lambda x: F.max_by(x, "tradingdate"), ""), (F.avg, "_mean"), (F.stddev_samp, "_sd"))])
     value = (band_points("pe", "pe_mean", "pe_sd") + band_points("pb", "pb_mean", "pb_sd")) / 2.0
-    return spread_over_dates(stats, dates, start, end).select(
-        "ticker", SNAP, value.cast("double").alias("value")).withColumn("value_grade", letter_grade("value"))
+    return stats.select("ticker", SNAP, value.cast("double").alias("value")).withColumn("value_grade", letter_grade("value"))
 
 
 def growth_history(income: DataFrame, balance: DataFrame, dates: DataFrame, start: dt.date,
@@ -73,9 +78,9 @@ def rating_backtest(inputs: Inputs) -> DataFrame:
         return inputs.spark.createDataFrame(
             [], "tradingdate date, rating_grade string, tickers long, returns long, mean_return double")
     ratings = rating_history(
-        inputs, bars, dates, start, end,
+        inputs, stock_state_history(bars, start, end, dates), dates, start, end,
         growth_history(inputs.income_statements, inputs.balance_sheets, dates, start, end),
-        value_history(inputs.daily_ratios, dates, start, end))
+        value_history(inputs.daily_ratios, dates))
     rated = ratings.select("ticker", F.col("tradingdate").cast("date").alias(SNAP), "dsc_rating_ranking")
     return rated.join(forward_returns(bars, dates, start, end), ["ticker", SNAP], "left").groupBy(
         F.col(SNAP).alias("tradingdate"), F.col("dsc_rating_ranking").alias("rating_grade")).agg(
