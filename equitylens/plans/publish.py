@@ -13,6 +13,7 @@ from equitylens.plans.backfill import (
     snapshot_dates,
     stock_overview_history,
     stock_rating_history,
+    stock_states,
 )
 from equitylens.sources.sinks import replace_dates
 from equitylens.sources.tables import Inputs
@@ -36,9 +37,10 @@ def publish_date_range(inputs: Inputs, start: dt.date, end: dt.date, database: s
     if not dates:
         return spark.createDataFrame([], "table_name string, tradingdate date, row_count long, mean_score double")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, history in (("stock_overview", stock_overview_history), ("stock_rating", stock_rating_history),
-                          ("industry_overview", industry_overview_history)):
-        replace_dates(history(inputs, start, end), f"{database}.{name}", dates)
+    state = stock_states(inputs, start, end)
+    replace_dates(stock_overview_history(inputs, start, end, state), f"{database}.stock_overview", dates)
+    replace_dates(stock_rating_history(inputs, start, end, state), f"{database}.stock_rating", dates)
+    replace_dates(industry_overview_history(inputs, start, end), f"{database}.industry_overview", dates)
     return published_days(spark, database, dates)
 
 

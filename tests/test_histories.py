@@ -6,8 +6,9 @@ import datetime as dt
 import statistics
 
 from equitylens.functions.columns import band_points
-from equitylens.plans import backtest
+from equitylens.plans import backfill, backtest, publish
 from equitylens.sources.schemas import RAW_TABLES
+from equitylens.sources.tables import Inputs
 
 
 def test_value_history_averages_over_snapshot_dates_only(spark):
@@ -33,3 +34,13 @@ def test_value_history_averages_over_snapshot_dates_only(spark):
     plain = spark.createDataFrame(expected, "ticker string, day date, x double, m double, s double").select(
         "ticker", "day", band_points("x", "m", "s").cast("double").alias("value")).collect()
     assert found == {(x.ticker, x.day): x.value for x in plain}
+
+
+def test_published_range_computes_stock_states_once(spark, sf001, monkeypatch):
+    """Overview and rating start from the same states."""
+    calls, whole = [], backfill.stock_state_history
+    monkeypatch.setattr(backfill, "stock_state_history", lambda *a: calls.append(1) or whole(*a))
+    spark.sql("CREATE DATABASE states_once")
+    day = dt.date(2024, 12, 20)
+    found = publish.publish_date_range(Inputs.from_parquet(spark, sf001), day, day, "states_once").collect()
+    assert len(calls) == 1 and len(found) == 3 and all(x.row_count for x in found)
