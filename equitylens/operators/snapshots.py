@@ -87,7 +87,9 @@ def restated_snapshots(prices: DataFrame, start: dt.date, end: dt.date) -> DataF
     # What arrives after the range is seen by none of its evenings.
     arrived = F.least(F.greatest(F.date_from_unix_date(utc_day("updated_at")), "tradingdate", first), F.date_add(last, 1))
     dates = prices.where(F.col("tradingdate") >= first).select(F.col("tradingdate").alias("snapshot_date")).distinct()
-    versions = prices.join(_reach(prices, start, arrived), "ticker").where(F.col("tradingdate") >= F.col("reach")).groupBy(
+    # One row a ticker, so the history is neither shuffled nor sorted for it.
+    reach = F.broadcast(_reach(prices, start, arrived))
+    versions = prices.join(reach, "ticker").where(F.col("tradingdate") >= F.col("reach")).groupBy(
         "ticker", "tradingdate", arrived.alias("since")).agg(
         *[F.max_by(c, "updated_at").alias(c) for c in ("closeprice", "volume")])
     following = F.lead("since").over(Window.partitionBy("ticker", "tradingdate").orderBy("since"))
