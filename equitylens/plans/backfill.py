@@ -27,7 +27,7 @@ from equitylens.operators.indicators import (
     stock_signal_columns,
 )
 from equitylens.operators.ranking import ascending_ranks, scaled
-from equitylens.operators.series import newest_rows, spread_over_dates
+from equitylens.operators.series import latest_per_key, newest_rows, spread_over_dates
 from equitylens.plans.industry import PEER_SCORES, level2_total
 from equitylens.plans.rating import (
     FLOW_THRESHOLD,
@@ -55,11 +55,14 @@ def snapshot_dates(df: DataFrame, start: dt.date, end: dt.date,
 
 
 def rows_for_range(df: DataFrame, start: dt.date, end: dt.date, n: int) -> DataFrame:
-    """Rows dated in ``[start, end]`` and each ticker's newest ``n`` before it:
-    all that trailing figures as of those dates read."""
-    day = F.col("tradingdate")
-    before = newest_rows(df.where(day < F.lit(start)), ["ticker"], ["tradingdate"], n).drop("rn")
-    return before.unionByName(df.where(day.between(F.lit(start), F.lit(end))))
+    """Rows dated in ``[start, end]`` and at least each ticker's newest ``n`` before it:
+    all that trailing figures as of those dates read.
+
+    A ticker has at most one row a day, so one limit covers both, and the rows are
+    partitioned by ticker already for the windows that follow.
+    """
+    through = df.where(F.col("tradingdate") <= F.lit(end))
+    return newest_rows(through, ["ticker"], ["tradingdate"], n + (end - start).days + 1).drop("rn")
 
 
 def stock_bar_history(bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -138,21 +141,29 @@ def stock_state_history(bars: DataFrame, start: dt.date, end: dt.date,
 
 def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, end: dt.date,
                   dates: DataFrame, rows: int = 240) -> DataFrame:
-    """Latest daily ratios and sector multiples as of every snapshot date."""
-    deduped = ratios.dropDuplicates(["ticker", "tradingdate"])
+    """Latest daily ratios and sector multiples as of every snapshot date.
+
+    The multiples average two columns over many rows.  The other columns are read from
+    the newest row only, so they are taken from the range's rows and the last one before it.
+    """
+    keys, day = ["ticker", SNAP], F.col("tradingdate")
     w = Window.partitionBy("ticker").orderBy("tradingdate")
-    recent = rows_for_range(deduped, start, end, rows).select(
+    before = latest_per_key(ratios.where(day < F.lit(start)), ["ticker"], "tradingdate",
+                            [c for c, _ in valuation.STOCK_RATIO_NAMES])
+    inside = ratios.where(day.between(F.lit(start), F.lit(end))).dropDuplicates(["ticker", "tradingdate"])
+    newest = spread_over_dates(before.unionByName(inside.select(*before.columns)).select(
         "ticker", "tradingdate",
         *[F.col(c).alias(n) for c, n in valuation.STOCK_RATIO_NAMES],
-        F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"), "rtd21", "rtd25",
-        F.date_sub(F.lead("tradingdate", rows).over(w), 1).alias("valid_until"),
-    )
+        F.try_divide(F.col("rtd21"), F.col("rtd14")).alias("peg"),
+        F.date_sub(F.lead("tradingdate").over(w), 1).alias("valid_until"),
+    ), dates, start, end).drop("tradingdate", "valid_until")
+    multiples = ratios.select("ticker", "tradingdate", "rtd21", "rtd25").dropDuplicates(["ticker", "tradingdate"])
     # A row counts in the means until ``rows`` newer ones exist.
-    newest = [*[n for _, n in valuation.STOCK_RATIO_NAMES], "peg"]
-    spread = spread_over_dates(recent, dates, start, end).groupBy("ticker", SNAP).agg(
-        *[F.max_by(c, "tradingdate").alias(c) for c in newest],
-        F.avg("rtd21").alias("_pe"), F.avg("rtd25").alias("_pb"),
-    ).join(organizations.select("ticker", "comtypecode"), "ticker", "left")
+    counted = rows_for_range(multiples, start, end, rows).withColumn(
+        "valid_until", F.date_sub(F.lead("tradingdate", rows).over(w), 1))
+    means = spread_over_dates(counted, dates, start, end).groupBy(*keys).agg(
+        F.avg("rtd21").alias("_pe"), F.avg("rtd25").alias("_pb"))
+    spread = newest.join(means, keys).join(organizations.select("ticker", "comtypecode"), "ticker", "left")
     fin = valuation.is_financial(F.col("comtypecode"))
     return spread.select(
         "ticker", SNAP, *[n for _, n in valuation.STOCK_RATIO_NAMES], "peg", "comtypecode",
@@ -164,8 +175,9 @@ def ratio_history(ratios: DataFrame, organizations: DataFrame, start: dt.date, e
 def stock_states(inputs: Inputs, start: dt.date, end: dt.date) -> DataFrame:
     """The materialised states of ``stock_state_history``, from which both the overview
     and the rating of a range start."""
-    # Read several times (dates, rows before and in the range): materialise once.
-    return checkpointed(stock_state_history(checkpointed(cf.bars_as_stored(inputs.stock_prices)), start, end))
+    # Read several times (dates, earlier closes, newest rows): materialise once what these read.
+    bars = checkpointed(cf.bars_as_stored(inputs.stock_prices).select("ticker", "tradingdate", "open", "close", "volume"))
+    return checkpointed(stock_state_history(bars, start, end))
 
 
 def stock_overview_history(inputs: Inputs, start: dt.date, end: dt.date,

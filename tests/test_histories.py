@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from equitylens.functions.columns import band_points
+from equitylens.operators import valuation
 from equitylens.plans import backfill, backtest, publish
 from equitylens.sources.schemas import RAW_TABLES
 from equitylens.sources.tables import Inputs
@@ -44,3 +48,39 @@ def test_published_range_computes_stock_states_once(spark, sf001, monkeypatch):
     day = dt.date(2024, 12, 20)
     found = publish.publish_date_range(Inputs.from_parquet(spark, sf001), day, day, "states_once").collect()
     assert len(calls) == 1 and len(found) == 3 and all(x.row_count for x in found)
+
+
+def test_ratio_history_equals_single_dates(spark):
+    """Silent and new tickers, missing values and repeated rows included."""
+    start = dt.date(2024, 12, 2)
+    series = {"OLD": range(-40, -20), "NEW": range(3, 9), "BANK": range(-12, 9, 2), "GAPS": [-30, -29, 4], "LATE": [12]}
+    rows = [{"ticker": t, "tradingdate": start + dt.timedelta(k), "rtd11": None if k % 5 == 4 else float(k),
+             "rtd7": 100.0 + k, "rtd14": float(k % 3), "rtd21": None if k % 4 == 0 else 10.0 + k, "rtd25": 1.0 + k / 8}
+            for t, days in series.items() for k in days]
+    ratios = spark.createDataFrame([*rows, *rows[::2]], RAW_TABLES["daily_ratios"])
+    organizations = spark.createDataFrame([{"ticker": "BANK", "comtypecode": "NH"}], RAW_TABLES["organizations"])
+    days = [start, start + dt.timedelta(4), start + dt.timedelta(8)]
+    dates = spark.createDataFrame([(x,) for x in days], "snapshot_date date")
+    found = backfill.ratio_history(ratios, organizations, days[0], days[-1], dates, rows=5)
+    for day in days:
+        single = valuation.latest_stock_ratios(ratios, day).join(
+            valuation.sector_multiple(ratios, organizations, day, rows=5), "ticker")
+        columns = [c for c in found.columns if c != "snapshot_date"]
+        assert sorted(map(repr, found.where(F.col("snapshot_date") == day).select(columns).collect())) == sorted(
+            map(repr, single.select(columns).collect()))
+
+
+def test_rows_of_a_range_are_shuffled_once(spark):
+    """Windows by ticker use the partitioning that choosing the rows has made."""
+    first = dt.date(2024, 1, 1)
+    bars = spark.createDataFrame([(t, first + dt.timedelta(k)) for t in "ABC" for k in range(0, 40, len(t) + ord(t) % 3)],
+                                 "ticker string, tradingdate date")
+    start, end = first + dt.timedelta(20), first + dt.timedelta(30)
+    rows = backfill.rows_for_range(bars, start, end, 4)
+    later = rows.select("*", F.lead("tradingdate").over(Window.partitionBy("ticker").orderBy("tradingdate")))
+    assert later._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found, all_rows = {tuple(x) for x in rows.collect()}, sorted(map(tuple, bars.collect()))
+    for t in "ABC":
+        dated = [x for x in all_rows if x[0] == t and x[1] <= end]
+        needed = [*[x for x in dated if x[1] < start][-4:], *[x for x in dated if x[1] >= start]]
+        assert found >= set(needed) and {x for x in found if x[0] == t} <= set(dated)
