op1_fingerprints: hash word pairs in compiled code

Symptom: Fingerprints took far more CPU than other work over the same texts.
Evidence: A profile showed that the function that hashed word pairs inside an array ran interpreted, which also kept Spark from compiling that step with the sums, so every pair was written out as a row with all key columns. Likeness sorted its 64 lanes with an interpreted comparison.
Fix: Pairs are exploded first and hashed afterwards, so that all steps run as one compiled stage; lanes are sorted by the built-in array sort, and hexadecimal text is lowered once. Fingerprints stay the same.
Effect: at 0.6 GB of input CPU 1387 -> 1052 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 113 -> 74 s, peak JVM execution memory of a task 274 -> 274 MB; at 6 GB of input CPU 11034 -> 8686 s, shuffle 6.90 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 112 -> 92 s, peak JVM execution memory of a task 309 -> 309 MB; with hot keys, at 0.6 GB of input CPU 761 -> 621 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 59 -> 40 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -34,9 +34,11 @@ def fingerprinted(rows: DataFrame, key: list[str], texts: dict[str, str]) -> Dat
     said = rows.select(*key, F.explode(variants).alias("v")).select(*key, "v.name", F.explode(F.split("v.text", "\n")).alias("paragraph"))
     # A paragraph's own hashes go along with its pairs, not its text, which may be very long.
     own = [F.xxhash64(F.lit(k), "paragraph").alias(f"own{k}") for k in range(HASHES)]
-    words = said.select(*key, "name", *own, F.split("paragraph", " ").alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    votes = words.select(*key, "name", *(f"own{k}" for k in range(HASHES)), F.posexplode(pairs).alias("at", "pair"))
+    words = said.select(*key, "name", *own, F.split("paragraph", " ").alias("first"))
+    # Pairs are hashed once exploded: a function over the array would keep all steps from being compiled together.
+    pairs = F.arrays_zip("first", F.slice("first", 2, 1 << 30).alias("second"))
+    spoken = words.select(*key, "name", *(f"own{k}" for k in range(HASHES)), F.posexplode(pairs).alias("at", "words"))
+    votes = spoken.withColumn("pair", F.xxhash64("words.first", "words.second"))
     once = [F.when(F.col("at") == 0, F.col(f"own{k}")) for k in range(HASHES)]
     sums = [F.sum(part).alias(f"p{k}{side}") for k, x in enumerate(once) for side, part in enumerate((x.bitwiseAND(_LOW), F.shiftrightunsigned(x, 32)))]
     # Each half of a hash is an angle, whose tangent is a Cauchy variable.
@@ -73,7 +75,7 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     size = 2 * HASHES
     both = a[size] + b[size]
     # The residue nearest to 0: sums differ by less than 2^31 up to about 100 million pairs.
-    sizes = F.array_sort(F.zip_with(
+    sizes = F.sort_array(F.zip_with(
         F.slice(a, size + 2, LANES), F.slice(b, size + 2, LANES),
         lambda x, y: F.abs((x - y + (1 << 31)).bitwiseAND(_LOW) - (1 << 31)),
     ))
@@ -84,4 +86,4 @@ def likeness(a: Column | str, b: Column | str) -> Column:
 def written(fingerprint: Column | str) -> Column:
     """A fingerprint as hexadecimal text."""
     column = F.col(fingerprint) if isinstance(fingerprint, str) else fingerprint
-    return reduce(F.concat, [F.lpad(F.lower(F.hex(column[k])), 8, "0") for k in range(2 * HASHES + 1 + LANES)])
+    return F.lower(reduce(F.concat, [F.lpad(F.hex(column[k]), 8, "0") for k in range(2 * HASHES + 1 + LANES)]))

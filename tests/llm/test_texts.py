@@ -145,6 +145,20 @@ def test_licence_expressions_and_phrases():
     assert [(x["phrase"], x["word"]) for x in places] == [("cc by", 1), ("cc by", 3), ("all rights reserved", 5)]
 
 
+def test_fingerprints_stay_comparable_with_stored_ones(spark):
+    """Odd texts keep their fingerprints, and no function over whole arrays, which Spark
+    can't compile with the sums, runs for each pair of words."""
+    # Texts made up for the test.
+    texts = [None, "", "one", "to be or not to be\n\nto be", "  two  spaces\n", "café 北京  x"]
+    table = spark.createDataFrame([*enumerate(texts)], "id long, text string")
+    made = fingerprints.fingerprinted(table, ["id"], {"own": "text"})
+    assert "lambda" not in made._jdf.queryExecution().executedPlan().toString()
+    found = made.orderBy("id").select(F.md5(fingerprints.written("own"))).collect()
+    assert [x[0] for x in found] == [
+        "6d9487fc6b980160c33f1c203d0e66b7", "6d9487fc6b980160c33f1c203d0e66b7", "71f7109f79b7b45a52a31d854a8a53a8",
+        "92ef170293ac9d9f6f2a428b0f721be5", "0d4a4008789a401d4ef3c22a983d6002", "26f4821aa9a9ba0758758cfc03dd9ce6"]
+
+
 def test_fingerprints_add_up(spark, documents, empty):
     table = spark.createDataFrame([(1, "a b\nc d e", "c d e\na b", "a b", "c d e")], "k int, x string, y string, p string, q string")
     made = fingerprints.fingerprinted(table, ["k"], {c: c for c in "xypq"})
