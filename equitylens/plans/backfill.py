@@ -27,7 +27,7 @@ from equitylens.operators.indicators import (
     stock_signal_columns,
 )
 from equitylens.operators.ranking import ascending_ranks, scaled
-from equitylens.operators.series import latest_per_key, newest_rows, spread_over_dates
+from equitylens.operators.series import latest_per_key, newest_rows, recency, spread_over_dates
 from equitylens.plans.industry import PEER_SCORES, level2_total
 from equitylens.plans.rating import (
     FLOW_THRESHOLD,
@@ -286,19 +286,28 @@ def industry_overview_history(inputs: Inputs, start: dt.date, end: dt.date,
 def money_flow_history(quotes: DataFrame, start: dt.date, end: dt.date, dates: DataFrame,
                        window_rows: int = 50) -> DataFrame:
     """Money flow of every ticker as of every snapshot date, from rolling sums
-    over the consolidated quotes (ordered as the single-date cut orders them)."""
-    w = Window.partitionBy("ticker").orderBy(F.col("tradingdate"), F.col("exchange").desc())
-    frame = w.rowsBetween(-(window_rows - 1), 0)
+    over the consolidated quotes (ordered as the single-date cut orders them).
+
+    Needed are the rows of the range, one a day for each exchange at most, and the newest
+    ``window_rows`` before it.  Older ones aren't summed, and each task drops what it can
+    of them before the shuffle.
+    """
     hi, lo, cl, vol = (F.col(c) for c in ("high", "low", "close", "volume"))
     contribution = F.when(
         (hi > lo) & (vol > 0),
         F.coalesce(F.try_divide((cl - lo) - (hi - cl), hi - lo) * vol, F.lit(0.0)),
     ).otherwise(F.lit(0.0))
-    nxt = F.lead("tradingdate").over(w)
-    per_row = quotes.select(
+    flows = quotes.where(F.col("tradingdate") <= F.lit(end)).select(
+        "ticker", "tradingdate", "exchange", "volume", contribution.alias("flow"))
+    newest_first = [F.col("tradingdate").desc(), F.col("exchange")]
+    most = window_rows + len(cf.FEED_TABLES) * ((end - start).days + 1)
+    w = recency(["ticker"], newest_first)
+    frame = w.rowsBetween(0, window_rows - 1)
+    nxt = F.lag("tradingdate").over(w)
+    per_row = newest_rows(flows, ["ticker"], newest_first, most).select(
         "ticker", "tradingdate",
-        F.sum(vol).over(frame).alias("total_volume"),
-        F.sum(contribution).over(frame).alias("flow_sum"),
+        F.sum("volume").over(frame).alias("total_volume"),
+        F.sum("flow").over(frame).alias("flow_sum"),
         (nxt.isNull() | (nxt != F.col("tradingdate"))).alias("_last_of_day"),
         F.date_sub(nxt, 1).alias("valid_until"),
     ).where(F.col("_last_of_day"))
@@ -344,7 +353,7 @@ def rating_history(inputs: Inputs, state: DataFrame, dates: DataFrame, start: dt
     cfm = ascending_ranks(state, ["ticker"], ["cash_flow_momentum"], groups=[SNAP],
                           suffix="_pos", size_col="universe")
     feeds = {ex: inputs.table(t) for ex, t in cf.FEED_TABLES.items()}
-    quotes = checkpointed(cf.exchange_quotes(feeds, end))
+    quotes = checkpointed(cf.exchange_quotes(feeds, end).drop("open"))
     flows = money_flow_history(quotes, start, end, dates)
     rsi_points = F.when(F.col("rsi") > RSI_CAP, F.lit(0.0)).otherwise(
         F.lit(RSI_WEIGHT) * F.col("rsi"))

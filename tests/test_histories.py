@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from equitylens.functions.columns import band_points
 from equitylens.operators import valuation
+from equitylens.operators.indicators import money_flow
 from equitylens.plans import backfill, backtest, publish
 from equitylens.sources.schemas import RAW_TABLES
 from equitylens.sources.tables import Inputs
@@ -84,3 +85,23 @@ def test_rows_of_a_range_are_shuffled_once(spark):
         dated = [x for x in all_rows if x[0] == t and x[1] <= end]
         needed = [*[x for x in dated if x[1] < start][-4:], *[x for x in dated if x[1] >= start]]
         assert found >= set(needed) and {x for x in found if x[0] == t} <= set(dated)
+
+
+def test_money_flow_history_reads_needed_quotes_only(spark):
+    """As of each date a ticker's flow equals the single-date one, with missing values, days
+    on several exchanges and silent tickers, and older quotes are left out before the shuffle."""
+    start = dt.date(2024, 12, 2)
+    series = {"OLD": range(-40, -20), "BOTH": range(-20, 9), "NEW": range(3, 9), "GAPS": [-30, -29, 4], "LATE": [12]}
+    quotes = spark.createDataFrame(
+        [(t, start + dt.timedelta(k), exchange, None if k % 7 == 3 else 12.0 + k % 5, 10.0, 10.0 + k % 3, None if k % 6 == 5 else 100 + k)
+         for t, days in series.items() for k in days for exchange in (("HOSE", "HNX", "UPCOM") if t == "BOTH" else ("HNX",))],
+        "ticker string, tradingdate date, exchange string, high double, low double, close double, volume long")
+    days = [start, start + dt.timedelta(4), start + dt.timedelta(8)]
+    dates = spark.createDataFrame([(x,) for x in days], "snapshot_date date")
+    history = backfill.money_flow_history(quotes, days[0], days[-1], dates, 5)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan[plan.index("Exchange hashpartitioning(ticker"):]
+    found = {(x.ticker, x.snapshot_date): round(x.money_flow, 9) for x in history.collect()}
+    single = {(x.ticker, day): round(x.money_flow, 9) for day in days
+              for x in money_flow(quotes.where(F.col("tradingdate") <= day), 5).collect()}
+    assert found == single
